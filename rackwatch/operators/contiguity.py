@@ -48,11 +48,11 @@ class Frame:
 
     key: str
     time: str
-    order: tuple[Column | str, ...]
+    order: tuple[str, ...]
 
     def window(self) -> WindowSpec:
-        """Window over one key's rows of one bucket, in event-time order."""
-        return Window.partitionBy(self.key, BUCKET).orderBy(F.col(TIME_US), *self.order)
+        """Window over one key's rows of one bucket, in event-time order (nulls first)."""
+        return Window.partitionBy(self.key, BUCKET).orderBy(F.col(TIME_US), *[F.col(c) for c in self.order])
 
     def previous(self, value: Column | str, offset: int = 1) -> Column:
         """The value of the row ``offset`` places earlier in the key's order."""
@@ -128,7 +128,7 @@ def with_predecessor(
     if distinct_on:
         rows = drop_copies(rows, frame, distinct_on)
     rows = rows.withColumn(name, frame.previous(value))
-    order_key = F.struct(F.col(TIME_US), *frame.order)
+    order_key = F.struct(F.col(TIME_US), *[F.col(c) for c in frame.order])
     last = rows.groupBy(frame.key, BUCKET).agg(F.max_by(value, order_key).alias("_last"))
     by_bucket = Window.partitionBy(frame.key).orderBy(BUCKET)
     carry = last.select(frame.key, BUCKET, F.lag("_last").over(by_bucket).alias("_carry"))

@@ -45,7 +45,7 @@ def match_sequence(
     carried = list(dict.fromkeys([time, *order, *fields]))
     flags = [F.coalesce(cond, F.lit(False)).alias(f"_step{i}") for i, (_, cond) in enumerate(steps)]
     base = df.select(key, *carried, *flags)
-    frame = Frame(key, time, tuple(F.col(c) for c in order))
+    frame = Frame(key, time, tuple(order))
     spread_rows = spread(base, frame, within_seconds, bucket_seconds)
     if distinct_on:
         spread_rows = drop_copies(spread_rows, frame, distinct_on)

@@ -89,7 +89,7 @@ def cascade(
     prev_avg_temperature (null when the previous warning is missing or not
     within the alert bound), is_alert.
     """
-    frame = Frame("rack_id", time, tuple(F.col(c) for c in order))
+    frame = Frame("rack_id", time, tuple(order))
     warnings = _warnings_in_frame(
         readings, profile, frame, order, profile.lookback_seconds, bucket_seconds, distinct_on
     )
@@ -104,7 +104,7 @@ def temperature_warnings(readings: DataFrame, profile: Profile = DEFAULT_PROFILE
     bucket_seconds = frame_args.pop("bucket_seconds", None)
     if frame_args:
         raise TypeError(f"unknown arguments: {sorted(frame_args)}")
-    frame = Frame("rack_id", time, tuple(F.col(c) for c in order))
+    frame = Frame("rack_id", time, tuple(order))
     warnings = _warnings_in_frame(
         readings, profile, frame, order, profile.warning_seconds, bucket_seconds, distinct_on
     )
@@ -137,7 +137,7 @@ def feed_pairs(
 
     Repeated seqs count once. Output as ``cascade``.
     """
-    frame = Frame("rack_id", "ts", (F.col("seq"),))
+    frame = Frame("rack_id", "ts", ("seq",))
     base = warnings.select("rack_id", "ts", "seq", "avg_temperature")
     rows = drop_copies(spread(base, frame, profile.alert_seconds, bucket_seconds), frame, ("seq",))
     return home_rows(_pairs_in_frame(rows, profile, frame))

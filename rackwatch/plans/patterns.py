@@ -17,7 +17,7 @@ from rackwatch.operators.contiguity import TIME_US, Frame, drop_copies, home_row
 from rackwatch.operators.sequence import match_sequence
 from rackwatch.profiles import DEFAULT_PROFILE
 
-READING_FRAME = Frame("rack_id", "ts", (F.col("seq"),))
+READING_FRAME = Frame("rack_id", "ts", ("seq",))
 PAIR_COLUMNS = ["rack_id", "ts", "seq", "kind", "prev_ts", "prev_seq", "prev_kind"]
 
 

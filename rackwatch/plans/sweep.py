@@ -25,13 +25,13 @@ def sweep_flags(
     bucket_seconds: float | None = None,
 ) -> DataFrame:
     """Rows of the monitoring result for each profile: profile, rack_id, ts, seq, avg_temperature, is_alert."""
-    frame = Frame("rack_id", "ts", (F.col("seq"),))
+    frame = Frame("rack_id", "ts", ("seq",))
     lookback = max(p.lookback_seconds for p in profiles.values())
     base = readings.select("rack_id", "ts", "seq", "kind", "temperature")
     rows = drop_copies(spread(base, frame, lookback, bucket_seconds), frame, ("seq",))
     prev = frame.previous(F.struct(F.col(TIME_US).alias("t"), "kind", "temperature"))
     rows = rows.withColumn("_p", prev)
-    before = Window.partitionBy(frame.key, BUCKET).orderBy(F.col(TIME_US), *frame.order).rowsBetween(
+    before = Window.partitionBy(frame.key, BUCKET).orderBy(F.col(TIME_US), *[F.col(c) for c in frame.order]).rowsBetween(
         Window.unboundedPreceding, -1
     )
     outputs = []
