@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rackwatch.functions.timecols import seconds_to_micros
@@ -56,3 +56,40 @@ def on_time_readings(readings: DataFrame, allowed_lateness_seconds: float = DEFA
     """Typed usable readings that arrived within the allowed lateness."""
     usable = typed_events(readings, keep=("ingest_ts",))
     return usable.where(~is_late("ingest_ts", "ts", allowed_lateness_seconds))
+
+
+def watermark_drops(readings: DataFrame, delay_seconds: float = DEFAULT_ALLOWED_LATENESS_SECONDS, ranges: int = 64) -> DataFrame:
+    """Readings a job with only an event-time watermark drops, taking the log order as arrival.
+
+    The watermark when a reading arrives is the latest event time among the
+    usable readings that arrived before it, minus the delay; the reading is
+    dropped when its event time is older. This is the strictest cut, as if
+    every reading were its own micro-batch; larger micro-batches drop a
+    subset. The running maximum is computed per contiguous range of log
+    offsets plus a prefix over the ranges' maxima (``ranges`` rows, so
+    broadcasting them is safe), never in one task.
+    """
+    usable = typed_events(readings, keep=("ingest_ts",)).dropDuplicates(["seq"])
+    bounds = usable.agg(F.min("seq").alias("lo"), F.max("seq").alias("hi")).first()
+    if bounds is None or bounds.lo is None:
+        return usable.select("seq", "rack_id", "ts", "ingest_ts", F.col("ts").alias("watermark")).limit(0)
+    width = max(1, -(-(bounds.hi - bounds.lo + 1) // ranges))
+    t = F.unix_micros(F.col("ts"))
+    ranged = usable.withColumn("_r", ((F.col("seq") - F.lit(bounds.lo)) / F.lit(width)).cast("long")).withColumn(
+        "_t", t
+    )
+    before_range = Window.orderBy("_r").rowsBetween(Window.unboundedPreceding, -1)
+    prefix = (
+        ranged.groupBy("_r")
+        .agg(F.max("_t").alias("_range_max"))
+        .select("_r", F.max("_range_max").over(before_range).alias("_prefix_max"))
+    )
+    before_row = Window.partitionBy("_r").orderBy("seq").rowsBetween(Window.unboundedPreceding, -1)
+    seen = F.greatest(F.col("_running_max"), F.col("_prefix_max"))
+    watermark = seen - F.lit(seconds_to_micros(delay_seconds))
+    return (
+        ranged.withColumn("_running_max", F.max("_t").over(before_row))
+        .join(F.broadcast(prefix), "_r", "left")
+        .where(F.col("_t") < watermark)
+        .select("seq", "rack_id", "ts", "ingest_ts", F.timestamp_micros(watermark).alias("watermark"))
+    )

@@ -1,0 +1,137 @@
+"""Event-time matching on streams with sliding windows and a watermark.
+
+Window functions such as ``lag`` are not available on streams, so each rack's
+rows are grouped into sliding event-time windows of width slide + lookback,
+advancing by slide. When the watermark passes a window's end, the window is
+emitted once (append mode): its rows are sorted by (time, seq), redelivered
+copies are removed, and warnings and alerts are derived from neighbouring
+elements with array functions, all on the JVM. Only matches completing in
+the window's last slide are kept, so each match is emitted exactly once; the
+lookback in front of that slice holds everything a match there can depend on.
+
+State per rack is bounded by the window width; windows are dropped once the
+watermark passes them, which also expires partial matches. Latency is one
+slide plus the watermark delay. A bounded replay is flushed by a final
+reading whose event time lies past the last window.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from rackwatch.functions.predicates import is_hot, rose
+from rackwatch.functions.timecols import seconds_to_micros
+from rackwatch.profiles import DEFAULT_PROFILE, Profile
+
+DEFAULT_SLIDE_SECONDS = 30.0
+
+
+def _duration(seconds: float) -> str:
+    return f"{seconds_to_micros(seconds)} microseconds"
+
+
+def _windowed(
+    rows: DataFrame, time: str, lookback_seconds: float, slide_seconds: float, delay_seconds: float, fields: list[Column]
+) -> DataFrame:
+    """Rows of each (rack, window), sorted by time and seq, one per seq."""
+    element = F.struct(F.unix_micros(F.col(time)).alias("t"), F.col("seq"), F.col(time).alias("ts"), *fields)
+    grouped = (
+        rows.withWatermark(time, _duration(delay_seconds))
+        .groupBy("rack_id", F.window(time, _duration(slide_seconds + lookback_seconds), _duration(slide_seconds)))
+        .agg(F.collect_list(element).alias("_rows"))
+    )
+    ordered = F.array_sort(F.col("_rows"))
+    grouped = grouped.select("rack_id", "window", ordered.alias("_sorted"))
+    distinct = F.filter(
+        F.col("_sorted"), lambda x, i: (i == 0) | (x["seq"] != F.get(F.col("_sorted"), i - 1)["seq"])
+    )
+    return grouped.select("rack_id", "window", distinct.alias("_rows"))
+
+
+def _pair_warnings(warnings: Column, alert_seconds: float) -> Column:
+    """Each warning with its previous warning's pairing and the alert flag."""
+    bound = seconds_to_micros(alert_seconds)
+
+    def flag(w: Column, j: Column) -> Column:
+        v = F.get(warnings, j - 1)
+        paired = v.isNotNull() & (w["t"] - v["t"] < F.lit(bound))
+        return F.struct(
+            w["t"].alias("t"),
+            w["ts"].alias("ts"),
+            w["seq"].alias("seq"),
+            w["avg_temperature"].alias("avg_temperature"),
+            F.when(paired, v["ts"]).alias("prev_ts"),
+            F.when(paired, v["seq"]).alias("prev_seq"),
+            F.when(paired, v["avg_temperature"]).alias("prev_avg_temperature"),
+            F.coalesce(paired & rose(v["avg_temperature"], w["avg_temperature"]), F.lit(False)).alias("is_alert"),
+        )
+
+    return F.transform(warnings, flag)
+
+
+def _emit_last_slide(windowed: DataFrame, matches: Column, slide_seconds: float, time: str) -> DataFrame:
+    end = F.unix_micros(F.col("window.end"))
+    start = end - F.lit(seconds_to_micros(slide_seconds))
+    own = F.filter(matches, lambda m: (m["t"] >= start) & (m["t"] < end))
+    return (
+        windowed.select("rack_id", F.explode(own).alias("m"))
+        .select("rack_id", "m.*")
+        .drop("t")
+        .withColumnRenamed("ts", time)
+    )
+
+
+def stream_flags(
+    readings: DataFrame,
+    profile: Profile = DEFAULT_PROFILE,
+    *,
+    time: str = "ts",
+    delay_seconds: float = 300.0,
+    slide_seconds: float = DEFAULT_SLIDE_SECONDS,
+) -> DataFrame:
+    """Warnings with pairing and alert flags over a stream of typed readings.
+
+    ``readings`` has rack_id, ``time``, seq, kind and temperature, with rows
+    to be ignored (unusable or late) already filtered out. Output columns as
+    ``plans.monitoring.cascade``.
+    """
+    hot = is_hot(F.col("kind"), F.col("temperature"), profile.threshold)
+    rows = readings.select("rack_id", time, "seq", "temperature", hot.alias("hot"))
+    windowed = _windowed(
+        rows, time, profile.lookback_seconds, slide_seconds, delay_seconds, [F.col("hot"), F.col("temperature")]
+    )
+    elements = F.col("_rows")
+    warn_bound = seconds_to_micros(profile.warning_seconds)
+
+    def warning(x: Column, i: Column) -> Column:
+        p = F.get(elements, i - 1)
+        is_warning = p.isNotNull() & p["hot"] & x["hot"] & (x["t"] - p["t"] < F.lit(warn_bound))
+        return F.when(
+            is_warning,
+            F.struct(
+                x["t"].alias("t"),
+                x["ts"].alias("ts"),
+                x["seq"].alias("seq"),
+                ((p["temperature"] + x["temperature"]) / F.lit(2.0)).alias("avg_temperature"),
+            ),
+        )
+
+    warnings = F.filter(F.transform(elements, warning), lambda w: w.isNotNull())
+    windowed = windowed.select("rack_id", "window", warnings.alias("_warnings"))
+    return _emit_last_slide(windowed, _pair_warnings(F.col("_warnings"), profile.alert_seconds), slide_seconds, time)
+
+
+def stream_feed_flags(
+    warnings: DataFrame,
+    profile: Profile = DEFAULT_PROFILE,
+    *,
+    delay_seconds: float = 300.0,
+    slide_seconds: float = DEFAULT_SLIDE_SECONDS,
+) -> DataFrame:
+    """The alert stage alone over a stream of published warnings (rack_id, ts, seq, avg_temperature)."""
+    rows = warnings.select("rack_id", "ts", "seq", "avg_temperature")
+    windowed = _windowed(rows, "ts", profile.alert_seconds, slide_seconds, delay_seconds, [F.col("avg_temperature")])
+    return _emit_last_slide(
+        windowed, _pair_warnings(F.col("_rows"), profile.alert_seconds), slide_seconds, "ts"
+    )
