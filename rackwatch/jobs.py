@@ -13,6 +13,7 @@ from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rackwatch.operators.copies import drop_redelivered
 from rackwatch.plans import backfill, monitoring, patterns, rendering, sweep, validation
 from rackwatch.plans.events_monitoring import events_flags, events_warnings
 from rackwatch.profiles import DEFAULT_PROFILE, EVENTS_PROFILE
@@ -235,7 +236,7 @@ def message_backfill_monitoring(spark: SparkSession, data_dir: str) -> DataFrame
     """Warnings and alerts over every valid archived message; quarantine and results written."""
     out = new_run_dir(spark, "message_backfill_monitoring")
     parsed = msg.parse_messages(_messages(spark, data_dir))
-    msg.rejected_messages(parsed).dropDuplicates(["msg_offset"]).write.mode("overwrite").parquet(
+    drop_redelivered(msg.rejected_messages(parsed)).write.mode("overwrite").parquet(
         f"{out}/quarantine"
     )
     flags = monitoring.cascade(msg.valid_readings(parsed), DEFAULT_PROFILE)

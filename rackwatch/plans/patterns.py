@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from rackwatch.functions.predicates import POWER, is_hot
 from rackwatch.functions.timecols import seconds_to_micros
+from rackwatch.operators.copies import drop_redelivered
 from rackwatch.operators.contiguity import TIME_US, Frame, drop_copies, home_rows, spread, with_predecessor
 from rackwatch.operators.sequence import match_sequence
 from rackwatch.profiles import DEFAULT_PROFILE
@@ -28,7 +29,7 @@ def hot(threshold: float = DEFAULT_PROFILE.threshold) -> Column:
 
 def distinct_readings(readings: DataFrame) -> DataFrame:
     """One row per seq. Copies are identical, so any one of them is kept."""
-    return readings.dropDuplicates(["seq"])
+    return drop_redelivered(readings)
 
 
 def hot_readings(readings: DataFrame, threshold: float = DEFAULT_PROFILE.threshold) -> DataFrame:

@@ -5,14 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rackwatch.operators.copies import drop_redelivered
 from rackwatch.functions.render import alert_line, event_line, warning_line
 
 
 def rendered_events(typed: DataFrame) -> DataFrame:
     """seq and the event's printed record, one row per distinct seq."""
-    return typed.dropDuplicates(["seq"]).select(
+    lines = typed.select(
         "seq", event_line(F.col("rack_id"), F.col("kind"), F.col("temperature"), F.col("voltage")).alias("line")
     )
+    return drop_redelivered(lines)
 
 
 def rendered_results(flags: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rackwatch.functions.timecols import seconds_to_micros
+from rackwatch.operators.copies import drop_redelivered
 from rackwatch.operators.membership import drop_members, keep_members
 from rackwatch.sources.readings import UNKNOWN_RACK, reading_problem, typed_events
 
@@ -16,15 +17,14 @@ def quarantined_readings(readings: DataFrame, racks: DataFrame) -> DataFrame:
     """Every distinct seq a monitoring job cannot use, with the first failed check.
 
     Checks: no_rack, no_time, bad_kind, then unknown_rack (rack not in the
-    registry). The registry check runs against the distinct rack ids of the
-    readings first, so only the ids of unknown racks meet the readings again.
+    registry). The registry is broadcast when its size is proven small, so the
+    readings are scanned once and never shuffled for the check.
     """
     checked = readings.select("seq", "rack_id", "ts", "kind", reading_problem("ts").alias("reason"))
     failed = checked.where(F.col("reason").isNotNull())
     passed = checked.where(F.col("reason").isNull())
-    unknown_ids = drop_members(passed.select("rack_id").distinct(), racks, "rack_id")
-    unregistered = keep_members(passed, unknown_ids, "rack_id").withColumn("reason", F.lit(UNKNOWN_RACK))
-    return failed.unionByName(unregistered).dropDuplicates(["seq"])
+    unregistered = drop_members(passed, racks, "rack_id").withColumn("reason", F.lit(UNKNOWN_RACK))
+    return drop_redelivered(failed.unionByName(unregistered))
 
 
 def registered(df: DataFrame, racks: DataFrame) -> DataFrame:
@@ -47,8 +47,8 @@ def late_readings(readings: DataFrame, allowed_lateness_seconds: float = DEFAULT
     """Usable readings that arrived later than allowed; a live job drops exactly these."""
     usable = typed_events(readings, keep=("ingest_ts",))
     late = usable.where(is_late("ingest_ts", "ts", allowed_lateness_seconds))
-    return late.dropDuplicates(["seq"]).select(
-        "seq", "rack_id", "ts", "ingest_ts", lateness_seconds("ingest_ts", "ts").alias("lateness_s")
+    return drop_redelivered(
+        late.select("seq", "rack_id", "ts", "ingest_ts", lateness_seconds("ingest_ts", "ts").alias("lateness_s"))
     )
 
 

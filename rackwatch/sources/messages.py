@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rackwatch.operators.copies import drop_redelivered
 from rackwatch.functions.predicates import POWER, TEMPERATURE, normalized_kind
 
 NOT_JSON = "not_json"
@@ -28,48 +29,55 @@ def _field_type(v: Column, name: str) -> Column:
     return F.schema_of_variant(F.variant_get(v, f"$.{name}", "variant"))
 
 
-def parse_messages(messages: DataFrame) -> DataFrame:
-    """Adds ``reason`` (first failed check, null if valid) and the typed reading columns.
-
-    Checks in order: not_json (null, empty or not a JSON object), bad_rack
-    (missing, null or not a JSON integer), bad_kind (missing, not a string, or
-    not temperature or power after trimming and lower-casing), bad_ts
-    (missing, not a string, or not of the expected form), bad_value (present
-    and neither null nor a JSON number).
-    """
-    v = F.try_parse_json(F.col("body"))
-    parsed = messages.withColumn("_v", v)
-    vv = F.col("_v")
-    is_object = F.coalesce(F.schema_of_variant(vv).startswith("OBJECT<"), F.lit(False))
-    rack_type = _field_type(vv, "rack")
-    kind_type = _field_type(vv, "kind")
-    ts_type = _field_type(vv, "ts")
-    value_type = _field_type(vv, "value")
-    kind = normalized_kind(F.try_variant_get(vv, "$.kind", "string"))
-    ts_text = F.try_variant_get(vv, "$.ts", "string")
+def _judge(v: Column) -> Column:
+    """Reason (null if valid) and typed fields of one parsed body."""
+    is_object = F.coalesce(F.schema_of_variant(v).startswith("OBJECT<"), F.lit(False))
+    rack_type = _field_type(v, "rack")
+    kind_type = _field_type(v, "kind")
+    ts_type = _field_type(v, "ts")
+    value_type = _field_type(v, "value")
+    kind = normalized_kind(F.try_variant_get(v, "$.kind", "string"))
+    ts_text = F.try_variant_get(v, "$.ts", "string")
     event_time = F.try_to_timestamp(ts_text, F.lit(TS_FORMAT))
     value_ok = value_type.isNull() | value_type.isin("VOID", "BIGINT", "DOUBLE", "FLOAT") | value_type.startswith(
         "DECIMAL"
     )
+    bad_ts = (
+        F.coalesce(ts_type != "STRING", F.lit(True))
+        | ~F.coalesce(ts_text.rlike(TS_PATTERN), F.lit(False))
+        | event_time.isNull()
+    )
     reason = (
         F.when(~is_object, F.lit(NOT_JSON))
         .when(F.coalesce(rack_type != "BIGINT", F.lit(True)), F.lit(BAD_RACK))
         .when(F.coalesce(kind_type != "STRING", F.lit(True)) | kind.isNull(), F.lit(BAD_KIND))
-        .when(
-            F.coalesce(ts_type != "STRING", F.lit(True)) | ~F.coalesce(ts_text.rlike(TS_PATTERN), F.lit(False)) | event_time.isNull(),
-            F.lit(BAD_TS),
-        )
+        .when(bad_ts, F.lit(BAD_TS))
         .when(~value_ok, F.lit(BAD_VALUE))
     )
-    value = F.try_variant_get(vv, "$.value", "double")
-    return parsed.select(
-        "*",
+    return F.struct(
         reason.alias("reason"),
-        F.try_variant_get(vv, "$.rack", "bigint").alias("_rack"),
+        F.try_variant_get(v, "$.rack", "bigint").alias("_rack"),
         kind.alias("_kind"),
         event_time.alias("_ts"),
-        value.alias("_value"),
-    ).drop("_v")
+        F.try_variant_get(v, "$.value", "double").alias("_value"),
+    )
+
+
+def parse_messages(messages: DataFrame) -> DataFrame:
+    """Adds ``reason`` (first failed check, null if valid) and the typed reading columns.
+
+    Checks in order: not_json (null, empty or not a JSON object), bad_rack
+    (missing, null or not a JSON integer), bad_kind (missing, not a string, or
+    not temperature or power after trimming and lower-casing), bad_ts
+    (missing, not a string, or not of the expected form), bad_value (present
+    and neither null nor a JSON number).
+
+    The body is parsed once per message: the parsed value is judged inside a
+    lambda and expanded with ``inline``. Later filters on the reason stay
+    above that generator, so the optimizer cannot copy the parse into them.
+    """
+    judged = F.transform(F.array(F.try_parse_json(F.col("body"))), _judge)
+    return messages.select("*", F.inline(judged))
 
 
 def valid_readings(parsed: DataFrame) -> DataFrame:
@@ -96,9 +104,9 @@ def rejected_messages(parsed: DataFrame) -> DataFrame:
 
 def ingest_messages(messages: DataFrame) -> DataFrame:
     """One typed reading per distinct offset of a valid message."""
-    return valid_readings(parse_messages(messages)).dropDuplicates(["seq"])
+    return drop_redelivered(valid_readings(parse_messages(messages)))
 
 
 def quarantine_messages(messages: DataFrame) -> DataFrame:
     """One row per distinct offset of an invalid message."""
-    return rejected_messages(parse_messages(messages)).dropDuplicates(["msg_offset"])
+    return drop_redelivered(rejected_messages(parse_messages(messages)))
