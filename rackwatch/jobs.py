@@ -14,7 +14,7 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 
 from rackwatch.operators.copies import drop_redelivered
-from rackwatch.plans import backfill, monitoring, patterns, rendering, sweep, validation
+from rackwatch.plans import backfill, monitoring, patterns, rendering, reports, sweep, validation
 from rackwatch.plans.events_monitoring import events_flags, events_warnings
 from rackwatch.profiles import DEFAULT_PROFILE, EVENTS_PROFILE
 from rackwatch.session import new_run_dir
@@ -150,6 +150,12 @@ def time_range_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     return backfill.range_flags(_readings(spark, data_dir), _racks(spark, data_dir), RANGE_START, RANGE_END)
 
 
+def rack_alert_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Warnings, alerts and alerting racks per site, hall and hour, for registered racks."""
+    racks = _racks(spark, data_dir)
+    return reports.alert_summary(backfill.registered_flags(_readings(spark, data_dir), racks), racks)
+
+
 def ingestion_time_monitoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """The monitoring rules with arrival time as the clock; warnings and alerts written apart."""
     typed = typed_events(_readings(spark, data_dir), time="ingest_ts")
