@@ -43,3 +43,15 @@ def typed_events(df: DataFrame, time: str = "ts", keep: tuple[str, ...] = ()) ->
         F.when(kind == POWER, F.col("voltage")).alias("voltage"),
         *keep,
     )
+
+
+def with_ingestion_time(df: DataFrame, column: str = "ingest_ts") -> DataFrame:
+    """Keeps an arrival-time column the source provides, else stamps the current time.
+
+    A stored arrival time is preferred: ``current_timestamp()`` has one value
+    per query (per micro-batch on streams), so bounds measured with it are
+    measured between batches.
+    """
+    if column in df.columns:
+        return df
+    return df.withColumn(column, F.current_timestamp())
