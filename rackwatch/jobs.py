@@ -169,18 +169,13 @@ def ingestion_time_monitoring(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reading_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct unusable readings with the first failed check, written to a table."""
-    out = new_run_dir(spark, "reading_quarantine") + "/quarantine"
-    validation.quarantined_readings(_readings(spark, data_dir), _racks(spark, data_dir)).write.mode(
-        "overwrite"
-    ).parquet(out)
-    return spark.read.parquet(out)
+    quarantine = validation.quarantined_readings(_readings(spark, data_dir), _racks(spark, data_dir))
+    return _write_table(spark, quarantine, "reading_quarantine", "quarantine")
 
 
 def late_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Usable readings that arrived more than 5 minutes after their event time, written to a side table."""
-    out = new_run_dir(spark, "late_readings") + "/late"
-    validation.late_readings(_readings(spark, data_dir)).write.mode("overwrite").parquet(out)
-    return spark.read.parquet(out)
+    return _write_table(spark, validation.late_readings(_readings(spark, data_dir)), "late_readings", "late")
 
 
 # Rendering
@@ -216,9 +211,7 @@ def warning_feed_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def warning_feed_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rising-temperature alerts over published warnings, written to an alerts table."""
-    out = new_run_dir(spark, "warning_feed_alerts") + "/alerts"
-    monitoring.alerts(_feed_pairs(spark, data_dir)).write.mode("overwrite").parquet(out)
-    return spark.read.parquet(out)
+    return _write_table(spark, monitoring.alerts(_feed_pairs(spark, data_dir)), "warning_feed_alerts", "alerts")
 
 
 # Message log
@@ -228,14 +221,22 @@ def _messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_messages(spark, table_path(data_dir, "telemetry_messages"))
 
 
+def _write_table(spark: SparkSession, df: DataFrame, job: str, table: str) -> DataFrame:
+    path = f"{new_run_dir(spark, job)}/{table}"
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
 def telemetry_message_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Valid messages as typed readings, one per offset."""
-    return msg.ingest_messages(_messages(spark, data_dir))
+    """Valid messages as typed readings, one per offset, written to a telemetry table."""
+    return _write_table(spark, msg.ingest_messages(_messages(spark, data_dir)), "telemetry_message_ingest", "telemetry")
 
 
 def telemetry_message_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Invalid messages with the first rule they break, one per offset."""
-    return msg.quarantine_messages(_messages(spark, data_dir))
+    """Invalid messages with the first rule they break, one per offset, written to a quarantine table."""
+    return _write_table(
+        spark, msg.quarantine_messages(_messages(spark, data_dir)), "telemetry_message_quarantine", "quarantine"
+    )
 
 
 def message_backfill_monitoring(spark: SparkSession, data_dir: str) -> DataFrame:
