@@ -33,3 +33,17 @@ def keep_members(df: DataFrame, keys: DataFrame, key: str, limit: int = BROADCAS
 def drop_members(df: DataFrame, keys: DataFrame, key: str, limit: int = BROADCAST_KEY_LIMIT) -> DataFrame:
     """Rows of ``df`` whose ``key`` is null or does not occur in ``keys``."""
     return _join(df, keys, key, "left_anti", limit)
+
+
+def flag_members(
+    df: DataFrame, keys: DataFrame, key: str, flag: str, limit: int = BROADCAST_KEY_LIMIT
+) -> DataFrame:
+    """Adds boolean column ``flag``: true when ``key`` occurs in ``keys``, null otherwise.
+
+    A left join against the distinct keys, so each row of ``df`` is kept once
+    and the large side is read in a single pass.
+    """
+    ids = distinct_keys(keys, key).withColumn(flag, F.lit(True))
+    if ids.count() <= limit:
+        ids = F.broadcast(ids)
+    return df.join(ids, on=key, how="left")

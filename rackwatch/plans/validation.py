@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from rackwatch.functions.timecols import seconds_to_micros
 from rackwatch.operators.copies import drop_redelivered
-from rackwatch.operators.membership import drop_members, keep_members
+from rackwatch.operators.membership import flag_members, keep_members
 from rackwatch.sources.readings import UNKNOWN_RACK, reading_problem, typed_events
 
 DEFAULT_ALLOWED_LATENESS_SECONDS = 300.0
@@ -20,11 +20,10 @@ def quarantined_readings(readings: DataFrame, racks: DataFrame) -> DataFrame:
     registry). The registry is broadcast when its size is proven small, so the
     readings are scanned once and never shuffled for the check.
     """
-    checked = readings.select("seq", "rack_id", "ts", "kind", reading_problem("ts").alias("reason"))
-    failed = checked.where(F.col("reason").isNotNull())
-    passed = checked.where(F.col("reason").isNull())
-    unregistered = drop_members(passed, racks, "rack_id").withColumn("reason", F.lit(UNKNOWN_RACK))
-    return drop_redelivered(failed.unionByName(unregistered))
+    flagged = flag_members(readings.select("seq", "rack_id", "ts", "kind"), racks, "rack_id", "_registered")
+    reason = F.coalesce(reading_problem("ts"), F.when(F.col("_registered").isNull(), F.lit(UNKNOWN_RACK)))
+    checked = flagged.select("seq", "rack_id", "ts", "kind", reason.alias("reason"))
+    return drop_redelivered(checked.where(F.col("reason").isNotNull()))
 
 
 def registered(df: DataFrame, racks: DataFrame) -> DataFrame:
