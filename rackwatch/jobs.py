@@ -12,6 +12,7 @@ from __future__ import annotations
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from rackwatch.operators.copies import drop_redelivered
 from rackwatch.plans import backfill, monitoring, patterns, rendering, reports, sweep, validation
@@ -242,11 +243,16 @@ def telemetry_message_quarantine(spark: SparkSession, data_dir: str) -> DataFram
 def message_backfill_monitoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """Warnings and alerts over every valid archived message; quarantine and results written."""
     out = new_run_dir(spark, "message_backfill_monitoring")
-    parsed = msg.parse_messages(_messages(spark, data_dir))
-    drop_redelivered(msg.rejected_messages(parsed)).write.mode("overwrite").parquet(
+    # Parse every body once into a staging table; both outputs read from it.
+    staged = f"{out}/parsed"
+    msg.staged_messages(msg.parse_messages(_messages(spark, data_dir))).write.mode("overwrite").partitionBy(
+        "status"
+    ).parquet(staged)
+    parsed = spark.read.parquet(staged)
+    drop_redelivered(msg.rejected_messages(parsed.where(F.col("status") == "rejected"))).write.mode("overwrite").parquet(
         f"{out}/quarantine"
     )
-    flags = monitoring.cascade(msg.valid_readings(parsed), DEFAULT_PROFILE)
+    flags = monitoring.cascade(msg.valid_readings(parsed.where(F.col("status") == "valid")), DEFAULT_PROFILE)
     return backfill.write_results(monitoring.monitor_flags(flags), out)
 
 

@@ -80,6 +80,25 @@ def parse_messages(messages: DataFrame) -> DataFrame:
     return messages.select("*", F.inline(judged))
 
 
+def staged_messages(parsed: DataFrame) -> DataFrame:
+    """Parsed messages ready to be written once: a ``status`` of valid or rejected, typed
+    fields, and the body only where it is needed (rejected messages), so the staging table
+    stays small."""
+    valid = F.col("reason").isNull()
+    return parsed.select(
+        "msg_offset",
+        "partition_id",
+        "received_at",
+        F.when(~valid, F.col("body")).alias("body"),
+        "reason",
+        "_rack",
+        "_kind",
+        "_ts",
+        "_value",
+        F.when(valid, F.lit("valid")).otherwise(F.lit("rejected")).alias("status"),
+    )
+
+
 def valid_readings(parsed: DataFrame) -> DataFrame:
     """Typed readings of valid messages; redelivered copies are not yet removed.
 
