@@ -29,9 +29,13 @@ def _field_type(v: Column, name: str) -> Column:
     return F.schema_of_variant(F.variant_get(v, f"$.{name}", "variant"))
 
 
-def _judge(v: Column) -> Column:
-    """Reason (null if valid) and typed fields of one parsed body."""
-    is_object = F.coalesce(F.schema_of_variant(v).startswith("OBJECT<"), F.lit(False))
+def _judge(v: Column, body: Column) -> Column:
+    """Reason (null if valid) and typed fields of one parsed body.
+
+    A body that parses is a JSON object exactly when its text starts with a
+    brace, which is far cheaper to test than the type of the whole value.
+    """
+    is_object = v.isNotNull() & F.coalesce(body.rlike(r"^\s*\{"), F.lit(False))
     rack_type = _field_type(v, "rack")
     kind_type = _field_type(v, "kind")
     ts_type = _field_type(v, "ts")
@@ -72,12 +76,16 @@ def parse_messages(messages: DataFrame) -> DataFrame:
     (missing, not a string, or not of the expected form), bad_value (present
     and neither null nor a JSON number).
 
-    The body is parsed once per message: the parsed value is judged inside a
-    lambda and expanded with ``inline``. Later filters on the reason stay
-    above that generator, so the optimizer cannot copy the parse into them.
+    The body is parsed once per message. The parsed value is judged in a
+    projection of its own, which the optimizer does not merge into the parse
+    because the value is used many times; the verdict is then expanded with
+    ``inline``, so later filters on the reason stay above that generator and
+    cannot copy the parse into themselves.
     """
-    judged = F.transform(F.array(F.try_parse_json(F.col("body"))), _judge)
-    return messages.select("*", F.inline(judged))
+    columns = messages.columns
+    parsed = messages.withColumn("_parsed", F.try_parse_json(F.col("body")))
+    judged = parsed.select(*columns, _judge(F.col("_parsed"), F.col("body")).alias("_verdict"))
+    return judged.select(*columns, F.inline(F.array(F.col("_verdict"))))
 
 
 def staged_messages(parsed: DataFrame) -> DataFrame:
