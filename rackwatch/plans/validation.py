@@ -71,7 +71,7 @@ def watermark_drops(readings: DataFrame, delay_seconds: float = DEFAULT_ALLOWED_
     usable = typed_events(readings, keep=("ingest_ts",)).dropDuplicates(["seq"])
     bounds = usable.agg(F.min("seq").alias("lo"), F.max("seq").alias("hi")).first()
     if bounds is None or bounds.lo is None:
-        return usable.select("seq", "rack_id", "ts", "ingest_ts", F.col("ts").alias("watermark")).limit(0)
+        return usable.select("seq", "rack_id", "ts", "ingest_ts", F.col("ts").alias("watermark")).where(F.lit(False))
     width = max(1, -(-(bounds.hi - bounds.lo + 1) // ranges))
     t = F.unix_micros(F.col("ts"))
     ranged = usable.withColumn("_r", ((F.col("seq") - F.lit(bounds.lo)) / F.lit(width)).cast("long")).withColumn(

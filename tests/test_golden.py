@@ -94,7 +94,10 @@ def test_golden_stream_split_reordered_and_restarted(spark):
     # Stop after the first file, then resume from the checkpoint with the rest.
     _write_files(spark, [second, _heartbeat()], feed, 2_000)
     raw = sj.read_stream(spark, feed, schemas.RACK_READINGS)
-    sj.await_all(sj.start_rack_monitoring(raw, out, ckpt, slide_seconds=10.0))
+    query = sj.start_rack_monitoring(raw, out, ckpt, slide_seconds=10.0)
+    sj.await_all(query)
+    # Once the heartbeat has moved the watermark, only its own windows hold state.
+    assert query.lastProgress["stateOperators"][0]["numRowsTotal"] <= 4
     warnings = sj.read_sink(spark, out + "/warnings", sj.FLAGS_SCHEMA)
     alerts = sj.read_sink(spark, out + "/alerts", sj.ALERTS_SCHEMA)
     assert _warnings(warnings) == expected_warnings()
