@@ -18,7 +18,7 @@ from rackwatch.operators.copies import drop_redelivered
 from rackwatch.plans import backfill, monitoring, patterns, rendering, reports, sweep, validation
 from rackwatch.plans.events_monitoring import events_flags, events_warnings
 from rackwatch.profiles import DEFAULT_PROFILE, EVENTS_PROFILE
-from rackwatch.session import new_run_dir
+from rackwatch.session import bucket_seconds, new_run_dir
 from rackwatch.sources import messages as msg
 from rackwatch.sources.events import events_telemetry
 from rackwatch.sources.readings import typed_events
@@ -49,7 +49,7 @@ def _typed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _flags(spark: SparkSession, data_dir: str) -> DataFrame:
-    return monitoring.cascade(_typed(spark, data_dir), DEFAULT_PROFILE)
+    return monitoring.cascade(_typed(spark, data_dir), DEFAULT_PROFILE, bucket_seconds=bucket_seconds(spark))
 
 
 # Readings and pattern steps
@@ -67,32 +67,35 @@ def hot_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def adjacent_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each usable reading with its rack's immediately preceding usable reading."""
-    return patterns.adjacent_pairs(_typed(spark, data_dir))
+    return patterns.adjacent_pairs(_typed(spark, data_dir), bucket_seconds=bucket_seconds(spark))
 
 
 def pairs_within(spark: SparkSession, data_dir: str) -> DataFrame:
     """Adjacent reading pairs less than 10 s apart."""
-    return patterns.pairs_within(_typed(spark, data_dir), 10.0)
+    return patterns.pairs_within(_typed(spark, data_dir), 10.0, bucket_seconds=bucket_seconds(spark))
 
 
 def hot_pair_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Warning-pattern matches with both readings kept whole."""
-    return patterns.hot_pair_matches(_typed(spark, data_dir))
+    return patterns.hot_pair_matches(_typed(spark, data_dir), bucket_seconds=bucket_seconds(spark))
 
 
 def warning_members(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each warning expanded into one row per matched reading."""
-    return patterns.warning_members(patterns.hot_pair_matches(_typed(spark, data_dir)))
+    matches = patterns.hot_pair_matches(_typed(spark, data_dir), bucket_seconds=bucket_seconds(spark))
+    return patterns.warning_members(matches)
 
 
 def three_hot_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Three consecutive hot readings within 10 s."""
-    return patterns.three_hot_readings(_typed(spark, data_dir))
+    return patterns.three_hot_readings(_typed(spark, data_dir), bucket_seconds=bucket_seconds(spark))
 
 
 def custom_sequence_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """A hot reading right after a power reading, within 10 s."""
-    return patterns.custom_sequence_matches(_typed(spark, data_dir), patterns.power_then_hot(), 10.0)
+    return patterns.custom_sequence_matches(
+        _typed(spark, data_dir), patterns.power_then_hot(), 10.0, bucket_seconds=bucket_seconds(spark)
+    )
 
 
 # Warnings and alerts
@@ -100,7 +103,7 @@ def custom_sequence_matches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def temperature_warnings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Two adjacent hot readings less than 10 s apart: rack, time and mean."""
-    return monitoring.temperature_warnings(_typed(spark, data_dir), DEFAULT_PROFILE)
+    return monitoring.temperature_warnings(_typed(spark, data_dir), DEFAULT_PROFILE, bucket_seconds=bucket_seconds(spark))
 
 
 def warning_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -121,7 +124,7 @@ def monitor_flags(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def threshold_sweep_warnings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Warnings and alert flags under four profiles, in one pass."""
-    return sweep.sweep_flags(_typed(spark, data_dir))
+    return sweep.sweep_flags(_typed(spark, data_dir), bucket_seconds=bucket_seconds(spark))
 
 
 # Whole jobs
@@ -130,7 +133,9 @@ def threshold_sweep_warnings(spark: SparkSession, data_dir: str) -> DataFrame:
 def rack_monitoring_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validate, quarantine, match and write warnings and alerts of registered racks."""
     out = new_run_dir(spark, "rack_monitoring_backfill")
-    return backfill.rack_monitoring_backfill(_readings(spark, data_dir), _racks(spark, data_dir), out)
+    return backfill.rack_monitoring_backfill(
+        _readings(spark, data_dir), _racks(spark, data_dir), out, bucket_seconds=bucket_seconds(spark)
+    )
 
 
 def hourly_incremental_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -142,25 +147,28 @@ def hourly_incremental_backfill(spark: SparkSession, data_dir: str) -> DataFrame
     table = new_run_dir(spark, "hourly_incremental_backfill") + "/warnings"
     hours = backfill.event_hours(readings)
     for hour in list(reversed(hours)) + hours[:1]:
-        backfill.backfill_hour(readings, racks, table, hour)
+        backfill.backfill_hour(readings, racks, table, hour, bucket_seconds=bucket_seconds(spark))
     return backfill.read_hourly_table(spark, table)
 
 
 def time_range_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Warnings and alert flags completed between 02:00 and 04:00 UTC."""
-    return backfill.range_flags(_readings(spark, data_dir), _racks(spark, data_dir), RANGE_START, RANGE_END)
+    return backfill.range_flags(
+        _readings(spark, data_dir), _racks(spark, data_dir), RANGE_START, RANGE_END, bucket_seconds=bucket_seconds(spark)
+    )
 
 
 def rack_alert_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Warnings, alerts and alerting racks per site, hall and hour, for registered racks."""
     racks = _racks(spark, data_dir)
-    return reports.alert_summary(backfill.registered_flags(_readings(spark, data_dir), racks), racks)
+    flags = backfill.registered_flags(_readings(spark, data_dir), racks, bucket_seconds=bucket_seconds(spark))
+    return reports.alert_summary(flags, racks)
 
 
 def ingestion_time_monitoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """The monitoring rules with arrival time as the clock; warnings and alerts written apart."""
     typed = typed_events(_readings(spark, data_dir), time="ingest_ts")
-    flags = monitoring.cascade(typed, DEFAULT_PROFILE, time="ingest_ts")
+    flags = monitoring.cascade(typed, DEFAULT_PROFILE, time="ingest_ts", bucket_seconds=bucket_seconds(spark))
     result = monitoring.monitor_flags(flags, time="ingest_ts").withColumnRenamed("ingest_ts", "ts")
     return backfill.write_results(result, new_run_dir(spark, "ingestion_time_monitoring"))
 
@@ -202,7 +210,8 @@ def rendered_results(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _feed_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    return monitoring.feed_pairs(read_warning_feed(spark, table_path(data_dir, "warning_feed")), DEFAULT_PROFILE)
+    feed = read_warning_feed(spark, table_path(data_dir, "warning_feed"))
+    return monitoring.feed_pairs(feed, DEFAULT_PROFILE, bucket_seconds=bucket_seconds(spark))
 
 
 def warning_feed_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -252,7 +261,8 @@ def message_backfill_monitoring(spark: SparkSession, data_dir: str) -> DataFrame
     drop_redelivered(msg.rejected_messages(parsed.where(F.col("status") == "rejected"))).write.mode("overwrite").parquet(
         f"{out}/quarantine"
     )
-    flags = monitoring.cascade(msg.valid_readings(parsed.where(F.col("status") == "valid")), DEFAULT_PROFILE)
+    readings = msg.valid_readings(parsed.where(F.col("status") == "valid"))
+    flags = monitoring.cascade(readings, DEFAULT_PROFILE, bucket_seconds=bucket_seconds(spark))
     return backfill.write_results(monitoring.monitor_flags(flags), out)
 
 

@@ -13,6 +13,7 @@ import uuid
 from pyspark.sql import SparkSession
 
 OUTPUT_DIR_CONF = "spark.rackwatch.outputDir"
+BUCKET_SECONDS_CONF = "spark.rackwatch.bucketSeconds"
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -39,3 +40,14 @@ def output_root(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` under the output root."""
     return f"{output_root(spark)}/{job}/run-{uuid.uuid4().hex[:12]}"
+
+
+def bucket_seconds(spark: SparkSession) -> float | None:
+    """Event-time bucket width for matching, from ``spark.rackwatch.bucketSeconds``.
+
+    Unset means the operators' default (ten minutes, at least eight
+    lookbacks). A smaller width splits a very dense rack into more tasks, at
+    the price of copying the lookback into more buckets.
+    """
+    value = spark.conf.get(BUCKET_SECONDS_CONF, None)
+    return float(value) if value else None
