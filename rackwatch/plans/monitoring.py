@@ -20,9 +20,6 @@ from rackwatch.functions.timecols import seconds_to_micros
 from rackwatch.operators.contiguity import TIME_US, Frame, drop_copies, home_rows, spread
 from rackwatch.profiles import DEFAULT_PROFILE, Profile
 
-WARNING_COLUMNS = ["rack_id", "ts", "seq", "avg_temperature"]
-
-
 def _warnings_in_frame(
     readings: DataFrame,
     profile: Profile,

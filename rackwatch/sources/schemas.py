@@ -56,15 +56,3 @@ EVENTS = T.StructType(
         T.StructField("props", T.StringType()),
     ]
 )
-
-# Typed event rows, the common input of every matcher.
-TELEMETRY = T.StructType(
-    [
-        T.StructField("rack_id", T.LongType()),
-        T.StructField("ts", T.TimestampType()),
-        T.StructField("seq", T.LongType()),
-        T.StructField("kind", T.StringType()),
-        T.StructField("temperature", T.DoubleType()),
-        T.StructField("voltage", T.DoubleType()),
-    ]
-)

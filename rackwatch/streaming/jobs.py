@@ -228,6 +228,3 @@ def await_all(queries: list[StreamingQuery] | StreamingQuery) -> None:
         if q.exception() is not None:
             raise RuntimeError(str(q.exception()))
 
-
-def readings_schema() -> T.StructType:
-    return schemas.RACK_READINGS
