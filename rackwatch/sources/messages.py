@@ -29,7 +29,7 @@ def _field_type(v: Column, name: str) -> Column:
     return F.schema_of_variant(F.variant_get(v, f"$.{name}", "variant"))
 
 
-def _judge(v: Column, body: Column) -> Column:
+def _assess(v: Column, body: Column) -> Column:
     """Reason (null if valid) and typed fields of one parsed body.
 
     A body that parses is a JSON object exactly when its text starts with a
@@ -76,16 +76,16 @@ def parse_messages(messages: DataFrame) -> DataFrame:
     (missing, not a string, or not of the expected form), bad_value (present
     and neither null nor a JSON number).
 
-    The body is parsed once per message. The parsed value is judged in a
+    The body is parsed once per message. The parsed value is assessed in a
     projection of its own, which the optimizer does not merge into the parse
-    because the value is used many times; the verdict is then expanded with
+    because the value is used many times; the assessment is then expanded with
     ``inline``, so later filters on the reason stay above that generator and
     cannot copy the parse into themselves.
     """
     columns = messages.columns
     parsed = messages.withColumn("_parsed", F.try_parse_json(F.col("body")))
-    judged = parsed.select(*columns, _judge(F.col("_parsed"), F.col("body")).alias("_verdict"))
-    return judged.select(*columns, F.inline(F.array(F.col("_verdict"))))
+    assessed = parsed.select(*columns, _assess(F.col("_parsed"), F.col("body")).alias("_assessment"))
+    return assessed.select(*columns, F.inline(F.array(F.col("_assessment"))))
 
 
 def staged_messages(parsed: DataFrame) -> DataFrame:
