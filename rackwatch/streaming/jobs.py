@@ -19,7 +19,6 @@ from pyspark.sql.streaming import StreamingQuery
 from rackwatch.plans.validation import DEFAULT_ALLOWED_LATENESS_SECONDS, is_late, lateness_seconds
 from rackwatch.profiles import DEFAULT_PROFILE, Profile
 from rackwatch.sources import messages as msg
-from rackwatch.sources import schemas
 from rackwatch.sources.readings import typed_events
 from rackwatch.streaming.matcher import DEFAULT_SLIDE_SECONDS, stream_feed_flags, stream_flags
 
