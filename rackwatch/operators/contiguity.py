@@ -124,12 +124,15 @@ def with_predecessor(
     sit), so the rows themselves are shuffled once. Output keeps ``_home``,
     ``_bucket`` and ``_t_us``; use ``home_rows`` to drop them.
     """
-    rows = spread(df, frame, 0.0, bucket_seconds)
-    if distinct_on:
-        rows = drop_copies(rows, frame, distinct_on)
-    rows = rows.withColumn(name, frame.previous(value))
+    # Both branches below start from this one exchange, which Spark then
+    # computes once and reuses: the rows are scanned and shuffled once.
+    # Without a lookback every row sits in its home bucket only.
+    shuffled = spread(df, frame, 0.0, bucket_seconds).drop(HOME).repartition(F.col(frame.key), F.col(BUCKET))
+    rows = drop_copies(shuffled, frame, distinct_on) if distinct_on else shuffled
+    rows = rows.withColumn(name, frame.previous(value)).withColumn(HOME, F.lit(True))
     order_key = F.struct(F.col(TIME_US), *[F.col(c) for c in frame.order])
-    last = rows.groupBy(frame.key, BUCKET).agg(F.max_by(value, order_key).alias("_last"))
+    # Copies share time and order, so the summary needs no de-duplication.
+    last = shuffled.groupBy(frame.key, BUCKET).agg(F.max_by(value, order_key).alias("_last"))
     by_bucket = Window.partitionBy(frame.key).orderBy(BUCKET)
     carry = last.select(frame.key, BUCKET, F.lag("_last").over(by_bucket).alias("_carry"))
     joined = rows.join(carry, on=[frame.key, BUCKET], how="left")
