@@ -165,6 +165,11 @@ def rack_alert_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.alert_summary(flags, racks)
 
 
+def warning_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Runs of linked warnings per rack: start, end, size, alerts and peak mean."""
+    return reports.warning_incidents(_flags(spark, data_dir), bucket_seconds=bucket_seconds(spark))
+
+
 def ingestion_time_monitoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """The monitoring rules with arrival time as the clock; warnings and alerts written apart."""
     typed = typed_events(_readings(spark, data_dir), time="ingest_ts")

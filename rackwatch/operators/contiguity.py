@@ -137,3 +137,40 @@ def with_predecessor(
     carry = last.select(frame.key, BUCKET, F.lag("_last").over(by_bucket).alias("_carry"))
     joined = rows.join(carry, on=[frame.key, BUCKET], how="left")
     return joined.withColumn(name, F.coalesce(F.col(name), F.col("_carry"))).drop("_carry")
+
+
+def with_latest_mark(
+    df: DataFrame,
+    frame: Frame,
+    mark: Column,
+    name: str,
+    *,
+    bucket_seconds: float | None = None,
+) -> DataFrame:
+    """Adds column ``name``: the latest non-null ``mark`` at or before each row, however old.
+
+    Like ``with_predecessor``: a running last-non-null inside each bucket,
+    and for rows with no mark yet in their bucket, the latest mark of the
+    key's earlier buckets, from a one-row-per-bucket summary. Rows are
+    shuffled once. Output keeps ``_bucket`` and ``_t_us`` with ``_home`` set.
+    """
+    shuffled = (
+        spread(df.withColumn("_mark", mark), frame, 0.0, bucket_seconds)
+        .drop(HOME)
+        .repartition(F.col(frame.key), F.col(BUCKET))
+    )
+    upto = frame.window().rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    rows = shuffled.withColumn(name, F.last("_mark", ignorenulls=True).over(upto))
+    order_key = F.struct(F.col(TIME_US), *[F.col(c) for c in frame.order])
+    # One summary row per non-empty bucket, null where the bucket has no mark,
+    # so every bucket finds the carry from its predecessors.
+    marked_order = F.when(F.col("_mark").isNotNull(), order_key)
+    last = shuffled.groupBy(frame.key, BUCKET).agg(F.max_by(F.col("_mark"), marked_order).alias("_last"))
+    earlier = Window.partitionBy(frame.key).orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
+    carry = last.select(frame.key, BUCKET, F.last("_last", ignorenulls=True).over(earlier).alias("_carry"))
+    joined = rows.join(carry, on=[frame.key, BUCKET], how="left")
+    return (
+        joined.withColumn(name, F.coalesce(F.col(name), F.col("_carry")))
+        .drop("_carry", "_mark")
+        .withColumn(HOME, F.lit(True))
+    )

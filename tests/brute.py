@@ -40,3 +40,26 @@ def predecessors(readings):
         ordered = sorted(rows.values())
         out.extend((rack, r[1], p[1]) for p, r in zip(ordered, ordered[1:]))
     return sorted(out)
+
+
+def incidents(flag_rows, alert_us=20_000_000):
+    """flag_rows from ``flags``: (rack, t, seq, avg, is_alert). Runs of warnings linked within the bound."""
+    by_rack = defaultdict(list)
+    for rack, t, seq, avg, alert in flag_rows:
+        by_rack[rack].append((t, seq, avg, alert))
+    out = []
+    for rack, ws in by_rack.items():
+        ws.sort()
+        current = None
+        for i, (t, seq, avg, alert) in enumerate(ws):
+            if i == 0 or t - ws[i - 1][0] >= alert_us:
+                if current:
+                    out.append(tuple(current))
+                current = [rack, t, seq, t, 0, 0, avg]
+            current[3] = t
+            current[4] += 1
+            current[5] += int(alert)
+            current[6] = max(current[6], avg)
+        if current:
+            out.append(tuple(current))
+    return sorted(out)

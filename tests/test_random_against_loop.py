@@ -77,3 +77,28 @@ def test_every_alert_is_a_warning(spark):
     flags = monitoring.cascade(typed_events(to_df(spark, make_rows(6))))
     alerts = monitoring.alerts(flags)
     assert alerts.join(flags, ["rack_id", "ts", "seq"], "left_anti").count() == 0
+
+
+@pytest.mark.parametrize("bucket_seconds", [None, 1.5, 20.0])
+def test_incidents_equal_loop(spark, bucket_seconds):
+    from rackwatch.plans.reports import warning_incidents
+
+    rows = make_rows(21, 4000)
+    expected = brute.incidents(brute.flags([(r, t, s, k, v) for s, r, t, k, v in rows]))
+    flags = monitoring.cascade(typed_events(to_df(spark, rows)), bucket_seconds=bucket_seconds)
+    got = sorted(
+        (r.rack_id, r.s, r.start_seq, r.e, r.warnings, r.alerts, r.peak_avg_temperature)
+        for r in warning_incidents(flags, bucket_seconds=bucket_seconds)
+        .select(
+            "rack_id",
+            F.unix_micros("start_ts").alias("s"),
+            "start_seq",
+            F.unix_micros("end_ts").alias("e"),
+            "warnings",
+            "alerts",
+            "peak_avg_temperature",
+        )
+        .collect()
+    )
+    assert got == expected
+    assert any(g[4] > 3 for g in got)
