@@ -18,7 +18,7 @@ from rackwatch.operators.copies import drop_redelivered
 from rackwatch.plans import backfill, monitoring, patterns, rendering, reports, sweep, validation
 from rackwatch.plans.events_monitoring import events_flags, events_warnings
 from rackwatch.profiles import DEFAULT_PROFILE, EVENTS_PROFILE
-from rackwatch.session import bucket_seconds, new_run_dir
+from rackwatch.session import bucket_seconds, match_strategy, new_run_dir
 from rackwatch.sources import messages as msg
 from rackwatch.sources.events import events_telemetry
 from rackwatch.sources.readings import typed_events
@@ -49,7 +49,9 @@ def _typed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _flags(spark: SparkSession, data_dir: str) -> DataFrame:
-    return monitoring.cascade(_typed(spark, data_dir), DEFAULT_PROFILE, bucket_seconds=bucket_seconds(spark))
+    return monitoring.cascade(
+        _typed(spark, data_dir), DEFAULT_PROFILE, bucket_seconds=bucket_seconds(spark), strategy=match_strategy(spark)
+    )
 
 
 # Readings and pattern steps
@@ -173,7 +175,9 @@ def warning_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingestion_time_monitoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """The monitoring rules with arrival time as the clock; warnings and alerts written apart."""
     typed = typed_events(_readings(spark, data_dir), time="ingest_ts")
-    flags = monitoring.cascade(typed, DEFAULT_PROFILE, time="ingest_ts", bucket_seconds=bucket_seconds(spark))
+    flags = monitoring.cascade(
+        typed, DEFAULT_PROFILE, time="ingest_ts", bucket_seconds=bucket_seconds(spark), strategy=match_strategy(spark)
+    )
     result = monitoring.monitor_flags(flags, time="ingest_ts").withColumnRenamed("ingest_ts", "ts")
     return backfill.write_results(result, new_run_dir(spark, "ingestion_time_monitoring"))
 
@@ -267,7 +271,9 @@ def message_backfill_monitoring(spark: SparkSession, data_dir: str) -> DataFrame
         f"{out}/quarantine"
     )
     readings = msg.valid_readings(parsed.where(F.col("status") == "valid"))
-    flags = monitoring.cascade(readings, DEFAULT_PROFILE, bucket_seconds=bucket_seconds(spark))
+    flags = monitoring.cascade(
+        readings, DEFAULT_PROFILE, bucket_seconds=bucket_seconds(spark), strategy=match_strategy(spark)
+    )
     return backfill.write_results(monitoring.monitor_flags(flags), out)
 
 
@@ -290,9 +296,11 @@ def events_scaled_warnings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def events_scaled_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Adjacent event warnings less than 24 h apart."""
-    return monitoring.warning_pairs(events_flags(_events(spark, data_dir), EVENTS_PROFILE))
+    flags = events_flags(_events(spark, data_dir), EVENTS_PROFILE, bucket_seconds(spark), match_strategy(spark))
+    return monitoring.warning_pairs(flags)
 
 
 def events_scaled_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rising-temperature alerts over events."""
-    return monitoring.alerts(events_flags(_events(spark, data_dir), EVENTS_PROFILE))
+    flags = events_flags(_events(spark, data_dir), EVENTS_PROFILE, bucket_seconds(spark), match_strategy(spark))
+    return monitoring.alerts(flags)

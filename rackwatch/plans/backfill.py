@@ -17,6 +17,7 @@ from rackwatch.functions.timecols import floor_div
 from rackwatch.plans import monitoring
 from rackwatch.plans.validation import quarantined_readings, registered
 from rackwatch.profiles import DEFAULT_PROFILE, Profile
+from rackwatch.session import match_strategy
 from rackwatch.sources.readings import typed_events
 
 FLAG_COLUMNS = ["rack_id", "ts", "seq", "avg_temperature", "is_alert"]
@@ -37,6 +38,7 @@ def registered_flags(
     racks: DataFrame,
     profile: Profile = DEFAULT_PROFILE,
     bucket_seconds: float | None = None,
+    strategy: str | None = None,
 ) -> DataFrame:
     """Warnings with alert flags over usable readings of registered racks.
 
@@ -44,7 +46,8 @@ def registered_flags(
     equals dropping its results: the registry filter runs on the small result
     rather than on every reading.
     """
-    flags = monitoring.cascade(typed_events(readings), profile, bucket_seconds=bucket_seconds)
+    strategy = strategy or match_strategy(readings.sparkSession)
+    flags = monitoring.cascade(typed_events(readings), profile, bucket_seconds=bucket_seconds, strategy=strategy)
     return registered(monitoring.monitor_flags(flags), racks)
 
 

@@ -9,7 +9,12 @@ from rackwatch.profiles import EVENTS_PROFILE, Profile
 from rackwatch.sources.events import EVENT_ORDER, events_as_readings
 
 
-def events_flags(events: DataFrame, profile: Profile = EVENTS_PROFILE, bucket_seconds: float | None = None) -> DataFrame:
+def events_flags(
+    events: DataFrame,
+    profile: Profile = EVENTS_PROFILE,
+    bucket_seconds: float | None = None,
+    strategy: str = "copies",
+) -> DataFrame:
     """The warning-and-alert cascade over events read as readings.
 
     Whole-row copies count once; they are removed inside the matching frame,
@@ -21,6 +26,7 @@ def events_flags(events: DataFrame, profile: Profile = EVENTS_PROFILE, bucket_se
         order=EVENT_ORDER,
         distinct_on=EVENT_ORDER,
         bucket_seconds=bucket_seconds,
+        strategy=strategy,
     )
 
 

@@ -12,12 +12,12 @@ of the two bounds, so the plan has one exchange and one sort.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rackwatch.functions.predicates import is_hot, rose
 from rackwatch.functions.timecols import seconds_to_micros
-from rackwatch.operators.contiguity import TIME_US, Frame, drop_copies, home_rows, spread
+from rackwatch.operators.contiguity import TIME_US, Frame, drop_copies, home_rows, spread, with_predecessor
 from rackwatch.profiles import DEFAULT_PROFILE, Profile
 
 def _warnings_in_frame(
@@ -53,21 +53,56 @@ def _warnings_in_frame(
     )
 
 
+def _pair_columns(prev: Column, profile: Profile) -> list[Column]:
+    """prev_* columns and is_alert, given the previous warning as a struct (t, ts, seq, avg_temperature)."""
+    within = F.col(TIME_US) - prev["t"] < F.lit(seconds_to_micros(profile.alert_seconds))
+    paired = prev.isNotNull() & within
+    return [
+        F.when(paired, prev["ts"]).alias("prev_ts"),
+        F.when(paired, prev["seq"]).alias("prev_seq"),
+        F.when(paired, prev["avg_temperature"]).alias("prev_avg_temperature"),
+        F.coalesce(paired & rose(prev["avg_temperature"], F.col("avg_temperature")), F.lit(False)).alias("is_alert"),
+    ]
+
+
+def _warning_struct(frame: Frame) -> Column:
+    return F.struct(F.col(TIME_US).alias("t"), F.col(frame.time).alias("ts"), F.col("seq"), F.col("avg_temperature"))
+
+
 def _pairs_in_frame(warnings: DataFrame, profile: Profile, frame: Frame) -> DataFrame:
-    prev = frame.previous(
-        F.struct(F.col(TIME_US).alias("t"), F.col(frame.time).alias("ts"), F.col("seq"), F.col("avg_temperature"))
+    with_prev = warnings.withColumn("_v", frame.previous(_warning_struct(frame)))
+    return with_prev.select("*", *_pair_columns(F.col("_v"), profile)).drop("_v")
+
+
+def _cascade_carry(
+    readings: DataFrame,
+    profile: Profile,
+    frame: Frame,
+    order: tuple[str, ...],
+    distinct_on: tuple[str, ...],
+    bucket_seconds: float | None,
+) -> DataFrame:
+    """Copy-free cascade: each bucket's first reading and first warning take their
+    predecessor from the rack's earlier buckets through a per-bucket summary."""
+    hot = is_hot(F.col("kind"), F.col("temperature"), profile.threshold)
+    carried = list(dict.fromkeys([frame.key, frame.time, "seq", "temperature", *order, *distinct_on]))
+    base = readings.select(*carried, hot.alias("_hot"))
+    reading = F.struct(F.col(TIME_US).alias("t"), F.col("_hot").alias("hot"), F.col("temperature"))
+    rows = with_predecessor(base, frame, reading, "_p", distinct_on=distinct_on, bucket_seconds=bucket_seconds)
+    is_warning = (
+        F.col("_p").isNotNull()
+        & F.col("_p.hot")
+        & F.col("_hot")
+        & (F.col(TIME_US) - F.col("_p.t") < F.lit(seconds_to_micros(profile.warning_seconds)))
+    )
+    warnings = home_rows(rows.where(is_warning)).select(
+        frame.key,
+        frame.time,
+        *[c for c in order if c != frame.time],
+        ((F.col("_p.temperature") + F.col("temperature")) / F.lit(2.0)).alias("avg_temperature"),
     )
-    within = F.col(TIME_US) - F.col("_v.t") < F.lit(seconds_to_micros(profile.alert_seconds))
-    paired = F.col("_v").isNotNull() & within
-    return warnings.withColumn("_v", prev).select(
-        "*",
-        F.when(paired, F.col("_v.ts")).alias("prev_ts"),
-        F.when(paired, F.col("_v.seq")).alias("prev_seq"),
-        F.when(paired, F.col("_v.avg_temperature")).alias("prev_avg_temperature"),
-        F.coalesce(paired & rose(F.col("_v.avg_temperature"), F.col("avg_temperature")), F.lit(False)).alias(
-            "is_alert"
-        ),
-    ).drop("_v")
+    paired = with_predecessor(warnings, frame, _warning_struct(frame), "_v", bucket_seconds=bucket_seconds)
+    return home_rows(paired.select("*", *_pair_columns(F.col("_v"), profile)).drop("_v"))
 
 
 def cascade(
@@ -78,6 +113,7 @@ def cascade(
     order: tuple[str, ...] = ("seq",),
     distinct_on: tuple[str, ...] = ("seq",),
     bucket_seconds: float | None = None,
+    strategy: str = "copies",
 ) -> DataFrame:
     """Every warning with its pairing to the previous warning and its alert flag.
 
@@ -85,8 +121,18 @@ def cascade(
     Output: rack_id, ``time``, seq, avg_temperature, prev_ts, prev_seq,
     prev_avg_temperature (null when the previous warning is missing or not
     within the alert bound), is_alert.
+
+    ``strategy="copies"`` (default) copies the 30 s lookback into each time
+    bucket: one shuffle and one sort for both stages, at about 5% more rows.
+    ``strategy="carry"`` copies nothing and passes each bucket's last reading
+    and last warning on to the next one instead, so buckets can be as narrow
+    as a very dense rack needs; it costs a second sort of the readings.
     """
     frame = Frame("rack_id", time, tuple(order))
+    if strategy == "carry":
+        return _cascade_carry(readings, profile, frame, order, distinct_on, bucket_seconds)
+    if strategy != "copies":
+        raise ValueError(f"unknown strategy {strategy!r}")
     warnings = _warnings_in_frame(
         readings, profile, frame, order, profile.lookback_seconds, bucket_seconds, distinct_on
     )

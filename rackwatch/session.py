@@ -14,6 +14,7 @@ from pyspark.sql import SparkSession
 
 OUTPUT_DIR_CONF = "spark.rackwatch.outputDir"
 BUCKET_SECONDS_CONF = "spark.rackwatch.bucketSeconds"
+MATCH_STRATEGY_CONF = "spark.rackwatch.matchStrategy"
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -51,3 +52,8 @@ def bucket_seconds(spark: SparkSession) -> float | None:
     """
     value = spark.conf.get(BUCKET_SECONDS_CONF, None)
     return float(value) if value else None
+
+
+def match_strategy(spark: SparkSession) -> str:
+    """How the warning-and-alert cascade crosses bucket edges: ``copies`` (default) or ``carry``."""
+    return spark.conf.get(MATCH_STRATEGY_CONF, "copies") or "copies"

@@ -111,3 +111,12 @@ def test_stream_without_heartbeat_holds_the_last_window(spark):
     sj.await_all(sj.start_rack_monitoring(raw, work + "/out", work + "/ckpt", slide_seconds=10.0, allowed_lateness_seconds=0.0))
     got = _warnings(sj.read_sink(spark, work + "/out/warnings", sj.FLAGS_SCHEMA))
     assert set(got) < set(expected_warnings())
+
+
+@pytest.mark.parametrize("bucket_seconds", [None, 0.7, 5.0])
+def test_golden_carry_strategy(spark, bucket_seconds):
+    readings = golden_readings(spark)
+    doubled = readings.unionByName(readings.where(F.col("rack_id") == 9))
+    flags = monitoring.cascade(typed_events(doubled), bucket_seconds=bucket_seconds, strategy="carry")
+    assert _warnings(flags) == expected_warnings()
+    assert _alerts(monitoring.alerts(flags)) == expected_alerts()

@@ -102,3 +102,15 @@ def test_incidents_equal_loop(spark, bucket_seconds):
     )
     assert got == expected
     assert any(g[4] > 3 for g in got)
+
+
+@pytest.mark.parametrize("seed,bucket_seconds", [(7, None), (8, 0.5), (9, 4.0)])
+def test_carry_strategy_equals_loop(spark, seed, bucket_seconds):
+    rows = make_rows(seed)
+    expected = brute.flags([(r, t, s, k, v) for s, r, t, k, v in rows])
+    flags = monitoring.cascade(typed_events(to_df(spark, rows)), bucket_seconds=bucket_seconds, strategy="carry")
+    got = sorted(
+        (r.rack_id, r.t, r.seq, r.avg_temperature, r.is_alert)
+        for r in flags.select("rack_id", F.unix_micros("ts").alias("t"), "seq", "avg_temperature", "is_alert").collect()
+    )
+    assert got == expected

@@ -19,3 +19,32 @@ def test_job_matches_reference_sql(spark, name, folder):
     data_dir = os.path.join(os.environ["TEST_DATA_DIR"], folder)
     df = getattr(jobs, name)(spark, data_dir)
     assert_same_bag(df, reference_sql()[name], data_dir)
+
+
+CASCADE_JOBS = [
+    "warning_pairs",
+    "temperature_alerts",
+    "monitor_flags",
+    "rack_monitoring_backfill",
+    "time_range_backfill",
+    "ingestion_time_monitoring",
+    "message_backfill_monitoring",
+    "events_scaled_pairs",
+    "events_scaled_alerts",
+    "warning_incidents",
+]
+
+
+@pytest.mark.parametrize("name", CASCADE_JOBS)
+def test_carry_strategy_matches_reference_sql(spark, name):
+    import os
+
+    data_dir = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+    spark.conf.set("spark.rackwatch.matchStrategy", "carry")
+    spark.conf.set("spark.rackwatch.bucketSeconds", "3")
+    try:
+        df = getattr(jobs, name)(spark, data_dir)
+        assert_same_bag(df, reference_sql()[name], data_dir)
+    finally:
+        spark.conf.unset("spark.rackwatch.matchStrategy")
+        spark.conf.unset("spark.rackwatch.bucketSeconds")
