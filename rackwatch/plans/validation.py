@@ -57,7 +57,15 @@ def on_time_readings(readings: DataFrame, allowed_lateness_seconds: float = DEFA
     return usable.where(~is_late("ingest_ts", "ts", allowed_lateness_seconds))
 
 
-def watermark_drops(readings: DataFrame, delay_seconds: float = DEFAULT_ALLOWED_LATENESS_SECONDS, ranges: int = 64) -> DataFrame:
+# Log-offset ranges of the watermark report hold about this many readings each.
+ROWS_PER_RANGE = 5_000_000
+
+
+def watermark_drops(
+    readings: DataFrame,
+    delay_seconds: float = DEFAULT_ALLOWED_LATENESS_SECONDS,
+    ranges: int | None = None,
+) -> DataFrame:
     """Readings a job with only an event-time watermark drops, taking the log order as arrival.
 
     The watermark when a reading arrives is the latest event time among the
@@ -65,13 +73,17 @@ def watermark_drops(readings: DataFrame, delay_seconds: float = DEFAULT_ALLOWED_
     dropped when its event time is older. This is the strictest cut, as if
     every reading were its own micro-batch; larger micro-batches drop a
     subset. The running maximum is computed per contiguous range of log
-    offsets plus a prefix over the ranges' maxima (``ranges`` rows, so
-    broadcasting them is safe), never in one task.
+    offsets plus a prefix over the ranges' maxima, never in one task. Unless
+    given, the number of ranges follows the row count (about five million
+    readings each), so the per-range summary that is broadcast has a size
+    known before the join.
     """
-    usable = typed_events(readings, keep=("ingest_ts",)).dropDuplicates(["seq"])
-    bounds = usable.agg(F.min("seq").alias("lo"), F.max("seq").alias("hi")).first()
+    usable = drop_redelivered(typed_events(readings, keep=("ingest_ts",)))
+    bounds = usable.agg(F.min("seq").alias("lo"), F.max("seq").alias("hi"), F.count("seq").alias("n")).first()
     if bounds is None or bounds.lo is None:
         return usable.select("seq", "rack_id", "ts", "ingest_ts", F.col("ts").alias("watermark")).where(F.lit(False))
+    if ranges is None:
+        ranges = max(1, -(-bounds.n // ROWS_PER_RANGE))
     width = max(1, -(-(bounds.hi - bounds.lo + 1) // ranges))
     t = F.unix_micros(F.col("ts"))
     ranged = usable.withColumn("_r", ((F.col("seq") - F.lit(bounds.lo)) / F.lit(width)).cast("long")).withColumn(
