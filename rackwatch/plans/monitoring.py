@@ -139,14 +139,17 @@ def cascade(
     return home_rows(_pairs_in_frame(warnings, profile, frame))
 
 
-def temperature_warnings(readings: DataFrame, profile: Profile = DEFAULT_PROFILE, **frame_args) -> DataFrame:
-    """Warnings only: the frame needs just the warning bound of lookback."""
-    time = frame_args.pop("time", "ts")
-    order = frame_args.pop("order", ("seq",))
-    distinct_on = frame_args.pop("distinct_on", ("seq",))
-    bucket_seconds = frame_args.pop("bucket_seconds", None)
-    if frame_args:
-        raise TypeError(f"unknown arguments: {sorted(frame_args)}")
+def temperature_warnings(
+    readings: DataFrame,
+    profile: Profile = DEFAULT_PROFILE,
+    *,
+    time: str = "ts",
+    order: tuple[str, ...] = ("seq",),
+    distinct_on: tuple[str, ...] = ("seq",),
+    bucket_seconds: float | None = None,
+) -> DataFrame:
+    """Warnings only (rack_id, ``time``, seq, avg_temperature); the frame needs
+    just the warning bound of lookback."""
     frame = Frame("rack_id", time, tuple(order))
     warnings = _warnings_in_frame(
         readings, profile, frame, order, profile.warning_seconds, bucket_seconds, distinct_on
