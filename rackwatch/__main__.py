@@ -1,7 +1,7 @@
 """Command line: run one job over a folder of tables and write its result.
 
-    spark-submit --py-files rackwatch.zip -m rackwatch JOB DATA_DIR OUTPUT_DIR
     python -m rackwatch JOB DATA_DIR OUTPUT_DIR
+    spark-submit --py-files rackwatch.zip rackwatch/__main__.py JOB DATA_DIR OUTPUT_DIR
 
 JOB is a function name in ``rackwatch.jobs`` (``python -m rackwatch --list``
 prints them). The result is written as Parquet to OUTPUT_DIR, replacing it;
