@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from rackwatch.plans.rendering import rendered_results, write_text_sinks
 from rackwatch.plans.validation import DEFAULT_ALLOWED_LATENESS_SECONDS, is_late, lateness_seconds
 from rackwatch.profiles import DEFAULT_PROFILE, Profile
 from rackwatch.sources import messages as msg
@@ -49,8 +50,13 @@ def _start(writer, checkpoint_dir: str, available_now: bool) -> StreamingQuery:
     return writer.start()
 
 
-def two_sink_writer(out_dir: str, time: str = "ts") -> Callable[[DataFrame, int], None]:
-    """foreachBatch function writing warnings and alerts of one micro-batch, idempotently."""
+def two_sink_writer(out_dir: str, time: str = "ts", text_dir: str | None = None) -> Callable[[DataFrame, int], None]:
+    """foreachBatch function writing warnings and alerts of one micro-batch, idempotently.
+
+    With ``text_dir``, the printed records (``TemperatureWarning(R, M)`` and
+    ``TemperatureAlert(R)``) also go to ``text_dir``/warnings and
+    ``text_dir``/alerts, from the same micro-batch result.
+    """
 
     def write(batch: DataFrame, batch_id: int) -> None:
         flags = batch.select("rack_id", F.col(time).alias("ts"), "seq", "avg_temperature", "is_alert").persist()
@@ -59,6 +65,12 @@ def two_sink_writer(out_dir: str, time: str = "ts") -> Callable[[DataFrame, int]
             flags.where("is_alert").select("rack_id", "ts", "seq").write.mode("overwrite").parquet(
                 f"{out_dir}/alerts/batch={batch_id}"
             )
+            if text_dir is not None:
+                write_text_sinks(
+                    rendered_results(flags),
+                    f"{text_dir}/warnings/batch={batch_id}",
+                    f"{text_dir}/alerts/batch={batch_id}",
+                )
         finally:
             flags.unpersist()
 
@@ -87,9 +99,12 @@ def start_rack_monitoring(
     allowed_lateness_seconds: float = DEFAULT_ALLOWED_LATENESS_SECONDS,
     slide_seconds: float = DEFAULT_SLIDE_SECONDS,
     available_now: bool = True,
+    text_dir: str | None = None,
 ) -> StreamingQuery:
     """Live monitoring of a rack-readings stream in event time, writing both sinks.
 
+    ``text_dir`` adds the printed warning and alert records as text folders.
+
     The watermark delay equals the allowed lateness: since arrival time only
     grows along the log, no reading within the allowed lateness is ever
     behind the watermark.
@@ -100,7 +115,7 @@ def start_rack_monitoring(
         delay_seconds=allowed_lateness_seconds,
         slide_seconds=slide_seconds,
     )
-    return _start(flags.writeStream.foreachBatch(two_sink_writer(out_dir)), checkpoint_dir, available_now)
+    return _start(flags.writeStream.foreachBatch(two_sink_writer(out_dir, text_dir=text_dir)), checkpoint_dir, available_now)
 
 
 def start_late_sink(

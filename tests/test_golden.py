@@ -90,11 +90,11 @@ def test_golden_stream_split_reordered_and_restarted(spark):
     feed, out, ckpt = work + "/feed", work + "/out", work + "/ckpt"
     _write_files(spark, [first], feed, 1_000)
     raw = sj.read_stream(spark, feed, schemas.RACK_READINGS)
-    sj.await_all(sj.start_rack_monitoring(raw, out, ckpt, slide_seconds=10.0))
+    sj.await_all(sj.start_rack_monitoring(raw, out, ckpt, slide_seconds=10.0, text_dir=work + "/text"))
     # Stop after the first file, then resume from the checkpoint with the rest.
     _write_files(spark, [second, _heartbeat()], feed, 2_000)
     raw = sj.read_stream(spark, feed, schemas.RACK_READINGS)
-    query = sj.start_rack_monitoring(raw, out, ckpt, slide_seconds=10.0)
+    query = sj.start_rack_monitoring(raw, out, ckpt, slide_seconds=10.0, text_dir=work + "/text")
     sj.await_all(query)
     # Once the heartbeat has moved the watermark, only its own windows hold state.
     assert query.lastProgress["stateOperators"][0]["numRowsTotal"] <= 4
@@ -102,6 +102,9 @@ def test_golden_stream_split_reordered_and_restarted(spark):
     alerts = sj.read_sink(spark, out + "/alerts", sj.ALERTS_SCHEMA)
     assert _warnings(warnings) == expected_warnings()
     assert _alerts(alerts) == expected_alerts()
+    printed = spark.read.text(work + "/text/alerts/batch=*").collect()
+    assert sorted(r.value for r in printed) == sorted(f"TemperatureAlert({r})" for r, _ in expected_alerts())
+    assert spark.read.text(work + "/text/warnings/batch=*").count() == len(expected_warnings())
 
 
 def test_stream_without_heartbeat_holds_the_last_window(spark):
