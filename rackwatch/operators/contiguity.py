@@ -32,6 +32,9 @@ TIME_US = "_t_us"
 # Default bucket width: ten minutes of event time, at least eight lookbacks.
 DEFAULT_BUCKET_SECONDS = 600.0
 
+# Most buckets one row may be copied into; narrower buckets need the carry strategy.
+MAX_COPIES_PER_ROW = 64
+
 
 def bucket_width_seconds(lookback_seconds: float, bucket_seconds: float | None = None) -> float:
     """Bucket width: the given one, else ten minutes but at least eight lookbacks."""
@@ -71,6 +74,11 @@ def spread(
     """
     width = seconds_to_micros(bucket_width_seconds(lookback_seconds, bucket_seconds))
     lookback = seconds_to_micros(lookback_seconds)
+    if lookback // width + 2 > MAX_COPIES_PER_ROW:
+        raise ValueError(
+            f"a {width / 1e6:g} s bucket would copy each row into up to {lookback // width + 2} buckets "
+            f"for a {lookback_seconds:g} s lookback; widen the bucket or use the carry strategy"
+        )
     dtype = df.schema[frame.time].dataType
     timed = df.where(F.col(frame.key).isNotNull() & F.col(frame.time).isNotNull()).withColumn(
         TIME_US, epoch_micros(F.col(frame.time), dtype)

@@ -123,3 +123,10 @@ def test_golden_carry_strategy(spark, bucket_seconds):
     flags = monitoring.cascade(typed_events(doubled), bucket_seconds=bucket_seconds, strategy="carry")
     assert _warnings(flags) == expected_warnings()
     assert _alerts(monitoring.alerts(flags)) == expected_alerts()
+
+
+def test_too_narrow_buckets_for_copies_are_refused(spark):
+    typed = typed_events(golden_readings(spark))
+    with pytest.raises(ValueError, match="carry strategy"):
+        monitoring.cascade(typed, bucket_seconds=0.1)
+    assert monitoring.cascade(typed, bucket_seconds=0.1, strategy="carry").count() == len(expected_warnings())
