@@ -20,6 +20,7 @@ from rackwatch.functions.timecols import seconds_to_micros
 from rackwatch.operators.contiguity import TIME_US, Frame, drop_copies, home_rows, spread, with_predecessor
 from rackwatch.profiles import DEFAULT_PROFILE, Profile
 
+
 def _warnings_in_frame(
     readings: DataFrame,
     profile: Profile,
