@@ -86,3 +86,57 @@ def test_message_ingest_stream_keeps_one_copy_across_batches_and_restarts(spark)
     rejected = spark.read.parquet(work + "/quarantine")
     assert rejected.count() == rejected.select("msg_offset").distinct().count()
     assert sorted(rejected.collect()) == sorted(msg.quarantine_messages(messages).select(*rejected.columns).collect())
+
+
+def _resume_in_two_runs(spark, work, start):
+    """Runs a stream over the first half of the feed files, stops, then resumes over all of them."""
+    files = sorted(os.listdir(work + "/feed"))
+    os.makedirs(work + "/live")
+    half = len(files) // 2
+    for f in files[:half]:
+        os.link(f"{work}/feed/{f}", f"{work}/live/{f}")
+    start(work + "/live")
+    for f in files[half:]:
+        os.link(f"{work}/feed/{f}", f"{work}/live/{f}")
+    start(work + "/live")
+
+
+def test_message_monitoring_stream_restarts_without_duplicates(spark):
+    from rackwatch.plans.validation import is_late
+
+    messages = read_messages(spark, table_path(_data("odd"), "telemetry_messages"))
+    last = messages.agg(F.max("received_at")).first()[0] + timedelta(days=1)
+    # A made-up power message on a reserved rack, a day after the log, flushes the last windows.
+    body = '{"rack":-1,"kind":"power","value":null,"ts":"%s"}' % last.strftime("%Y-%m-%dT%H:%M:%S.000Z")
+    work = _slices(spark, messages, "msg_offset", schemas.TELEMETRY_MESSAGES, 4, (10**15, 0, last, None, body))
+
+    def start(folder):
+        raw = sj.read_stream(spark, folder, schemas.TELEMETRY_MESSAGES)
+        sj.await_all(sj.start_message_monitoring(raw, work + "/out", work + "/quarantine", work + "/ckpt"))
+
+    _resume_in_two_runs(spark, work, start)
+    streamed = sj.read_sink(spark, work + "/out/warnings", sj.FLAGS_SCHEMA)
+    readings = msg.valid_readings(msg.parse_messages(messages))
+    on_time = readings.where(~is_late("received_at", "ts", 300.0))
+    batch = monitoring.monitor_flags(monitoring.cascade(on_time))
+    assert sorted(streamed.collect()) == sorted(batch.collect())
+    rejected = spark.read.parquet(work + "/quarantine")
+    assert rejected.count() == rejected.select("msg_offset").distinct().count()
+    assert rejected.count() == msg.quarantine_messages(messages).count()
+
+
+def test_feed_alert_stream_restarts_without_duplicates(spark):
+    feed = read_warning_feed(spark, table_path(_data("odd"), "warning_feed"))
+    last = feed.agg(F.max("ingest_ts")).first()[0] + timedelta(days=1)
+    work = _slices(spark, feed, "seq", schemas.WARNING_FEED, 4, (10**15, -1, last, last, None))
+
+    def start(folder):
+        raw = sj.read_stream(spark, folder, schemas.WARNING_FEED)
+        sj.await_all(sj.start_feed_alerts(raw, work + "/alerts", work + "/ckpt"))
+
+    _resume_in_two_runs(spark, work, start)
+    streamed = spark.read.schema(sj.ALERTS_SCHEMA).parquet(work + "/alerts")
+    on_time = feed.where(F.unix_micros("ingest_ts") - F.unix_micros("ts") <= 300_000_000)
+    batch = monitoring.alerts(monitoring.feed_pairs(on_time))
+    assert sorted(streamed.collect()) == sorted(batch.collect())
+    assert streamed.count() > 0
