@@ -47,3 +47,62 @@ def test_reasons_in_rule_order(spark):
     assert first._rack == 12 and first._kind == "temperature" and first._value == 101.5
     assert first._ts.astimezone(timezone.utc) == datetime(2026, 5, 4, 0, 0, 29, 803000, tzinfo=timezone.utc)
     assert parsed[3]._value == 7.0
+
+
+def golden_messages(spark):
+    """The hand-built readings as a made-up message log; NaN is sent as JSON null."""
+    import json
+    import math
+
+    from tests.golden import golden_rows
+
+    rows = []
+    for seq, rack, ts, _, kind, temperature, voltage in golden_rows():
+        value = temperature if kind == "temperature" else voltage
+        if value is not None and math.isnan(value):
+            value = None
+        stamp = ts.astimezone(timezone.utc).strftime("%Y-%m-%dT%H:%M:%S.") + f"{ts.microsecond // 1000:03d}Z"
+        body = json.dumps({"ts": stamp, "kind": kind.upper() + " ", "rack": rack, "value": value})
+        rows.append((seq, rack % 24, ts, str(rack), body))
+    return rows
+
+
+def test_golden_cases_through_the_message_log(spark):
+    from rackwatch.plans import monitoring
+    from rackwatch.sources.messages import valid_readings
+    from tests.golden import expected_alerts, expected_warnings
+
+    df = spark.createDataFrame(golden_messages(spark), schemas.TELEMETRY_MESSAGES)
+    flags = monitoring.cascade(valid_readings(parse_messages(df)))
+    got = sorted((r.rack_id, r.ts.astimezone(timezone.utc), r.avg_temperature) for r in flags.collect())
+    assert got == expected_warnings()
+    alerts = sorted((r.rack_id, r.ts.astimezone(timezone.utc)) for r in monitoring.alerts(flags).collect())
+    assert alerts == expected_alerts()
+
+
+def test_golden_cases_through_the_message_stream(spark):
+    import os
+    import tempfile
+    from datetime import timedelta
+
+    from rackwatch.streaming import jobs as sj
+    from tests.golden import BASE, expected_alerts, expected_warnings
+
+    work = tempfile.mkdtemp(prefix="rackwatch-msg-")
+    rows = golden_messages(spark)
+    hb = BASE + timedelta(hours=1)
+    # A made-up power message on a reserved rack, an hour later, closes every window.
+    rows.append((10**6, 0, hb, None, '{"rack":-1,"kind":"power","value":null,"ts":"2024-01-01T01:00:00.000Z"}'))
+    for i, chunk in enumerate([rows[:30][::-1], rows[30:][::-1]]):
+        spark.createDataFrame(chunk, schemas.TELEMETRY_MESSAGES).coalesce(1).write.parquet(f"{work}/parts{i}")
+        f = [x for x in os.listdir(f"{work}/parts{i}") if x.endswith(".parquet")][0]
+        os.makedirs(work + "/feed", exist_ok=True)
+        os.replace(f"{work}/parts{i}/{f}", f"{work}/feed/{i:05d}.parquet")
+        os.utime(f"{work}/feed/{i:05d}.parquet", (1_000 + i, 1_000 + i))
+    raw = sj.read_stream(spark, work + "/feed", schemas.TELEMETRY_MESSAGES)
+    sj.await_all(sj.start_message_monitoring(raw, work + "/out", work + "/quarantine", work + "/ckpt", slide_seconds=10.0))
+    warnings = sj.read_sink(spark, work + "/out/warnings", sj.FLAGS_SCHEMA)
+    got = sorted((r.rack_id, r.ts.astimezone(timezone.utc), r.avg_temperature) for r in warnings.collect())
+    assert got == expected_warnings()
+    alerts = sj.read_sink(spark, work + "/out/alerts", sj.ALERTS_SCHEMA)
+    assert sorted((r.rack_id, r.ts.astimezone(timezone.utc)) for r in alerts.collect()) == expected_alerts()
