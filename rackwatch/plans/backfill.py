@@ -18,6 +18,7 @@ from rackwatch.plans import monitoring
 from rackwatch.plans.validation import quarantined_readings, registered
 from rackwatch.profiles import DEFAULT_PROFILE, Profile
 from rackwatch.session import match_strategy
+from rackwatch.sources import schemas
 from rackwatch.sources.readings import typed_events
 
 FLAG_COLUMNS = ["rack_id", "ts", "seq", "avg_temperature", "is_alert"]
@@ -28,7 +29,7 @@ def write_results(flags: DataFrame, out_dir: str) -> DataFrame:
     spark = flags.sparkSession
     warnings_dir = f"{out_dir}/warnings"
     flags.select(*FLAG_COLUMNS).write.mode("overwrite").parquet(warnings_dir)
-    written = spark.read.parquet(warnings_dir)
+    written = spark.read.schema(schemas.WARNING_FLAGS).parquet(warnings_dir)
     monitoring.alerts(written).write.mode("overwrite").parquet(f"{out_dir}/alerts")
     return written
 
@@ -119,4 +120,9 @@ def event_hours(readings: DataFrame) -> list[datetime]:
 
 
 def read_hourly_table(spark: SparkSession, table_dir: str) -> DataFrame:
-    return spark.read.option("basePath", table_dir).parquet(f"{table_dir}/hour=*").select(*FLAG_COLUMNS)
+    return (
+        spark.read.schema(schemas.WARNING_FLAGS)
+        .option("basePath", table_dir)
+        .parquet(f"{table_dir}/hour=*")
+        .select(*FLAG_COLUMNS)
+    )

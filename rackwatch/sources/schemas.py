@@ -56,3 +56,16 @@ EVENTS = T.StructType(
         T.StructField("props", T.StringType()),
     ]
 )
+
+# Outputs: one row per warning with its alert flag, and one row per alert.
+WARNING_FLAGS = T.StructType(
+    [
+        T.StructField("rack_id", T.LongType()),
+        T.StructField("ts", T.TimestampType()),
+        T.StructField("seq", T.LongType()),
+        T.StructField("avg_temperature", T.DoubleType()),
+        T.StructField("is_alert", T.BooleanType()),
+    ]
+)
+
+ALERTS = T.StructType(WARNING_FLAGS.fields[:3])

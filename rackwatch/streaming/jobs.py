@@ -20,19 +20,12 @@ from rackwatch.plans.rendering import rendered_results, write_text_sinks
 from rackwatch.plans.validation import DEFAULT_ALLOWED_LATENESS_SECONDS, is_late, lateness_seconds
 from rackwatch.profiles import DEFAULT_PROFILE, Profile
 from rackwatch.sources import messages as msg
+from rackwatch.sources import schemas
 from rackwatch.sources.readings import typed_events
 from rackwatch.streaming.matcher import DEFAULT_SLIDE_SECONDS, stream_feed_flags, stream_flags
 
-FLAGS_SCHEMA = T.StructType(
-    [
-        T.StructField("rack_id", T.LongType()),
-        T.StructField("ts", T.TimestampType()),
-        T.StructField("seq", T.LongType()),
-        T.StructField("avg_temperature", T.DoubleType()),
-        T.StructField("is_alert", T.BooleanType()),
-    ]
-)
-ALERTS_SCHEMA = T.StructType(FLAGS_SCHEMA.fields[:3])
+FLAGS_SCHEMA = schemas.WARNING_FLAGS
+ALERTS_SCHEMA = schemas.ALERTS
 
 
 def read_stream(spark: SparkSession, folder: str, schema: T.StructType, files_per_batch: int | None = 1) -> DataFrame:

@@ -67,3 +67,17 @@ def test_every_seq_is_usable_or_quarantined(spark):
     assert q.count() == quarantine.count()
     assert q.intersect(usable).count() == 0
     assert q.union(usable).distinct().count() == all_seqs.count()
+
+
+def test_jobs_without_any_warning_return_empty_tables(spark):
+    from tests.golden import golden_readings
+
+    readings = golden_readings(spark).where(F.col("kind") == "power")
+    racks = readings.select("rack_id").distinct()
+    out = tempfile.mkdtemp(prefix="rackwatch-empty-")
+    assert backfill.rack_monitoring_backfill(readings, racks, out).count() == 0
+    assert spark.read.parquet(out + "/alerts").count() == 0
+    table = out + "/hourly"
+    for hour in backfill.event_hours(readings):
+        backfill.backfill_hour(readings, racks, table, hour)
+    assert backfill.read_hourly_table(spark, table).count() == 0
