@@ -43,8 +43,9 @@ def match_sequence(
     if len(set(names)) != len(names):
         raise ValueError("step names must be distinct")
     carried = list(dict.fromkeys([time, *order, *fields]))
+    copy_only = [c for c in (distinct_on or ()) if c not in carried and c != key]
     flags = [F.coalesce(cond, F.lit(False)).alias(f"_step{i}") for i, (_, cond) in enumerate(steps)]
-    base = df.select(key, *carried, *flags)
+    base = df.select(key, *carried, *copy_only, *flags)
     frame = Frame(key, time, tuple(order))
     spread_rows = spread(base, frame, within_seconds, bucket_seconds)
     if distinct_on:

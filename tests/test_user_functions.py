@@ -62,3 +62,30 @@ def test_ingestion_time_stamp_kept_or_added(spark):
     assert with_ingestion_time(df).select("ingest_ts").collect() == df.select("ingest_ts").collect()
     stamped = with_ingestion_time(df.drop("ingest_ts"))
     assert stamped.where(F.col("ingest_ts").isNull()).count() == 0
+
+
+def test_copies_count_once_with_a_tie_break_column(spark):
+    typed = typed_events(golden_readings(spark)).withColumn("source", F.lit("a"))
+    # The same readings again from another source are distinct rows, not copies.
+    both = typed.unionByName(typed.withColumn("source", F.lit("b")))
+    step = F.col("kind") == "temperature"
+    m = match_sequence(
+        both,
+        key="rack_id",
+        time="ts",
+        order=["seq", "source"],
+        steps=[("first", step), ("second", step)],
+        within_seconds=1000,
+        distinct_on=["seq", "source"],
+    )
+    once = match_sequence(
+        both.unionByName(both),
+        key="rack_id",
+        time="ts",
+        order=["seq", "source"],
+        steps=[("first", step), ("second", step)],
+        within_seconds=1000,
+        distinct_on=["seq", "source"],
+    )
+    assert m.count() == once.count() > 0
+    assert "source" in m.schema["first"].dataType.fieldNames()
