@@ -19,7 +19,6 @@ from rackwatch.operators.sequence import match_sequence
 from rackwatch.profiles import DEFAULT_PROFILE
 
 READING_FRAME = Frame("rack_id", "ts", ("seq",))
-PAIR_COLUMNS = ["rack_id", "ts", "seq", "kind", "prev_ts", "prev_seq", "prev_kind"]
 
 
 def hot(threshold: float = DEFAULT_PROFILE.threshold) -> Column:
