@@ -162,9 +162,8 @@ def time_range_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rack_alert_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Warnings, alerts and alerting racks per site, hall and hour, for registered racks."""
-    racks = _racks(spark, data_dir)
-    flags = backfill.registered_flags(_readings(spark, data_dir), racks, bucket_seconds=bucket_seconds(spark))
-    return reports.alert_summary(flags, racks)
+    # The summary's join with the registry also keeps registered racks only.
+    return reports.alert_summary(monitoring.monitor_flags(_flags(spark, data_dir)), _racks(spark, data_dir))
 
 
 def warning_incidents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,7 +15,8 @@ HOUR_US = 3_600_000_000
 def alert_summary(flags: DataFrame, racks: DataFrame, limit: int = BROADCAST_KEY_LIMIT) -> DataFrame:
     """Warnings, alerts and alerting racks per site, hall and event-time hour.
 
-    ``flags`` is the monitoring result of registered racks. The registry side
+    ``flags`` is the monitoring result; the inner join with the registry
+    keeps registered racks only and brings their site and hall. The registry side
     is broadcast only when its row count is within ``limit``. Partial
     aggregation runs before the shuffle, so each task sends one row per
     (site, hall, hour) it saw.
