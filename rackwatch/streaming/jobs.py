@@ -36,11 +36,28 @@ def read_stream(spark: SparkSession, folder: str, schema: T.StructType, files_pe
     return reader.parquet(folder)
 
 
-def _start(writer, checkpoint_dir: str, available_now: bool) -> StreamingQuery:
+PARTITIONS_CONF = "spark.sql.shuffle.partitions"
+
+
+def _start(writer, checkpoint_dir: str, available_now: bool, state_partitions: int | None = None) -> StreamingQuery:
+    """Starts a query; ``state_partitions`` sets its number of state partitions.
+
+    A stream fixes its shuffle and state partitions when its checkpoint is
+    created, from the session setting at start. The setting is changed only
+    while the query starts (the query keeps its own copy) and then restored.
+    """
     writer = writer.option("checkpointLocation", checkpoint_dir)
     if available_now:
         writer = writer.trigger(availableNow=True)
-    return writer.start()
+    if state_partitions is None:
+        return writer.start()
+    spark = SparkSession.getActiveSession()
+    previous = spark.conf.get(PARTITIONS_CONF)
+    spark.conf.set(PARTITIONS_CONF, str(state_partitions))
+    try:
+        return writer.start()
+    finally:
+        spark.conf.set(PARTITIONS_CONF, previous)
 
 
 def two_sink_writer(out_dir: str, time: str = "ts", text_dir: str | None = None) -> Callable[[DataFrame, int], None]:
@@ -92,6 +109,7 @@ def start_rack_monitoring(
     allowed_lateness_seconds: float = DEFAULT_ALLOWED_LATENESS_SECONDS,
     slide_seconds: float = DEFAULT_SLIDE_SECONDS,
     available_now: bool = True,
+    state_partitions: int | None = None,
     text_dir: str | None = None,
 ) -> StreamingQuery:
     """Live monitoring of a rack-readings stream in event time, writing both sinks.
@@ -108,7 +126,8 @@ def start_rack_monitoring(
         delay_seconds=allowed_lateness_seconds,
         slide_seconds=slide_seconds,
     )
-    return _start(flags.writeStream.foreachBatch(two_sink_writer(out_dir, text_dir=text_dir)), checkpoint_dir, available_now)
+    writer = flags.writeStream.foreachBatch(two_sink_writer(out_dir, text_dir=text_dir))
+    return _start(writer, checkpoint_dir, available_now, state_partitions)
 
 
 def start_late_sink(
@@ -118,13 +137,15 @@ def start_late_sink(
     *,
     allowed_lateness_seconds: float = DEFAULT_ALLOWED_LATENESS_SECONDS,
     available_now: bool = True,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Side output of late readings (stateless, exactly once through the file sink)."""
     typed = typed_events(raw, keep=("ingest_ts",))
     late = typed.where(is_late("ingest_ts", "ts", allowed_lateness_seconds)).select(
         "seq", "rack_id", "ts", "ingest_ts", lateness_seconds("ingest_ts", "ts").alias("lateness_s")
     )
-    return _start(late.writeStream.format("parquet").option("path", out_dir), checkpoint_dir, available_now)
+    writer = late.writeStream.format("parquet").option("path", out_dir)
+    return _start(writer, checkpoint_dir, available_now, state_partitions)
 
 
 def start_ingestion_time_monitoring(
@@ -136,12 +157,16 @@ def start_ingestion_time_monitoring(
     slide_seconds: float = DEFAULT_SLIDE_SECONDS,
     delay_seconds: float = 60.0,
     available_now: bool = True,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Monitoring timed by arrival: arrival time only grows along the log, so nothing is late."""
     typed = typed_events(raw, time="ingest_ts")
     flags = stream_flags(typed, profile, time="ingest_ts", delay_seconds=delay_seconds, slide_seconds=slide_seconds)
     return _start(
-        flags.writeStream.foreachBatch(two_sink_writer(out_dir, time="ingest_ts")), checkpoint_dir, available_now
+        flags.writeStream.foreachBatch(two_sink_writer(out_dir, time="ingest_ts")),
+        checkpoint_dir,
+        available_now,
+        state_partitions,
     )
 
 
@@ -154,6 +179,7 @@ def start_feed_alerts(
     allowed_lateness_seconds: float = DEFAULT_ALLOWED_LATENESS_SECONDS,
     slide_seconds: float = DEFAULT_SLIDE_SECONDS,
     available_now: bool = True,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Alert stage over a stream of published warnings; late warnings are dropped."""
     on_time = raw_feed.where(~is_late("ingest_ts", "ts", allowed_lateness_seconds))
@@ -161,7 +187,8 @@ def start_feed_alerts(
         on_time, profile, delay_seconds=allowed_lateness_seconds, slide_seconds=slide_seconds
     )
     alerts = flags.where("is_alert").select("rack_id", "ts", "seq")
-    return _start(alerts.writeStream.format("parquet").option("path", out_dir), checkpoint_dir, available_now)
+    writer = alerts.writeStream.format("parquet").option("path", out_dir)
+    return _start(writer, checkpoint_dir, available_now, state_partitions)
 
 
 def start_message_ingest(
@@ -172,6 +199,7 @@ def start_message_ingest(
     *,
     dedup_delay_seconds: float = 600.0,
     available_now: bool = True,
+    state_partitions: int | None = None,
 ) -> list[StreamingQuery]:
     """Parses the message log as a stream into a telemetry table and a quarantine table.
 
@@ -183,11 +211,17 @@ def start_message_ingest(
     valid = msg.valid_readings(parsed).dropDuplicatesWithinWatermark(["seq"])
     rejected = msg.rejected_messages(parsed).dropDuplicatesWithinWatermark(["msg_offset"])
     return [
-        _start(valid.writeStream.format("parquet").option("path", telemetry_dir), checkpoint_dir + "/valid", available_now),
+        _start(
+            valid.writeStream.format("parquet").option("path", telemetry_dir),
+            checkpoint_dir + "/valid",
+            available_now,
+            state_partitions,
+        ),
         _start(
             rejected.writeStream.format("parquet").option("path", quarantine_dir),
             checkpoint_dir + "/rejected",
             available_now,
+            state_partitions,
         ),
     ]
 
@@ -202,6 +236,7 @@ def start_message_monitoring(
     allowed_lateness_seconds: float = DEFAULT_ALLOWED_LATENESS_SECONDS,
     slide_seconds: float = DEFAULT_SLIDE_SECONDS,
     available_now: bool = True,
+    state_partitions: int | None = None,
 ) -> list[StreamingQuery]:
     """Messages parsed and validated in the stream, then matched; invalid ones quarantined.
 
@@ -219,11 +254,17 @@ def start_message_monitoring(
         .dropDuplicatesWithinWatermark(["msg_offset"])
     )
     return [
-        _start(flags.writeStream.foreachBatch(two_sink_writer(out_dir)), checkpoint_dir + "/monitor", available_now),
+        _start(
+            flags.writeStream.foreachBatch(two_sink_writer(out_dir)),
+            checkpoint_dir + "/monitor",
+            available_now,
+            state_partitions,
+        ),
         _start(
             rejected.writeStream.format("parquet").option("path", quarantine_dir),
             checkpoint_dir + "/rejected",
             available_now,
+            state_partitions,
         ),
     ]
 

@@ -140,3 +140,16 @@ def test_feed_alert_stream_restarts_without_duplicates(spark):
     batch = monitoring.alerts(monitoring.feed_pairs(on_time))
     assert sorted(streamed.collect()) == sorted(batch.collect())
     assert streamed.count() > 0
+
+
+def test_state_partitions_apply_to_the_query_only(spark):
+    from tests.golden import golden_rows
+
+    work = tempfile.mkdtemp(prefix="rackwatch-parts-")
+    spark.createDataFrame(golden_rows(), schemas.RACK_READINGS).coalesce(1).write.parquet(work + "/feed")
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    raw = sj.read_stream(spark, work + "/feed", schemas.RACK_READINGS)
+    query = sj.start_rack_monitoring(raw, work + "/out", work + "/ckpt", state_partitions=3)
+    sj.await_all(query)
+    assert spark.conf.get("spark.sql.shuffle.partitions") == before
+    assert query.lastProgress["stateOperators"][0]["numShufflePartitions"] == 3
