@@ -18,7 +18,14 @@ from rackwatch.operators.copies import drop_redelivered
 from rackwatch.plans import backfill, monitoring, patterns, rendering, reports, sweep, validation
 from rackwatch.plans.events_monitoring import events_flags, events_warnings
 from rackwatch.profiles import DEFAULT_PROFILE, EVENTS_PROFILE
-from rackwatch.session import bucket_seconds, match_strategy, new_run_dir
+from rackwatch.session import (
+    RANGE_END_CONF,
+    RANGE_START_CONF,
+    bucket_seconds,
+    instant_setting,
+    match_strategy,
+    new_run_dir,
+)
 from rackwatch.sources import messages as msg
 from rackwatch.sources.events import events_telemetry
 from rackwatch.sources.readings import typed_events
@@ -154,9 +161,16 @@ def hourly_incremental_backfill(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def time_range_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Warnings and alert flags completed between 02:00 and 04:00 UTC."""
+    """Warnings and alert flags completed in [start, end).
+
+    The range comes from ``spark.rackwatch.rangeStart`` and
+    ``spark.rackwatch.rangeEnd`` (ISO-8601 instants), by default 02:00 to
+    04:00 UTC on 4 May 2026.
+    """
+    start = instant_setting(spark, RANGE_START_CONF, RANGE_START)
+    end = instant_setting(spark, RANGE_END_CONF, RANGE_END)
     return backfill.range_flags(
-        _readings(spark, data_dir), _racks(spark, data_dir), RANGE_START, RANGE_END, bucket_seconds=bucket_seconds(spark)
+        _readings(spark, data_dir), _racks(spark, data_dir), start, end, bucket_seconds=bucket_seconds(spark)
     )
 
 

@@ -9,12 +9,15 @@ written to a machine-local temporary folder.
 from __future__ import annotations
 
 import uuid
+from datetime import datetime, timezone
 
 from pyspark.sql import SparkSession
 
 OUTPUT_DIR_CONF = "spark.rackwatch.outputDir"
 BUCKET_SECONDS_CONF = "spark.rackwatch.bucketSeconds"
 MATCH_STRATEGY_CONF = "spark.rackwatch.matchStrategy"
+RANGE_START_CONF = "spark.rackwatch.rangeStart"
+RANGE_END_CONF = "spark.rackwatch.rangeEnd"
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -57,3 +60,12 @@ def bucket_seconds(spark: SparkSession) -> float | None:
 def match_strategy(spark: SparkSession) -> str:
     """How the warning-and-alert cascade crosses bucket edges: ``copies`` (default) or ``carry``."""
     return spark.conf.get(MATCH_STRATEGY_CONF, "copies") or "copies"
+
+
+def instant_setting(spark: SparkSession, name: str, default: datetime) -> datetime:
+    """An ISO-8601 instant from a session setting (UTC when it has no offset), else ``default``."""
+    value = spark.conf.get(name, None)
+    if not value:
+        return default
+    parsed = datetime.fromisoformat(value)
+    return parsed if parsed.tzinfo else parsed.replace(tzinfo=timezone.utc)

@@ -81,3 +81,20 @@ def test_jobs_without_any_warning_return_empty_tables(spark):
     for hour in backfill.event_hours(readings):
         backfill.backfill_hour(readings, racks, table, hour)
     assert backfill.read_hourly_table(spark, table).count() == 0
+
+
+def test_time_range_job_takes_its_range_from_the_session(spark):
+    from rackwatch import jobs
+
+    data = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    readings, racks = _tables(spark, "sf0.01")
+    start = datetime(2026, 5, 4, 5, 30, tzinfo=timezone.utc)
+    end = datetime(2026, 5, 4, 6, 15, tzinfo=timezone.utc)
+    spark.conf.set("spark.rackwatch.rangeStart", "2026-05-04T07:30:00+02:00")
+    spark.conf.set("spark.rackwatch.rangeEnd", "2026-05-04T06:15:00")
+    try:
+        got = _rows(jobs.time_range_backfill(spark, data))
+    finally:
+        spark.conf.unset("spark.rackwatch.rangeStart")
+        spark.conf.unset("spark.rackwatch.rangeEnd")
+    assert got == _rows(backfill.range_flags(readings, racks, start, end)) and len(got) > 0
