@@ -11,7 +11,8 @@ clusters, within which links are checked exactly, block by block.
 
 from __future__ import annotations
 
-from functools import lru_cache
+from collections.abc import Iterable, Iterator
+from functools import lru_cache, partial
 from itertools import combinations
 
 import numpy as np
@@ -20,19 +21,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rackwatch.llm.components import connected_components
+from rackwatch.llm.similar_sets import candidate_clusters, cluster_links
 from rackwatch.llm.storage import saved
-from rackwatch.llm.text import mix, shingles, word_hashes
+from rackwatch.llm.text import distinct, mix, shingles, words_of
 
 BAND_RATIO = 1.5
 
 # A signature of fewer elements than this says little; see _signatures.
 WEAK = 3
 
-SKETCH_WORDS = 16
-
-# Texts compared in one task: two blocks of about this many shingles each.
-BLOCK_SHINGLES = 2_000_000
-
 
 def most_different(total: int, percent: int) -> int:
     """Largest symmetric difference of two linked sets whose sizes add up to ``total``."""
@@ -74,7 +71,7 @@ def _signatures(elements: np.ndarray, percent: int) -> np.ndarray:
     signatures in one part only can do without them.
     """
     found = []
-    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(elements), dtype=np.uint64)])
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(elements, dtype=np.uint64)])
     for band in _bands(len(elements), percent):
         parts, split, choice, spare = _plan(band, percent)
         width = np.uint64(2**64 // (parts * split) + 1)
@@ -92,9 +89,9 @@ def _signatures(elements: np.ndarray, percent: int) -> np.ndarray:
     return np.concatenate(found) if found else np.empty(0, np.uint64)
 
 
-def shingle_set(text: str | None, words: int) -> np.ndarray:
-    """Sorted distinct shingle hashes of a text."""
-    return np.unique(shingles(word_hashes(text), words))
+def shingle_sets(texts: Iterable[str | None], words: int) -> Iterator[np.ndarray]:
+    """Sorted distinct shingle hashes of each text."""
+    return (distinct(shingles(hashes, words)) for hashes in words_of(texts))
 
 
 def _signed(docs: DataFrame, words: int, percent: int) -> DataFrame:
@@ -103,91 +100,14 @@ def _signed(docs: DataFrame, words: int, percent: int) -> DataFrame:
     def sign(batches):
         for rows in batches:
             out = []
-            for text in rows.text:
-                elements = shingle_set(text, words)
-                content = int(np.sum(mix(elements ^ np.uint64(0xA5A5A5A5)), dtype=np.uint64).view(np.int64))
+            for elements in shingle_sets(rows.text, words):
+                content = int(np.sum(elements * (elements >> np.uint64(1)), dtype=np.uint64).view(np.int64))
                 out.append((len(elements), content, _signatures(elements, percent).view(np.int64)))
             yield rows[["doc_id"]].join(pd.DataFrame(out, columns=["n_shingles", "content", "signatures"], index=rows.index))
 
     return docs.mapInPandas(sign, "doc_id long, n_shingles long, content long, signatures array<long>")
 
 
-def _sketches(sets: list[np.ndarray]) -> np.ndarray:
-    """Parity bits of each set: two sets differ in at least as many elements as in bits."""
-    bits = np.zeros((len(sets), SKETCH_WORDS), np.uint64)
-    for row, elements in enumerate(sets):
-        at = (elements & np.uint64(64 * SKETCH_WORDS - 1)).astype(np.int64)
-        odd = np.bincount(at, minlength=64 * SKETCH_WORDS) & 1
-        bits[row] = np.packbits(odd.astype(np.uint8)).view(np.uint64)
-    return bits
-
-
-def _links(ids: np.ndarray, sets: list[np.ndarray], left: np.ndarray, percent: int) -> list[tuple[int, int]]:
-    """Links that join the sets into their components.
-
-    ``left`` marks the rows of the first block; if it marks some rows but not
-    all, only pairs across the two blocks are compared.
-    """
-    root = list(range(len(ids)))
-
-    def find(x: int) -> int:
-        while root[x] != x:
-            root[x] = root[root[x]]
-            x = root[x]
-        return x
-
-    sizes = np.array([len(s) for s in sets])
-    bits = _sketches(sets)
-    across = not left.all()
-    found = []
-    for i in np.flatnonzero(left):
-        others = np.flatnonzero(~left) if across else np.arange(i + 1, len(ids))
-        total = sizes[others] + sizes[i]
-        differ = np.bitwise_count(bits[others] ^ bits[i]).sum(axis=1, dtype=np.int64)
-        near = (100 + percent) * np.maximum(differ, abs(sizes[others] - sizes[i])) <= (100 - percent) * total
-        for j in others[near]:
-            if find(i) != find(j):
-                common = len(np.intersect1d(sets[i], sets[j], assume_unique=True))
-                if 100 * common >= percent * (sizes[i] + sizes[j] - common):
-                    root[find(j)] = find(i)
-                    found.append((int(ids[i]), int(ids[j])))
-    return found
-
-
-def _cluster_links(docs: DataFrame, clusters: DataFrame, words: int, percent: int) -> DataFrame:
-    """Exact links within candidate clusters (doc_id, cluster, n_shingles).
-
-    A cluster of more than BLOCK_SHINGLES shingles is dealt into blocks, and
-    each pair of blocks is compared by a task of its own. Small clusters share
-    groups, to spare the cost of a group each.
-    """
-    sizes = clusters.groupBy("cluster").agg(F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES).cast("int").alias("blocks"))
-    member = clusters.join(sizes, "cluster").withColumn("block", F.pmod(F.xxhash64("doc_id"), "blocks").cast("int"))
-    pairs = F.transform(
-        F.sequence(F.lit(0), F.col("blocks") - 1),
-        lambda other: F.struct(F.least("block", other).alias("low"), F.greatest("block", other).alias("high")),
-    )
-    groups = saved(clusters.agg(F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES).cast("int").alias("groups")), "cluster-size")
-    n_groups = groups.first().groups or 1
-    task = F.when(F.col("blocks") > 1, F.col("cluster")).otherwise(-1 - F.pmod(F.xxhash64("cluster"), F.lit(n_groups)))
-    dealt = member.select("doc_id", "cluster", "block", task.alias("task"), F.explode(pairs).alias("pair"))
-
-    def compare(rows: pd.DataFrame) -> pd.DataFrame:
-        found = []
-        for _, members in rows.groupby("cluster", sort=False):
-            sets = [shingle_set(t, words) for t in members.text]
-            left = (members.block == members.low).to_numpy()
-            found += _links(members.doc_id.to_numpy(), sets, left, percent)
-        return pd.DataFrame(found, columns=["a", "b"], dtype="int64")
-
-    return (
-        docs.join(dealt, "doc_id")
-        .select("cluster", "doc_id", "text", "block", "task", "pair.low", "pair.high")
-        .groupBy("task", "low", "high")
-        .applyInPandas(compare, "a long, b long")
-    )
-
-
 def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """Groups of documents connected by links, with one row for each document.
 
@@ -205,14 +125,12 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> Dat
     same = saved(filled.groupBy(*content).agg(F.min("doc_id").alias("first_id"), F.count("*").alias("copies")), "equal-sets")
 
     firsts = filled.join(same.select(F.col("first_id").alias("doc_id")), "doc_id", "left_semi")
-    marks = firsts.select("doc_id", F.explode("signatures").alias("signature"))
-    shared = marks.groupBy("signature").agg(F.min("doc_id").alias("hub"), F.max("doc_id").alias("last")).where("hub < last")
-    near = connected_components(marks.join(shared, "signature"), "doc_id", "hub")
-    roots = near.select(F.col("component").alias("node"), "component").distinct()
-    sized = signed.select("doc_id", "n_shingles")
-    clusters = saved(near.unionByName(roots).toDF("doc_id", "cluster").join(sized, "doc_id"), "candidate-clusters")
-
-    linked = connected_components(_cluster_links(docs, clusters, words, percent), "a", "b")
+    near = candidate_clusters(firsts.select(F.col("doc_id").alias("id"), F.explode("signatures").alias("signature")))
+    sizes = signed.select(F.col("doc_id").alias("id"), F.col("n_shingles").alias("size"))
+    clusters = saved(near.join(sizes, "id"), "candidate-clusters")
+
+    links = cluster_links(docs.toDF("id", "text"), clusters, partial(shingle_sets, words=words), percent)
+    linked = connected_components(links, "a", "b")
     groups = same.join(linked.toDF("first_id", "component"), "first_id", "left")
     groups = groups.select(*content, F.coalesce("component", "first_id").alias("component_id"))
     own = F.when(F.col("n_shingles") == 0, F.col("doc_id")).otherwise(F.col("component_id"))

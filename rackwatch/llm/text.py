@@ -7,12 +7,17 @@ hashes.
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+
 import numpy as np
 
 _SPACES = np.frombuffer(b" \t\n\x0b\x0c\r", np.uint8)
 _WORD_BYTE = np.ones(256, bool)
 _WORD_BYTE[_SPACES] = False
 
+# For readers that ignore punctuation: ASCII letters and digits, and all of the other alphabets.
+_PLAIN_BYTE = np.array([b >= 128 or chr(b).isalnum() for b in range(256)])
+
 _BYTE_VALUE = np.random.default_rng(20_240_501).integers(1, 2**63, 256, dtype=np.uint64)
 _BYTE_VALUE[ord("A") : ord("Z") + 1] = _BYTE_VALUE[ord("a") : ord("z") + 1]
 
@@ -41,20 +46,49 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-def word_hashes(text: str | None) -> np.ndarray:
-    """One 64-bit hash for each word of ``text``, in order; empty for null and blank texts."""
-    raw = np.frombuffer((text or "").encode("utf-8", "surrogatepass"), np.uint8)
-    inside = _WORD_BYTE[raw]
-    edges = np.flatnonzero(np.diff(inside, prepend=False, append=False))
-    starts, ends = edges[::2], edges[1::2]
+def _hash_words(data: bytes, word_byte: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes and first byte positions of the words in ``data``."""
+    raw = np.frombuffer(data, np.uint8)
+    inside = word_byte[raw]
+    edges = np.flatnonzero(inside[1:] != inside[:-1]) + 1
+    if inside[:1].any():
+        edges = np.concatenate([[0], edges])
+    if inside[-1:].any():
+        edges = np.concatenate([edges, [len(raw)]])
+    starts, lengths = edges[::2], edges[1::2] - edges[::2]
     if not len(starts):
-        return np.empty(0, np.uint64)
-    lengths = ends - starts
+        return np.empty(0, np.uint64), starts
     first = np.cumsum(lengths) - lengths
     letters = raw[inside]
     offset = np.arange(len(letters)) - np.repeat(first, lengths)
     values = _BYTE_VALUE[letters] * powers(int(lengths.max()))[offset]
-    return mix(np.add.reduceat(values, first) + lengths.astype(np.uint64))
+    return mix(np.add.reduceat(values, first) + lengths.astype(np.uint64)), starts
+
+
+def words_of(texts: Iterable[str | None], plain: bool = False, chunk: int = 200_000) -> Iterator[np.ndarray]:
+    """For each text one 64-bit hash for each of its words, in order; none for null and blank texts.
+
+    With ``plain``, ASCII punctuation separates words too. Short texts are
+    hashed together, about ``chunk`` bytes at a time.
+    """
+    word_byte = _PLAIN_BYTE if plain else _WORD_BYTE
+    waiting: list[bytes] = []
+    size = 0
+
+    def flush() -> Iterator[np.ndarray]:
+        hashes, starts = _hash_words(b"\n".join(waiting), word_byte)
+        ends = np.cumsum([len(data) + 1 for data in waiting])
+        bounds = [0, *np.searchsorted(starts, ends).tolist()]
+        return (hashes[a:b] for a, b in zip(bounds, bounds[1:]))
+
+    for text in texts:
+        waiting.append((text or "").encode("utf-8", "surrogatepass"))
+        size += len(waiting[-1])
+        if size >= chunk:
+            yield from flush()
+            waiting, size = [], 0
+    if waiting:
+        yield from flush()
 
 
 def shingles(words: np.ndarray, size: int) -> np.ndarray:
@@ -62,7 +96,13 @@ def shingles(words: np.ndarray, size: int) -> np.ndarray:
     if not len(words):
         return words
     size = min(size, len(words))
-    total = np.zeros(len(words) - size + 1, np.uint64)
-    for i in range(size):
+    total = words[: len(words) - size + 1] + np.uint64(size)
+    for i in range(1, size):
         total = total * _ORDER + words[i : len(words) - size + 1 + i]
-    return mix(total + np.uint64(size))
+    return mix(total)
+
+
+def distinct(values: np.ndarray) -> np.ndarray:
+    """The distinct values, sorted."""
+    values = np.sort(values)
+    return values[np.concatenate([[True], values[1:] != values[:-1]])] if len(values) else values
