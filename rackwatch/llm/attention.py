@@ -23,6 +23,9 @@ STEPS = 400
 BATCH_BLOCKS = 256
 RATE = 0.01
 
+# Blocks scored at a time; their arrays fit a processor's cache.
+SCORED_BLOCKS = 64
+
 
 class AttentionModel(NamedTuple):
     """Parameters; ``class_of`` maps subword ids to classes, the last id being the end of a text.
@@ -124,6 +127,19 @@ def _attend(m: AttentionModel, inputs: np.ndarray, seen: np.ndarray) -> tuple[np
     return weights, value, hidden, hidden @ m.output + m.previous[inputs]
 
 
+def _next_scores(m: AttentionModel, affinity: np.ndarray, inputs: np.ndarray, seen: np.ndarray) -> np.ndarray:
+    """Next-class scores as in ``_attend``, with the exponents of all pairs of classes looked up in ``affinity``."""
+    apart, visible = _window()
+    weights = affinity.take(inputs[:, :, None] * np.int32(CLASSES + 1) + seen[:, None, :])
+    weights *= np.where(visible, np.exp(m.distance[apart]), 0).astype(np.float32)
+    value = np.hstack([m.value, np.ones((CLASSES + 1, 1), np.float32)])  # the last column adds up the weights
+    mixed = (weights @ value.take(seen, axis=0)).reshape(-1, WIDTH + 1)
+    hidden = np.tanh(mixed[:, :-1] / (mixed[:, -1:] + np.float32(1e-9)))
+    scores = hidden @ m.output
+    scores += m.previous.take(inputs.ravel(), axis=0)
+    return scores
+
+
 def train(sample: list[np.ndarray], counts: np.ndarray, seed: int = 5) -> AttentionModel:
     """Fits the model to sequences of subword ids; ``counts`` holds corpus counts, the end of a text last."""
     random = np.random.default_rng(seed)
@@ -179,11 +195,15 @@ def log10_chances(m: AttentionModel, texts: list[np.ndarray]) -> np.ndarray:
         return np.empty(0)
     inputs, seen, targets, lengths = _blocks(texts, m.class_of)
     chosen = np.empty(targets.shape, np.float32)
-    for at in range(0, len(inputs), BATCH_BLOCKS):
-        part = slice(at, at + BATCH_BLOCKS)
-        logits = _attend(m, inputs[part], seen[part])[3]
-        picked = np.take_along_axis(logits, np.minimum(targets[part], CLASSES - 1)[..., None], -1)[..., 0]
-        chosen[part] = picked - np.log(np.exp(logits, out=logits).sum(-1))
+    affinity = np.exp(m.query @ m.key.T)
+    affinity[:, CLASSES] = 0
+    ones = np.ones(CLASSES, np.float32)
+    for at in range(0, len(inputs), SCORED_BLOCKS):
+        part = slice(at, at + SCORED_BLOCKS)
+        scores = _next_scores(m, affinity, inputs[part], seen[part])
+        wanted = np.minimum(targets[part].ravel(), CLASSES - 1)
+        picked = scores[np.arange(len(wanted)), wanted]
+        chosen[part] = (picked - np.log(np.exp(scores, out=scores) @ ones)).reshape(-1, BLOCK)
     chosen[targets == CLASSES] = 0
     blocks = -(-lengths // BLOCK)
     by_block = chosen.sum(1, dtype=float)
