@@ -24,6 +24,7 @@ from rackwatch.llm.components import connected_components
 from rackwatch.llm.similar_sets import candidate_clusters, cluster_links
 from rackwatch.llm.storage import saved
 from rackwatch.llm.text import distinct, mix, shingles, words_of
+from rackwatch.operators.membership import keep_members
 
 BAND_RATIO = 1.5
 
@@ -120,20 +121,21 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> Dat
     """
     docs = docs.select("doc_id", "text")
     signed = saved(_signed(docs, words, percent), "shingle-signatures")
-    content = ["n_shingles", "content"]
     filled = signed.where("n_shingles > 0 AND doc_id IS NOT NULL")
-    same = saved(filled.groupBy(*content).agg(F.min("doc_id").alias("first_id"), F.count("*").alias("copies")), "equal-sets")
 
-    firsts = filled.join(same.select(F.col("first_id").alias("doc_id")), "doc_id", "left_semi")
-    near = candidate_clusters(firsts.select(F.col("doc_id").alias("id"), F.explode("signatures").alias("signature")))
-    sizes = signed.select(F.col("doc_id").alias("id"), F.col("n_shingles").alias("size"))
-    clusters = saved(near.join(sizes, "id"), "candidate-clusters")
-
-    links = cluster_links(docs.toDF("id", "text"), clusters, partial(shingle_sets, words=words), percent)
-    linked = connected_components(links, "a", "b")
-    groups = same.join(linked.toDF("first_id", "component"), "first_id", "left")
-    groups = groups.select(*content, F.coalesce("component", "first_id").alias("component_id"))
+    # Equal sets share a content hash, so they are one node from here on.
+    clusters = candidate_clusters(filled.select(F.col("content").alias("id"), "signatures"))
+    sets = filled.groupBy(F.col("content").alias("id")).agg(F.min("doc_id").alias("doc_id"), F.max("n_shingles").alias("size"))
+    sets = saved(sets, "distinct-sets")
+    clusters = saved(clusters.join(sets, "id"), "candidate-clusters")
+    texts = keep_members(docs, clusters, "doc_id").join(clusters.select("id", "doc_id"), "doc_id").select("id", "text")
+    links = cluster_links(texts, clusters.drop("doc_id"), partial(shingle_sets, words=words), percent)
+    linked = connected_components(links, "a", "b").toDF("id", "component")
+
+    nodes = sets.join(linked, "id", "left").select(F.col("id").alias("content"), "doc_id", F.coalesce("component", "id").alias("component"))
+    first = nodes.groupBy("component").agg(F.min("doc_id").alias("component_id"))
+    groups = nodes.join(first, "component").select("content", "component_id")
     own = F.when(F.col("n_shingles") == 0, F.col("doc_id")).otherwise(F.col("component_id"))
-    return signed.join(groups, content, "left").select(
+    return signed.select("doc_id", "n_shingles", "content").join(groups, "content", "left").select(
         "doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), own).alias("component_id")
     )

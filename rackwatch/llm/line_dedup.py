@@ -9,6 +9,7 @@ checked exactly. Distributed union-find joins the similar ones.
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -18,7 +19,8 @@ from pyspark.sql import functions as F
 from rackwatch.llm.components import connected_components
 from rackwatch.llm.similar_sets import candidate_clusters, cluster_links
 from rackwatch.llm.storage import saved
-from rackwatch.llm.text import distinct, mix
+from rackwatch.llm.text import distinct, inverse_powers, mix, powers
+from rackwatch.operators.membership import keep_members
 
 SHINGLE_CHARS = 9
 PERCENT = 80
@@ -29,46 +31,72 @@ BANDS, ROWS = 16, 6
 
 NONE = np.uint64(2**64 - 1)
 
+# Short texts are hashed together, about this many characters at a time.
+CHUNK_CHARS = 200_000
+LINES_TOGETHER = 500
 
-def character_shingles(line: str) -> np.ndarray:
-    """Sorted distinct hashes of the character runs of a line, case and outer white space ignored."""
-    letters = np.frombuffer(line.strip().lower().encode("utf-32-le", "surrogatepass"), np.uint32).astype(np.uint64)
-    size = min(SHINGLE_CHARS, len(letters))
-    if not size:
-        return letters
-    total = letters[: len(letters) - size + 1]
-    for i in range(1, size):
-        total = total * np.uint64(0x9E3779B97F4A7C15) + letters[i : len(letters) - size + 1 + i]
-    return distinct(mix(total))
+
+class HashedLines(NamedTuple):
+    """Character shingles of many lines: hash and line of each shingle, and hash and place of each line."""
+
+    shingles: np.ndarray
+    owner: np.ndarray
+    names: np.ndarray
+    text: np.ndarray
+    number: np.ndarray
+
+
+def hash_lines(texts: list[str]) -> HashedLines:
+    """Hashes all lines of some texts that aren't blank. A line shorter than a shingle is one shingle."""
+    letters = np.frombuffer(("\n".join(texts) + "\n").lower().encode("utf-32-le", "surrogatepass"), np.uint32)
+    ends = np.flatnonzero(letters == 10)
+    starts = np.append(0, ends[:-1] + 1)
+    text = np.repeat(np.arange(len(texts)), [t.count("\n") + 1 for t in texts])
+    number = np.arange(len(ends)) - np.searchsorted(text, text)
+    filled = np.add.reduceat(letters > 32, starts) > 0
+    starts, ends, text, number = starts[filled], ends[filled], text[filled], number[filled]
+    lengths = ends - starts
+
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(letters.astype(np.uint64)) * powers(len(letters)), dtype=np.uint64)])
+    back = inverse_powers(len(letters))
+    names = mix((sums[ends] - sums[starts]) * back[starts] + lengths.astype(np.uint64))
+    count = np.maximum(lengths - SHINGLE_CHARS + 1, 1)
+    owner = np.repeat(np.arange(len(starts)), count)
+    at = np.arange(len(owner)) + np.repeat(starts - (np.cumsum(count) - count), count)
+    until = np.minimum(at + SHINGLE_CHARS, ends[owner])
+    return HashedLines(mix((sums[until] - sums[at]) * back[at]), owner, names, text, number)
 
 
 def line_sets(lines: Iterable[str | None]) -> Iterator[np.ndarray]:
-    """Shingles of each line."""
-    return (character_shingles(line or "") for line in lines)
+    """Sorted distinct shingles of each line."""
+    lines = [line or "" for line in lines]
+    for at in range(0, len(lines), LINES_TOGETHER):
+        part = lines[at : at + LINES_TOGETHER]
+        hashed = hash_lines(part)
+        rows = hashed.text[hashed.owner]
+        bounds = np.searchsorted(rows, np.arange(len(part) + 1)).tolist()
+        yield from (distinct(hashed.shingles[a:b]) for a, b in zip(bounds, bounds[1:]))
 
 
-def signature(elements: np.ndarray) -> np.ndarray:
-    """Smallest element in each of BANDS * ROWS equal ranges; empty ranges borrow from the next filled one."""
+def band_keys(lines: HashedLines) -> np.ndarray:
+    """One key for each band of each line's signature.
+
+    The signature is the smallest shingle in each of BANDS * ROWS equal ranges.
+    Empty ranges borrow from the next filled one.
+    """
     bins = BANDS * ROWS
-    edges = np.searchsorted(elements, np.arange(bins, dtype=np.uint64) * np.uint64(2**64 // bins))
-    inside = np.append(elements, NONE)[edges]
-    owner = (np.append(elements, NONE)[edges] // np.uint64(2**64 // bins)).astype(np.int64)
-    filled = owner == np.arange(bins)
-    if not filled.all() and filled.any():
-        order = np.flatnonzero(filled)
-        lender = order[np.searchsorted(order, np.arange(bins)) % len(order)]
-        distance = (lender - np.arange(bins)) % bins
-        inside = mix(inside[lender] + distance.astype(np.uint64))
-    return inside
-
-
-def band_keys(elements: np.ndarray) -> np.ndarray:
-    """One key for each band of the signature."""
-    rows = signature(elements).reshape(BANDS, ROWS)
-    key = np.arange(BANDS, dtype=np.uint64)
+    least = np.full(len(lines.names) * bins, NONE)
+    place = lines.owner * bins + (lines.shingles // np.uint64(2**64 // bins + 1)).astype(np.int64)
+    np.minimum.at(least, place, lines.shingles)
+    least = least.reshape(-1, bins).T.copy()
+    for column in [*range(bins - 2, -1, -1), *range(bins - 1, -1, -1)]:
+        lender = least[(column + 1) % bins]
+        borrowed = np.where(lender == NONE, NONE, lender * np.uint64(3) + np.uint64(1))
+        least[column] = np.where(least[column] == NONE, borrowed, least[column])
+    key = np.repeat(np.arange(BANDS, dtype=np.uint64)[:, None], len(lines.names), axis=1)
     for i in range(ROWS):
-        key = mix(key * np.uint64(31) + rows[:, i])
-    return key
+        key = mix(key * np.uint64(31) + least[i::ROWS])
+    return key.T
 
 
 def _marked(docs: DataFrame) -> DataFrame:
@@ -76,23 +104,31 @@ def _marked(docs: DataFrame) -> DataFrame:
 
     def mark(batches):
         for rows in batches:
-            found = []
-            for doc_id, text in zip(rows.doc_id, rows.text):
-                for number, line in enumerate((text or "").split("\n")):
-                    elements = character_shingles(line)
-                    if len(elements):
-                        name = int(np.sum(elements * (elements >> np.uint64(1)), dtype=np.uint64).view(np.int64))
-                        found.append((doc_id, number, name, len(elements), band_keys(elements).view(np.int64)))
-            yield pd.DataFrame(found, columns=["doc_id", "line", "id", "size", "bands"])
-
-    return docs.select("doc_id", "text").mapInPandas(mark, "doc_id long, line int, id long, size int, bands array<long>")
+            texts = [t or "" for t in rows.text]
+            ends = np.cumsum([len(t) for t in texts])
+            for part in np.split(np.arange(len(texts)), np.flatnonzero(np.diff(ends // CHUNK_CHARS)) + 1):
+                if not len(part):
+                    continue
+                lines = hash_lines([texts[i] for i in part])
+                yield pd.DataFrame({
+                    "doc_id": rows.doc_id.to_numpy()[part[lines.text]],
+                    "line": lines.number,
+                    "id": lines.names.view(np.int64),
+                    "size": np.bincount(lines.owner, minlength=len(lines.names)),
+                    "signatures": list(band_keys(lines).view(np.int64)),
+                })
+
+    return docs.select("doc_id", "text").mapInPandas(
+        mark, "doc_id long, line int, id long, size int, signatures array<long>"
+    )
 
 
 def _texts(docs: DataFrame, lines: DataFrame, clusters: DataFrame) -> DataFrame:
     """Text of one occurrence of each line in a cluster."""
     places = lines.join(clusters.select("id"), "id", "left_semi").groupBy("id").agg(F.min(F.struct("doc_id", "line")).alias("at"))
     wanted = places.groupBy("at.doc_id").agg(F.collect_list(F.struct("id", "at.line")).alias("wanted"))
-    split = docs.join(wanted, "doc_id").select(F.split("text", "\n").alias("lines"), F.explode("wanted").alias("wanted"))
+    found = keep_members(docs.select("doc_id", "text"), wanted, "doc_id").join(wanted, "doc_id")
+    split = found.select(F.split("text", "\n").alias("lines"), F.explode("wanted").alias("wanted"))
     return split.select("wanted.id", F.element_at("lines", F.col("wanted.line") + 1).alias("text"))
 
 
@@ -101,15 +137,13 @@ def duplicate_lines(docs: DataFrame) -> DataFrame:
 
     Of similar lines, in whatever documents, the first stays, by doc_id and then
     place. Lines are similar from PERCENT on over their character shingles; case
-    and outer white space don't count. Blank lines always stay. A null text has no
+    doesn't count. Blank lines always stay. A null text has no
     lines. Rows that repeat a doc_id count as one document.
     """
     lines = saved(_marked(docs), "line-signatures")
     first = F.min(F.struct("doc_id", "line")).alias("first")
-    distinct_lines = lines.groupBy("id").agg(F.min("size").alias("size"), F.min("bands").alias("bands"))
-    marks = distinct_lines.select("id", F.explode("bands").alias("signature"))
     sizes = lines.select("id", "size").distinct()
-    clusters = saved(candidate_clusters(marks).join(sizes, "id"), "line-clusters")
+    clusters = saved(candidate_clusters(lines).join(sizes, "id"), "line-clusters")
     links = cluster_links(_texts(docs, lines, clusters), clusters, line_sets, PERCENT)
     linked = connected_components(links, "a", "b").toDF("id", "component")
 

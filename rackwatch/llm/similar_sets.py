@@ -24,16 +24,44 @@ SKETCH_WORDS = 16
 # Sets compared in one task: two blocks of about this many elements each.
 BLOCK_SIZE = 2_000_000
 
+# Flags that tell which signatures occur more than once: 2**22 of them, sent as half a megabyte.
+FILTER_SIZE = 1 << 22
+
 SetsOf = Callable[[Iterable[str | None]], Iterator[np.ndarray]]
 
 
-def candidate_clusters(marks: DataFrame) -> DataFrame:
+def _worth_joining(signed: DataFrame, shared: DataFrame) -> DataFrame:
+    """``signed`` with only those signatures that may be among the ``shared`` ones.
+
+    The shared signatures are folded into a table of FILTER_SIZE flags, which
+    has the same size for any amount of data. Most signatures occur once and
+    are dropped before the join; a flag set by another signature costs a row in
+    the join and changes nothing.
+    """
+    flags = np.zeros(FILTER_SIZE, bool)
+    place = F.pmod("signature", F.lit(FILTER_SIZE)).cast("int").alias("place")
+    flags[shared.select(place).distinct().toPandas().place.to_numpy(dtype=np.int64)] = True
+    packed = signed.sparkSession.sparkContext.broadcast(np.packbits(flags))
+
+    def keep(batches):
+        flags = np.unpackbits(packed.value).astype(bool)
+        for rows in batches:
+            kept = [s[flags[s % FILTER_SIZE]] for s in rows.signatures]
+            yield pd.DataFrame({"id": rows.id, "signatures": kept})
+
+    return signed.select("id", "signatures").mapInPandas(keep, "id long, signatures array<long>")
+
+
+def candidate_clusters(signed: DataFrame) -> DataFrame:
     """Connects ids that share a signature; returns (id, cluster) for those that share any.
 
-    ``marks`` holds (id, signature). Each signature links its ids to the smallest one.
+    ``signed`` holds (id, signatures). Each signature links its ids to the smallest one.
     """
-    shared = marks.groupBy("signature").agg(F.min("id").alias("hub"), F.max("id").alias("last")).where("hub < last")
-    near = connected_components(marks.join(shared.drop("last"), "signature"), "id", "hub")
+    marks = signed.select("id", F.explode("signatures").alias("signature"))
+    hubs = marks.groupBy("signature").agg(F.min("id").alias("hub"), F.max("id").alias("last")).where("hub < last")
+    shared = saved(hubs.select("signature", "hub"), "shared-signatures")
+    members = _worth_joining(signed, shared).select("id", F.explode("signatures").alias("signature"))
+    near = connected_components(members.join(shared, "signature"), "id", "hub")
     return near.unionByName(near.select(F.col("component").alias("node"), "component").distinct()).toDF("id", "cluster")
 
 

@@ -25,18 +25,22 @@ _BYTE_VALUE[ord("A") : ord("Z") + 1] = _BYTE_VALUE[ord("a") : ord("z") + 1]
 _BASE = 0x9E3779B97F4A7C15
 _ORDER = np.uint64(0xD6E8FEB86659FD93)
 
-_powers = np.ones(1, np.uint64)
+_tables: dict[int, np.ndarray] = {}
 
 
-def powers(n: int) -> np.ndarray:
+def powers(n: int, base: int = _BASE) -> np.ndarray:
     """The first ``n`` powers of the hash base modulo 2**64."""
-    global _powers
-    if len(_powers) < n:
-        size = max(n, 2 * len(_powers), 4096)
-        factors = np.full(size, _BASE, np.uint64)
+    table = _tables.get(base)
+    if table is None or len(table) < n:
+        factors = np.full(max(n, 4096) * 3 // 2, base, np.uint64)
         factors[0] = 1
-        _powers = np.cumprod(factors, dtype=np.uint64)
-    return _powers[:n]
+        table = _tables[base] = np.cumprod(factors, dtype=np.uint64)
+    return table[:n]
+
+
+def inverse_powers(n: int) -> np.ndarray:
+    """What undoes a multiplication by each of ``powers(n)``."""
+    return powers(n, pow(_BASE, -1, 2**64))
 
 
 def mix(x: np.ndarray) -> np.ndarray:
