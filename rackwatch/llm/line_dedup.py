@@ -107,9 +107,9 @@ def _marked(docs: DataFrame) -> DataFrame:
             texts = [t or "" for t in rows.text]
             ends = np.cumsum([len(t) for t in texts])
             for part in np.split(np.arange(len(texts)), np.flatnonzero(np.diff(ends // CHUNK_CHARS)) + 1):
-                if not len(part):
+                lines = hash_lines([texts[i] for i in part]) if len(part) else None
+                if lines is None or not len(lines.names):
                     continue
-                lines = hash_lines([texts[i] for i in part])
                 yield pd.DataFrame({
                     "doc_id": rows.doc_id.to_numpy()[part[lines.text]],
                     "line": lines.number,
