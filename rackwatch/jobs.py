@@ -29,6 +29,7 @@ from rackwatch.session import (
 from rackwatch.sources import messages as msg
 from rackwatch.sources.events import events_telemetry
 from rackwatch.sources.readings import typed_events
+from rackwatch.sources.schemas import WARNING_FLAGS
 from rackwatch.sources.tables import (
     read_events,
     read_messages,
@@ -155,6 +156,8 @@ def hourly_incremental_backfill(spark: SparkSession, data_dir: str) -> DataFrame
     readings, racks = _readings(spark, data_dir), _racks(spark, data_dir)
     table = new_run_dir(spark, "hourly_incremental_backfill") + "/warnings"
     hours = backfill.event_hours(readings)
+    if not hours:
+        return spark.createDataFrame([], WARNING_FLAGS)
     for hour in list(reversed(hours)) + hours[:1]:
         backfill.backfill_hour(readings, racks, table, hour, bucket_seconds=bucket_seconds(spark))
     return backfill.read_hourly_table(spark, table)
@@ -276,10 +279,9 @@ def message_backfill_monitoring(spark: SparkSession, data_dir: str) -> DataFrame
     out = new_run_dir(spark, "message_backfill_monitoring")
     # Parse every body once into a staging table; both outputs read from it.
     staged = f"{out}/parsed"
-    msg.staged_messages(msg.parse_messages(_messages(spark, data_dir))).write.mode("overwrite").partitionBy(
-        "status"
-    ).parquet(staged)
-    parsed = spark.read.parquet(staged)
+    checked = msg.staged_messages(msg.parse_messages(_messages(spark, data_dir)))
+    checked.write.mode("overwrite").partitionBy("status").parquet(staged)
+    parsed = spark.read.schema(checked.schema).parquet(staged)
     drop_redelivered(msg.rejected_messages(parsed.where(F.col("status") == "rejected"))).write.mode("overwrite").parquet(
         f"{out}/quarantine"
     )

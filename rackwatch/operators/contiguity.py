@@ -32,7 +32,7 @@ TIME_US = "_t_us"
 # Default bucket width: ten minutes of event time, at least eight lookbacks.
 DEFAULT_BUCKET_SECONDS = 600.0
 
-# Most buckets one row may be copied into; narrower buckets need the carry strategy.
+# Most buckets one row may be copied into; a narrower bucket is widened to keep within it.
 MAX_COPIES_PER_ROW = 64
 
 
@@ -70,15 +70,13 @@ def spread(
 ) -> DataFrame:
     """Adds ``_t_us``, ``_bucket`` and ``_home``; rows near a bucket's start are copied into it.
 
-    Rows with a null key or time are dropped; callers filter them first.
+    Rows with a null key or time are dropped; callers filter them first. A
+    bucket so narrow that a row would go into more than MAX_COPIES_PER_ROW of
+    them is widened; the matches are the same for any width.
     """
-    width = seconds_to_micros(bucket_width_seconds(lookback_seconds, bucket_seconds))
     lookback = seconds_to_micros(lookback_seconds)
-    if lookback // width + 2 > MAX_COPIES_PER_ROW:
-        raise ValueError(
-            f"a {width / 1e6:g} s bucket would copy each row into up to {lookback // width + 2} buckets "
-            f"for a {lookback_seconds:g} s lookback; widen the bucket or use the carry strategy"
-        )
+    narrowest = lookback // (MAX_COPIES_PER_ROW - 2) + 1
+    width = max(seconds_to_micros(bucket_width_seconds(lookback_seconds, bucket_seconds)), narrowest)
     dtype = df.schema[frame.time].dataType
     timed = df.where(F.col(frame.key).isNotNull() & F.col(frame.time).isNotNull()).withColumn(
         TIME_US, epoch_micros(F.col(frame.time), dtype)

@@ -23,25 +23,30 @@ BAD_VALUE = "bad_value"
 TS_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}\.\d{3}(Z|[+-]\d{2}:\d{2})$"
 TS_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSXXX"
 
+# Follows the body inside an array, to show that nothing stands between the body's object and its end.
+END_MARK = "end of body"
+
 
 def _field_type(v: Column, name: str) -> Column:
-    """JSON type name of a top-level field: BIGINT, DOUBLE, DECIMAL(p,s), STRING, VOID for null; null if absent."""
-    return F.schema_of_variant(F.variant_get(v, f"$.{name}", "variant"))
+    """JSON type name of a field of the body: BIGINT, DOUBLE, DECIMAL(p,s), STRING, VOID for null; null if absent."""
+    return F.schema_of_variant(F.variant_get(v, f"$[0].{name}", "variant"))
 
 
 def _assess(v: Column, body: Column) -> Column:
-    """Reason (null if valid) and typed fields of one parsed body.
+    """Reason (null if valid) and typed fields of one body, parsed as an array with END_MARK after it.
 
-    A body that parses is a JSON object exactly when its text starts with a
-    brace, which is far cheaper to test than the type of the whole value.
+    The body is a JSON object exactly when its text starts with a brace, which
+    is far cheaper to test than the type of the whole value, and the mark is
+    the second and last element: further text or objects would move it.
     """
-    is_object = v.isNotNull() & F.coalesce(body.rlike(r"^\s*\{"), F.lit(False))
+    ends = (F.try_variant_get(v, "$[1]", "string") == END_MARK) & F.try_variant_get(v, "$[2]", "string").isNull()
+    is_object = F.coalesce(ends & body.rlike(r"^\s*\{"), F.lit(False))
     rack_type = _field_type(v, "rack")
     kind_type = _field_type(v, "kind")
     ts_type = _field_type(v, "ts")
     value_type = _field_type(v, "value")
-    kind = normalized_kind(F.try_variant_get(v, "$.kind", "string"))
-    ts_text = F.try_variant_get(v, "$.ts", "string")
+    kind = normalized_kind(F.try_variant_get(v, "$[0].kind", "string"))
+    ts_text = F.try_variant_get(v, "$[0].ts", "string")
     event_time = F.try_to_timestamp(ts_text, F.lit(TS_FORMAT))
     value_ok = value_type.isNull() | value_type.isin("VOID", "BIGINT", "DOUBLE", "FLOAT") | value_type.startswith(
         "DECIMAL"
@@ -60,17 +65,17 @@ def _assess(v: Column, body: Column) -> Column:
     )
     return F.struct(
         reason.alias("reason"),
-        F.try_variant_get(v, "$.rack", "bigint").alias("_rack"),
+        F.try_variant_get(v, "$[0].rack", "bigint").alias("_rack"),
         kind.alias("_kind"),
         event_time.alias("_ts"),
-        F.try_variant_get(v, "$.value", "double").alias("_value"),
+        F.try_variant_get(v, "$[0].value", "double").alias("_value"),
     )
 
 
 def parse_messages(messages: DataFrame) -> DataFrame:
     """Adds ``reason`` (first failed check, null if valid) and the typed reading columns.
 
-    Checks in order: not_json (null, empty or not a JSON object), bad_rack
+    Checks in order: not_json (null, empty, or anything but one JSON object), bad_rack
     (missing, null or not a JSON integer), bad_kind (missing, not a string, or
     not temperature or power after trimming and lower-casing), bad_ts
     (missing, not a string, or not of the expected form), bad_value (present
@@ -83,7 +88,10 @@ def parse_messages(messages: DataFrame) -> DataFrame:
     cannot copy the parse into themselves.
     """
     columns = messages.columns
-    parsed = messages.withColumn("_parsed", F.try_parse_json(F.col("body")))
+    # Of a repeated key the last value counts.
+    messages.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    marked = F.concat(F.lit("["), F.col("body"), F.lit(f',"{END_MARK}"]'))
+    parsed = messages.withColumn("_parsed", F.try_parse_json(marked))
     assessed = parsed.select(*columns, _assess(F.col("_parsed"), F.col("body")).alias("_assessment"))
     return assessed.select(*columns, F.inline(F.array(F.col("_assessment"))))
 

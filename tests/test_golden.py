@@ -125,8 +125,7 @@ def test_golden_carry_strategy(spark, bucket_seconds):
     assert _alerts(monitoring.alerts(flags)) == expected_alerts()
 
 
-def test_too_narrow_buckets_for_copies_are_refused(spark):
+def test_very_narrow_buckets_give_the_same_matches(spark):
     typed = typed_events(golden_readings(spark))
-    with pytest.raises(ValueError, match="carry strategy"):
-        monitoring.cascade(typed, bucket_seconds=0.1)
+    assert _warnings(monitoring.cascade(typed, bucket_seconds=0.1)) == expected_warnings()
     assert monitoring.cascade(typed, bucket_seconds=0.1, strategy="carry").count() == len(expected_warnings())

@@ -15,6 +15,13 @@ BODIES = [
     ('{"kind":"power","ts":"2026-05-04T00:00:01.000Z","rack":3}', None),
     ('{"rack":3,"kind":"power","value":null,"ts":"2026-05-04T00:00:01.000-05:00","fw":"1","debug":"x"}', None),
     ('{"rack":3,"kind":"power","value":7,"ts":"2026-05-04T00:00:01.000Z"}', None),
+    ('{"rack":1,"rack":3,"kind":"power","ts":"2026-05-04T00:00:01.000Z"}', None),
+    (' {"rack":3,"kind":"power","ts":"2026-05-04T00:00:01.000Z"} ', None),
+    ('{"rack":3,"kind":"power","ts":"2026-05-04T00:00:01.000Z"} trailing', "not_json"),
+    ('{"rack":3,"kind":"power","ts":"2026-05-04T00:00:01.000Z"}}', "not_json"),
+    ('{"rack":3,"kind":"power","ts":"2026-05-04T00:00:01.000Z"}{"rack":4}', "not_json"),
+    ('{"rack":3,"kind":"power","ts":"2026-05-04T00:00:01.000Z"},{"rack":4}', "not_json"),
+    ('{"rack":3,"kind":"power","ts":"2026-05-04T00:00:01.000Z"}]', "not_json"),
     (None, "not_json"),
     ("", "not_json"),
     ("PING", "not_json"),
