@@ -95,18 +95,27 @@ def shingle_sets(texts: Iterable[str | None], words: int) -> Iterator[np.ndarray
     return (distinct(shingles(hashes, words)) for hashes in words_of(texts))
 
 
+def _measured(docs: DataFrame, words: int) -> DataFrame:
+    """Size and content hash of each document's set."""
+
+    def measure(batches):
+        for rows in batches:
+            sets = list(shingle_sets(rows.text, words))
+            content = [int(np.sum(s * (s >> np.uint64(1)), dtype=np.uint64).view(np.int64)) for s in sets]
+            yield pd.DataFrame({"doc_id": rows.doc_id, "n_shingles": [len(s) for s in sets], "content": content})
+
+    return docs.mapInPandas(measure, "doc_id long, n_shingles long, content long")
+
+
 def _signed(docs: DataFrame, words: int, percent: int) -> DataFrame:
-    """Size, content hash and signatures of each document's set."""
+    """Signatures of each document's set."""
 
     def sign(batches):
         for rows in batches:
-            out = []
-            for elements in shingle_sets(rows.text, words):
-                content = int(np.sum(elements * (elements >> np.uint64(1)), dtype=np.uint64).view(np.int64))
-                out.append((len(elements), content, _signatures(elements, percent).view(np.int64)))
-            yield rows[["doc_id"]].join(pd.DataFrame(out, columns=["n_shingles", "content", "signatures"], index=rows.index))
+            found = [_signatures(s, percent).view(np.int64) for s in shingle_sets(rows.text, words)]
+            yield pd.DataFrame({"id": rows.doc_id, "signatures": found})
 
-    return docs.mapInPandas(sign, "doc_id long, n_shingles long, content long, signatures array<long>")
+    return docs.mapInPandas(sign, "id long, signatures array<long>")
 
 
 def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
@@ -120,22 +129,22 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> Dat
     ignored.
     """
     docs = docs.select("doc_id", "text")
-    signed = saved(_signed(docs, words, percent), "shingle-signatures")
-    filled = signed.where("n_shingles > 0 AND doc_id IS NOT NULL")
-
-    # Equal sets share a content hash, so they are one node from here on.
-    clusters = candidate_clusters(filled.select(F.col("content").alias("id"), "signatures"))
-    sets = filled.groupBy(F.col("content").alias("id")).agg(F.min("doc_id").alias("doc_id"), F.max("n_shingles").alias("size"))
-    sets = saved(sets, "distinct-sets")
-    clusters = saved(clusters.join(sets, "id"), "candidate-clusters")
-    texts = keep_members(docs, clusters, "doc_id").join(clusters.select("id", "doc_id"), "doc_id").select("id", "text")
-    links = cluster_links(texts, clusters.drop("doc_id"), partial(shingle_sets, words=words), percent)
+    sized = saved(_measured(docs, words), "shingle-sets")
+    filled = sized.where("n_shingles > 0 AND doc_id IS NOT NULL")
+    same = filled.groupBy("content").agg(F.min("doc_id").alias("id"), F.max("n_shingles").alias("size"))
+    same = saved(same, "distinct-sets")
+
+    # One document stands for all with an equal set. Signatures outweigh the texts, so they
+    # are computed where they are needed and never stored.
+    firsts = keep_members(docs, same.withColumnRenamed("id", "doc_id"), "doc_id")
+    near = candidate_clusters(_signed(firsts, words, percent))
+    clusters = saved(near.join(same.select("id", "size"), "id"), "candidate-clusters")
+    texts = keep_members(docs, clusters.withColumnRenamed("id", "doc_id"), "doc_id").toDF("id", "text")
+    links = cluster_links(texts, clusters, partial(shingle_sets, words=words), percent)
     linked = connected_components(links, "a", "b").toDF("id", "component")
 
-    nodes = sets.join(linked, "id", "left").select(F.col("id").alias("content"), "doc_id", F.coalesce("component", "id").alias("component"))
-    first = nodes.groupBy("component").agg(F.min("doc_id").alias("component_id"))
-    groups = nodes.join(first, "component").select("content", "component_id")
+    groups = same.join(linked, "id", "left").select("content", F.coalesce("component", "id").alias("component_id"))
     own = F.when(F.col("n_shingles") == 0, F.col("doc_id")).otherwise(F.col("component_id"))
-    return signed.select("doc_id", "n_shingles", "content").join(groups, "content", "left").select(
+    return sized.join(groups, "content", "left").select(
         "doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), own).alias("component_id")
     )
