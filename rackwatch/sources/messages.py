@@ -115,11 +115,11 @@ def staged_messages(parsed: DataFrame) -> DataFrame:
     )
 
 
-def valid_readings(parsed: DataFrame) -> DataFrame:
+def valid_readings(parsed: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Typed readings of valid messages; redelivered copies are not yet removed.
 
     Columns: rack_id, ts (UTC instant), seq (the offset), kind, temperature,
-    voltage, received_at.
+    voltage, received_at, and the message columns in ``keep``.
     """
     return parsed.where(F.col("reason").isNull()).select(
         F.col("_rack").alias("rack_id"),
@@ -129,6 +129,7 @@ def valid_readings(parsed: DataFrame) -> DataFrame:
         F.when(F.col("_kind") == TEMPERATURE, F.col("_value")).alias("temperature"),
         F.when(F.col("_kind") == POWER, F.col("_value")).alias("voltage"),
         "received_at",
+        *keep,
     )
 
 

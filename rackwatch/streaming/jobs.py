@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -191,39 +191,56 @@ def start_feed_alerts(
     return _start(writer, checkpoint_dir, available_now, state_partitions)
 
 
+def _received_hour() -> Column:
+    """Hours since 1970 at which a message was received."""
+    return F.floor(F.unix_micros("received_at") / 3_600_000_000).cast("long")
+
+
+def _stored_offsets(spark: SparkSession, folder: str, offset: str, hours: list[int], batch_id: int) -> DataFrame:
+    """Offsets that earlier micro-batches stored for messages received in ``hours``."""
+    stored = spark.read.schema(f"{offset} long, batch long, hour long").parquet(folder)
+    return stored.where((F.col("batch") < batch_id) & F.col("hour").isin(hours)).select(F.col(offset).alias("msg_offset"))
+
+
+def message_ingest_writer(telemetry_dir: str, quarantine_dir: str) -> Callable[[DataFrame, int], None]:
+    """foreachBatch function that stores each message once, as a typed reading or in quarantine.
+
+    Copies of a message share their receive time, so a message already stored
+    can only be among those of the same hour. That holds however long after
+    the others a log partition is read, and it needs no state. A replayed
+    micro-batch replaces its own output and ignores it when it looks for copies.
+    """
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        fresh = batch.withColumn("hour", _received_hour()).dropDuplicates(["msg_offset"])
+        if batch_id:
+            hours = [r.hour for r in fresh.select("hour").distinct().collect()]
+            for folder, offset in ((telemetry_dir, "seq"), (quarantine_dir, "msg_offset")):
+                fresh = fresh.join(_stored_offsets(spark, folder, offset, hours, batch_id), "msg_offset", "left_anti")
+        parsed = msg.parse_messages(fresh).persist()
+        try:
+            outputs = (
+                (msg.valid_readings(parsed, keep=("partition_id", "hour")), telemetry_dir),
+                (msg.rejected_messages(parsed).withColumn("hour", _received_hour()), quarantine_dir),
+            )
+            for rows, folder in outputs:
+                rows.write.mode("overwrite").partitionBy("hour").parquet(f"{folder}/batch={batch_id}")
+        finally:
+            parsed.unpersist()
+
+    return write
+
+
 def start_message_ingest(
-    raw_messages: DataFrame,
-    telemetry_dir: str,
-    quarantine_dir: str,
-    checkpoint_dir: str,
-    *,
-    dedup_delay_seconds: float = 600.0,
-    available_now: bool = True,
-    state_partitions: int | None = None,
-) -> list[StreamingQuery]:
+    raw_messages: DataFrame, telemetry_dir: str, quarantine_dir: str, checkpoint_dir: str, *, available_now: bool = True
+) -> StreamingQuery:
     """Parses the message log as a stream into a telemetry table and a quarantine table.
 
-    Redelivered copies share their offset and every column, including the
-    receive time, so de-duplication keyed by offset with a watermark on the
-    receive time holds each offset only until the watermark passes it.
+    Both tables are partitioned by micro-batch and by the hour of receipt.
     """
-    parsed = msg.parse_messages(raw_messages).withWatermark("received_at", f"{int(dedup_delay_seconds)} seconds")
-    valid = msg.valid_readings(parsed).dropDuplicatesWithinWatermark(["seq"])
-    rejected = msg.rejected_messages(parsed).dropDuplicatesWithinWatermark(["msg_offset"])
-    return [
-        _start(
-            valid.writeStream.format("parquet").option("path", telemetry_dir),
-            checkpoint_dir + "/valid",
-            available_now,
-            state_partitions,
-        ),
-        _start(
-            rejected.writeStream.format("parquet").option("path", quarantine_dir),
-            checkpoint_dir + "/rejected",
-            available_now,
-            state_partitions,
-        ),
-    ]
+    writer = raw_messages.writeStream.foreachBatch(message_ingest_writer(telemetry_dir, quarantine_dir))
+    return _start(writer, checkpoint_dir, available_now)
 
 
 def start_message_monitoring(

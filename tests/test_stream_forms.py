@@ -66,8 +66,11 @@ def test_feed_alert_stream_equals_batch_without_late_rows(spark):
     assert sorted(streamed.collect()) == sorted(batch.collect())
 
 
-def test_message_ingest_stream_keeps_one_copy_across_batches_and_restarts(spark):
+def test_message_ingest_stream_stores_each_message_once_across_restarts(spark):
     messages = read_messages(spark, table_path(_data("odd"), "telemetry_messages"))
+    # A third of the log partitions is read two hours behind the others.
+    behind = F.when(F.col("partition_id") % 3 == 0, F.expr("received_at - INTERVAL 2 HOURS"))
+    messages = messages.withColumn("received_at", F.coalesce(behind, "received_at"))
     work = _slices(spark, messages, "msg_offset", schemas.TELEMETRY_MESSAGES, 4)
     files = sorted(os.listdir(work + "/feed"))
     # Start with half the files, stop, then resume with all of them.
@@ -80,11 +83,11 @@ def test_message_ingest_stream_keeps_one_copy_across_batches_and_restarts(spark)
         os.link(f"{work}/feed/{f}", f"{work}/live/{f}")
     raw = sj.read_stream(spark, work + "/live", schemas.TELEMETRY_MESSAGES)
     sj.await_all(sj.start_message_ingest(raw, work + "/telemetry", work + "/quarantine", work + "/ckpt"))
-    got = spark.read.parquet(work + "/telemetry")
+    got = spark.read.parquet(work + "/telemetry").drop("batch", "hour", "partition_id")
     expected = msg.ingest_messages(messages)
     assert sorted(got.collect()) == sorted(expected.select(*got.columns).collect())
-    rejected = spark.read.parquet(work + "/quarantine")
-    assert rejected.count() == rejected.select("msg_offset").distinct().count()
+    rejected = spark.read.parquet(work + "/quarantine").drop("batch", "hour")
+    assert got.count() + rejected.count() == messages.select("msg_offset").distinct().count()
     assert sorted(rejected.collect()) == sorted(msg.quarantine_messages(messages).select(*rejected.columns).collect())
 
 
