@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rackwatch.llm.components import connected_components
-from rackwatch.llm.similar_sets import candidate_clusters, cluster_links
+from rackwatch.llm.similar_sets import Keep, candidate_clusters, cluster_links
 from rackwatch.llm.storage import saved
 from rackwatch.llm.text import distinct, mix, shingles, words_of
 from rackwatch.operators.membership import keep_members
@@ -100,19 +100,22 @@ def _measured(docs: DataFrame, words: int) -> DataFrame:
 
     def measure(batches):
         for rows in batches:
-            sets = list(shingle_sets(rows.text, words))
-            content = [int(np.sum(s * (s >> np.uint64(1)), dtype=np.uint64).view(np.int64)) for s in sets]
-            yield pd.DataFrame({"doc_id": rows.doc_id, "n_shingles": [len(s) for s in sets], "content": content})
+            found = [
+                (len(s), int(np.sum(s * (s >> np.uint64(1)), dtype=np.uint64).view(np.int64)))
+                for s in shingle_sets(rows.text, words)
+            ]
+            sizes, content = zip(*found) if found else ((), ())
+            yield pd.DataFrame({"doc_id": rows.doc_id, "n_shingles": sizes, "content": content})
 
     return docs.mapInPandas(measure, "doc_id long, n_shingles long, content long")
 
 
-def _signed(docs: DataFrame, words: int, percent: int) -> DataFrame:
-    """Signatures of each document's set."""
+def _signed(keep: Keep, docs: DataFrame, words: int, percent: int) -> DataFrame:
+    """Those signatures of each document's set that are to be kept."""
 
     def sign(batches):
         for rows in batches:
-            found = [_signatures(s, percent).view(np.int64) for s in shingle_sets(rows.text, words)]
+            found = [keep(_signatures(s, percent).view(np.int64)) for s in shingle_sets(rows.text, words)]
             yield pd.DataFrame({"id": rows.doc_id, "signatures": found})
 
     return docs.mapInPandas(sign, "id long, signatures array<long>")
@@ -137,7 +140,7 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> Dat
     # One document stands for all with an equal set. Signatures outweigh the texts, so they
     # are computed where they are needed and never stored.
     firsts = keep_members(docs, same.withColumnRenamed("id", "doc_id"), "doc_id")
-    near = candidate_clusters(_signed(firsts, words, percent))
+    near = candidate_clusters(partial(_signed, docs=firsts, words=words, percent=percent))
     clusters = saved(near.join(same.select("id", "size"), "id"), "candidate-clusters")
     texts = keep_members(docs, clusters.withColumnRenamed("id", "doc_id"), "doc_id").toDF("id", "text")
     links = cluster_links(texts, clusters, partial(shingle_sets, words=words), percent)

@@ -9,6 +9,7 @@ checked exactly. Distributed union-find joins the similar ones.
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -17,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rackwatch.llm.components import connected_components
-from rackwatch.llm.similar_sets import candidate_clusters, cluster_links
+from rackwatch.llm.similar_sets import candidate_clusters, cluster_links, kept_signatures
 from rackwatch.llm.storage import saved
 from rackwatch.llm.text import distinct, inverse_powers, mix, powers
 from rackwatch.operators.membership import keep_members
@@ -143,7 +144,7 @@ def duplicate_lines(docs: DataFrame) -> DataFrame:
     lines = saved(_marked(docs), "line-signatures")
     first = F.min(F.struct("doc_id", "line")).alias("first")
     sizes = lines.select("id", "size").distinct()
-    clusters = saved(candidate_clusters(lines).join(sizes, "id"), "line-clusters")
+    clusters = saved(candidate_clusters(partial(kept_signatures, lines)).join(sizes, "id"), "line-clusters")
     links = cluster_links(_texts(docs, lines, clusters), clusters, line_sets, PERCENT)
     linked = connected_components(links, "a", "b").toDF("id", "component")
 

@@ -30,37 +30,56 @@ FILTER_SIZE = 1 << 22
 SetsOf = Callable[[Iterable[str | None]], Iterator[np.ndarray]]
 
 
-def _worth_joining(signed: DataFrame, shared: DataFrame) -> DataFrame:
-    """``signed`` with only those signatures that may be among the ``shared`` ones.
+class SharedSignatures:
+    """Drops the signatures that occur once, before they are joined.
 
     The shared signatures are folded into a table of FILTER_SIZE flags, which
-    has the same size for any amount of data. Most signatures occur once and
-    are dropped before the join; a flag set by another signature costs a row in
-    the join and changes nothing.
+    has the same size for any amount of data. A flag set by another signature
+    costs a row in the join and changes nothing.
     """
-    flags = np.zeros(FILTER_SIZE, bool)
-    place = F.pmod("signature", F.lit(FILTER_SIZE)).cast("int").alias("place")
-    flags[shared.select(place).distinct().toPandas().place.to_numpy(dtype=np.int64)] = True
-    packed = signed.sparkSession.sparkContext.broadcast(np.packbits(flags))
 
-    def keep(batches):
-        flags = np.unpackbits(packed.value).astype(bool)
+    def __init__(self, shared: DataFrame) -> None:
+        flags = np.zeros(FILTER_SIZE, bool)
+        place = F.pmod("signature", F.lit(FILTER_SIZE)).cast("int").alias("place")
+        flags[shared.select(place).distinct().toPandas().place.to_numpy(dtype=np.int64)] = True
+        self.packed = shared.sparkSession.sparkContext.broadcast(np.packbits(flags))
+        self.flags = None
+
+    def __call__(self, signatures: np.ndarray) -> np.ndarray:
+        if self.flags is None:
+            self.flags = np.unpackbits(self.packed.value).astype(bool)
+        return signatures[self.flags[signatures % FILTER_SIZE]]
+
+
+Keep = Callable[[np.ndarray], np.ndarray]
+
+
+def every_signature(signatures: np.ndarray) -> np.ndarray:
+    return signatures
+
+
+def kept_signatures(signed: DataFrame, keep: Keep) -> DataFrame:
+    """A stored table of (id, signatures) with only the signatures to keep."""
+    if keep is every_signature:
+        return signed.select("id", "signatures")
+
+    def choose(batches):
         for rows in batches:
-            kept = [s[flags[s % FILTER_SIZE]] for s in rows.signatures]
-            yield pd.DataFrame({"id": rows.id, "signatures": kept})
+            yield pd.DataFrame({"id": rows.id, "signatures": [keep(s) for s in rows.signatures]})
 
-    return signed.select("id", "signatures").mapInPandas(keep, "id long, signatures array<long>")
+    return signed.select("id", "signatures").mapInPandas(choose, "id long, signatures array<long>")
 
 
-def candidate_clusters(signed: DataFrame) -> DataFrame:
+def candidate_clusters(signed: Callable[[Keep], DataFrame]) -> DataFrame:
     """Connects ids that share a signature; returns (id, cluster) for those that share any.
 
-    ``signed`` holds (id, signatures). Each signature links its ids to the smallest one.
+    ``signed`` gives (id, signatures) with only the signatures to keep. Each
+    signature links its ids to the smallest one.
     """
-    marks = signed.select("id", F.explode("signatures").alias("signature"))
+    marks = signed(every_signature).select("id", F.explode("signatures").alias("signature"))
     hubs = marks.groupBy("signature").agg(F.min("id").alias("hub"), F.max("id").alias("last")).where("hub < last")
     shared = saved(hubs.select("signature", "hub"), "shared-signatures")
-    members = _worth_joining(signed, shared).select("id", F.explode("signatures").alias("signature"))
+    members = signed(SharedSignatures(shared)).select("id", F.explode("signatures").alias("signature"))
     near = connected_components(members.join(shared, "signature"), "id", "hub")
     return near.unionByName(near.select(F.col("component").alias("node"), "component").distinct()).toDF("id", "cluster")
 
