@@ -17,11 +17,12 @@ from itertools import combinations
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rackwatch.llm.components import connected_components
-from rackwatch.llm.similar_sets import Keep, candidate_clusters, cluster_links
+from rackwatch.llm.similar_sets import candidate_clusters, cluster_links
 from rackwatch.llm.storage import saved
 from rackwatch.llm.text import distinct, mix, shingles, words_of
 from rackwatch.operators.membership import keep_members
@@ -110,15 +111,11 @@ def _measured(docs: DataFrame, words: int) -> DataFrame:
     return docs.mapInPandas(measure, "doc_id long, n_shingles long, content long")
 
 
-def _signed(keep: Keep, docs: DataFrame, words: int, percent: int) -> DataFrame:
-    """Those signatures of each document's set that are to be kept."""
-
-    def sign(batches):
-        for rows in batches:
-            found = [keep(_signatures(s, percent).view(np.int64)) for s in shingle_sets(rows.text, words)]
-            yield pd.DataFrame({"id": rows.doc_id, "signatures": found})
-
-    return docs.mapInPandas(sign, "id long, signatures array<long>")
+def _signed(batch: pa.RecordBatch, words: int, percent: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Signatures of each document's set, with its id for each."""
+    for doc_id, elements in zip(batch.column("doc_id").to_pylist(), shingle_sets(batch.column("text").to_pylist(), words)):
+        found = _signatures(elements, percent)
+        yield found, np.full(len(found), doc_id, np.int64)
 
 
 def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
@@ -137,10 +134,10 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> Dat
     same = filled.groupBy("content").agg(F.min("doc_id").alias("id"), F.max("n_shingles").alias("size"))
     same = saved(same, "distinct-sets")
 
-    # One document stands for all with an equal set. Signatures outweigh the texts, so they
-    # are computed where they are needed and never stored.
+    # One document stands for all with an equal set.
     firsts = keep_members(docs, same.withColumnRenamed("id", "doc_id"), "doc_id")
-    near = candidate_clusters(partial(_signed, docs=firsts, words=words, percent=percent))
+    elements = same.agg(F.coalesce(F.sum("size"), F.lit(0))).first()[0]
+    near = candidate_clusters(firsts, partial(_signed, words=words, percent=percent), elements)
     clusters = saved(near.join(same.select("id", "size"), "id"), "candidate-clusters")
     texts = keep_members(docs, clusters.withColumnRenamed("id", "doc_id"), "doc_id").toDF("id", "text")
     links = cluster_links(texts, clusters, partial(shingle_sets, words=words), percent)

@@ -9,16 +9,16 @@ checked exactly. Distributed union-find joins the similar ones.
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
-from functools import partial
 from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rackwatch.llm.components import connected_components
-from rackwatch.llm.similar_sets import candidate_clusters, cluster_links, kept_signatures
+from rackwatch.llm.similar_sets import candidate_clusters, cluster_links
 from rackwatch.llm.storage import saved
 from rackwatch.llm.text import distinct, inverse_powers, mix, powers
 from rackwatch.operators.membership import keep_members
@@ -124,6 +124,12 @@ def _marked(docs: DataFrame) -> DataFrame:
     )
 
 
+def _signed(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """All band keys of a batch of lines, with the id of the line for each."""
+    keys = batch.column("signatures").flatten().to_numpy(zero_copy_only=False)
+    yield keys.view(np.uint64), np.repeat(batch.column("id").to_numpy(zero_copy_only=False), BANDS)
+
+
 def _texts(docs: DataFrame, lines: DataFrame, clusters: DataFrame) -> DataFrame:
     """Text of one occurrence of each line in a cluster."""
     places = lines.join(clusters.select("id"), "id", "left_semi").groupBy("id").agg(F.min(F.struct("doc_id", "line")).alias("at"))
@@ -144,7 +150,8 @@ def duplicate_lines(docs: DataFrame) -> DataFrame:
     lines = saved(_marked(docs), "line-signatures")
     first = F.min(F.struct("doc_id", "line")).alias("first")
     sizes = lines.select("id", "size").distinct()
-    clusters = saved(candidate_clusters(partial(kept_signatures, lines)).join(sizes, "id"), "line-clusters")
+    near = candidate_clusters(lines.select("id", "signatures"), _signed, BANDS * lines.count())
+    clusters = saved(near.join(sizes, "id"), "line-clusters")
     links = cluster_links(_texts(docs, lines, clusters), clusters, line_sets, PERCENT)
     linked = connected_components(links, "a", "b").toDF("id", "component")
 

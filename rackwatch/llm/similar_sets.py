@@ -13,6 +13,7 @@ from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -24,63 +25,74 @@ SKETCH_WORDS = 16
 # Sets compared in one task: two blocks of about this many elements each.
 BLOCK_SIZE = 2_000_000
 
-# Flags that tell which signatures occur more than once: 2**22 of them, sent as half a megabyte.
-FILTER_SIZE = 1 << 22
+# Signatures that one task gathers before it passes them on, and that one group of the exchange should hold.
+SIGNATURES_HELD = 1_000_000
 
 SetsOf = Callable[[Iterable[str | None]], Iterator[np.ndarray]]
+SignaturesOf = Callable[[pa.RecordBatch], Iterator[tuple[np.ndarray, np.ndarray]]]
 
+_PACKED = "bucket long, signatures binary, ids binary"
 
-class SharedSignatures:
-    """Drops the signatures that occur once, before they are joined.
 
-    The shared signatures are folded into a table of FILTER_SIZE flags, which
-    has the same size for any amount of data. A flag set by another signature
-    costs a row in the join and changes nothing.
-    """
-
-    def __init__(self, shared: DataFrame) -> None:
-        flags = np.zeros(FILTER_SIZE, bool)
-        place = F.pmod("signature", F.lit(FILTER_SIZE)).cast("int").alias("place")
-        flags[shared.select(place).distinct().toPandas().place.to_numpy(dtype=np.int64)] = True
-        self.packed = shared.sparkSession.sparkContext.broadcast(np.packbits(flags))
-        self.flags = None
-
-    def __call__(self, signatures: np.ndarray) -> np.ndarray:
-        if self.flags is None:
-            self.flags = np.unpackbits(self.packed.value).astype(bool)
-        return signatures[self.flags[signatures % FILTER_SIZE]]
-
-
-Keep = Callable[[np.ndarray], np.ndarray]
-
-
-def every_signature(signatures: np.ndarray) -> np.ndarray:
-    return signatures
-
-
-def kept_signatures(signed: DataFrame, keep: Keep) -> DataFrame:
-    """A stored table of (id, signatures) with only the signatures to keep."""
-    if keep is every_signature:
-        return signed.select("id", "signatures")
-
-    def choose(batches):
-        for rows in batches:
-            yield pd.DataFrame({"id": rows.id, "signatures": [keep(s) for s in rows.signatures]})
-
-    return signed.select("id", "signatures").mapInPandas(choose, "id long, signatures array<long>")
+def _hubs(signatures: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Distinct signatures with the smallest id of each, and distinct links of the other ids to it."""
+    order = np.argsort(signatures)
+    signatures, ids = signatures[order], ids[order]
+    starts = np.flatnonzero(np.append(True, signatures[1:] != signatures[:-1]))
+    hubs = np.minimum.reduceat(ids, starts)
+    hub = np.repeat(hubs, np.diff(np.append(starts, len(ids))))
+    linked = np.flatnonzero(ids != hub)
+    linked = linked[np.lexsort((hub[linked], ids[linked]))]
+    a, b = ids[linked], hub[linked]
+    fresh = np.append(True, (a[1:] != a[:-1]) | (b[1:] != b[:-1])) if len(a) else np.empty(0, bool)
+    return signatures[starts], hubs, a[fresh], b[fresh]
 
 
-def candidate_clusters(signed: Callable[[Keep], DataFrame]) -> DataFrame:
+def candidate_clusters(items: DataFrame, signatures_of: SignaturesOf, expected: int) -> DataFrame:
     """Connects ids that share a signature; returns (id, cluster) for those that share any.
 
-    ``signed`` gives (id, signatures) with only the signatures to keep. Each
-    signature links its ids to the smallest one.
+    ``signatures_of`` gives aligned arrays of signatures (unsigned) and ids for
+    a batch of items. ``expected``, a rough number of signatures in all, sets
+    how many groups they are dealt into, by range. Tasks pass signatures on in
+    packed arrays, each once with its smallest id, so a frequent one costs a
+    group no more than one entry for each array. Links found on the way travel
+    in groups of their own, below zero.
     """
-    marks = signed(every_signature).select("id", F.explode("signatures").alias("signature"))
-    hubs = marks.groupBy("signature").agg(F.min("id").alias("hub"), F.max("id").alias("last")).where("hub < last")
-    shared = saved(hubs.select("signature", "hub"), "shared-signatures")
-    members = signed(SharedSignatures(shared)).select("id", F.explode("signatures").alias("signature"))
-    near = connected_components(members.join(shared, "signature"), "id", "hub")
+    buckets = max(1, expected // SIGNATURES_HELD)
+
+    def packed(held: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
+        signatures, hubs, ids, linked = _hubs(*map(np.concatenate, zip(*held)))
+        bucket = ((signatures >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)).astype(np.int64)
+        edges = np.append(np.flatnonzero(np.append(True, bucket[1:] != bucket[:-1])), len(bucket))
+        rows = [(int(bucket[a]), signatures[a:b].tobytes(), hubs[a:b].tobytes()) for a, b in zip(edges, edges[1:])]
+        if len(ids):
+            rows.append((-1 - int(signatures.sum()) % buckets, ids.tobytes(), linked.tobytes()))
+        types = (pa.int64(), pa.binary(), pa.binary())
+        columns = [pa.array(column, kind) for column, kind in zip(zip(*rows), types)]
+        return pa.RecordBatch.from_arrays(columns, ["bucket", "signatures", "ids"])
+
+    def pack(batches):
+        held, size = [], 0
+        for batch in batches:
+            for signatures, ids in signatures_of(batch):
+                if len(ids):
+                    held.append((signatures, ids))
+                    size += len(ids)
+                if size >= SIGNATURES_HELD:
+                    yield packed(held)
+                    held, size = [], 0
+        if held:
+            yield packed(held)
+
+    def link(rows: pa.Table) -> pa.Table:
+        found = rows.column("bucket")[0].as_py() < 0
+        first = np.frombuffer(b"".join(rows.column("signatures").to_pylist()), np.int64 if found else np.uint64)
+        second = np.frombuffer(b"".join(rows.column("ids").to_pylist()), np.int64)
+        a, b = (first, second) if found else _hubs(first, second)[2:]
+        return pa.table({"id": a, "hub": b})
+
+    links = items.mapInArrow(pack, _PACKED).groupBy("bucket").applyInArrow(link, "id long, hub long")
+    near = connected_components(links, "id", "hub")
     return near.unionByName(near.select(F.col("component").alias("node"), "component").distinct()).toDF("id", "cluster")
 
 
