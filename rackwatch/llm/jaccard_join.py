@@ -5,7 +5,7 @@ elements compared with their sizes. Sets are banded by size. For each band the
 range of element hashes is cut into parts, and each part into sub-parts; a
 signature stands for a set's elements in all but a few sub-parts of one part.
 There are so many parts that two similar sets always agree in at least one
-signature, so no link is lost. Documents that share signatures form candidate
+signature, so from EXACT_FROM percent on no link is lost. Documents that share signatures form candidate
 clusters, within which links are checked exactly, block by block.
 """
 
@@ -29,8 +29,11 @@ from rackwatch.operators.membership import keep_members
 
 BAND_RATIO = 1.5
 
-# A signature of fewer elements than this says little; see _signatures.
-WEAK = 3
+# From this similarity on, no link is lost. Below it, signatures of fewer than WEAK elements
+# would bring most of a corpus together, and are left out. Sets of similarity 0.8 are then still
+# found with a chance of 0.99 or more, by trials on random sets.
+EXACT_FROM = 90
+WEAK = 5
 
 
 def most_different(total: int, percent: int) -> int:
@@ -44,8 +47,11 @@ def _plan(band: int, percent: int) -> tuple[int, int, np.ndarray, int]:
     differ = most_different(2 * int(BAND_RATIO ** (band + 1)), percent)
     if differ < 8:
         parts, split, missing, spare = 1, differ + 3, differ, 0
+    elif differ < 24 and percent < EXACT_FROM:
+        parts, split, missing, spare = 1, differ + 2, differ, 0
     else:
-        parts, split, missing, spare = differ // 2 + 2, 3, 1, 1
+        spare = max(1, differ // 6)
+        parts, split, missing = differ // 2 + 1 + spare, 3, 1
     chosen = list(combinations(range(split), split - missing))
     choice = np.zeros((len(chosen), split), np.uint64)
     for row, kept in enumerate(chosen):
@@ -68,9 +74,9 @@ def _bands(size: int, percent: int) -> list[int]:
 def _signatures(elements: np.ndarray, percent: int) -> np.ndarray:
     """Signatures of a sorted set of hashes.
 
-    Signatures of very few elements would bring unrelated sets together. Bands
-    have one part more than similar sets need to agree in, so a set with weak
-    signatures in one part only can do without them.
+    Signatures of few elements bring unrelated sets together. Similar sets agree
+    in more parts than there are spare ones, so each set can do without the
+    weakest signatures of that many parts.
     """
     found = []
     sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(elements, dtype=np.uint64)])
@@ -83,11 +89,10 @@ def _signatures(elements: np.ndarray, percent: int) -> np.ndarray:
         counts = np.diff(edges).astype(np.uint64).reshape(parts, split) @ choice.T
         names = np.arange(counts.size, dtype=np.uint64).reshape(counts.shape) + np.uint64(band << 40)
         values = mix(content @ choice.T + mix(names))
-        weak = counts < WEAK
-        if spare and weak.any(axis=1).sum() <= spare:
-            found.append(values[~weak])
-        else:
-            found.append(values.ravel())
+        enough = np.sort(counts.min(axis=1))[spare]
+        if spare and percent < EXACT_FROM:
+            enough = max(enough, WEAK)
+        found.append(values[counts >= enough])
     return np.concatenate(found) if found else np.empty(0, np.uint64)
 
 
