@@ -5,7 +5,7 @@ elements compared with their sizes. Sets are banded by size. For each band the
 range of element hashes is cut into parts, and each part into sub-parts; a
 signature stands for a set's elements in all but a few sub-parts of one part.
 There are so many parts that two similar sets always agree in at least one
-signature, so from EXACT_FROM percent on no link is lost. Documents that share signatures form candidate
+signature, so no link is lost. Documents that share signatures form candidate
 clusters, within which links are checked exactly, block by block.
 """
 
@@ -27,13 +27,11 @@ from rackwatch.llm.storage import saved
 from rackwatch.llm.text import distinct, mix, shingles, words_of
 from rackwatch.operators.membership import keep_members
 
-BAND_RATIO = 1.5
-
-# From this similarity on, no link is lost. Below it, signatures of fewer than WEAK elements
-# would bring most of a corpus together, and are left out. Sets of similarity 0.8 are then still
-# found with a chance of 0.99 or more, by trials on random sets.
-EXACT_FROM = 90
-WEAK = 5
+# Shingles are counted in this many slots, by their hash. Those of a slot with COMMON more
+# than the average, as a share of all documents, count as common.
+SLOT_BITS = 18
+COMMON = 0.001
+RARE_WEIGHT = 64
 
 
 def most_different(total: int, percent: int) -> int:
@@ -41,14 +39,17 @@ def most_different(total: int, percent: int) -> int:
     return (100 - percent) * total // (100 + percent)
 
 
+def _largest(band: int, percent: int) -> int:
+    """Largest set size of a band. Sets can be linked within a band and with the next one only."""
+    return int((100 / percent) ** (band + 1))
+
+
 @lru_cache(maxsize=1024)
 def _plan(band: int, percent: int) -> tuple[int, int, np.ndarray, int]:
     """Parts, sub-parts, chosen sub-parts of each signature, and spare parts of a size band."""
-    differ = most_different(2 * int(BAND_RATIO ** (band + 1)), percent)
+    differ = most_different(2 * _largest(band, percent), percent)
     if differ < 8:
         parts, split, missing, spare = 1, differ + 3, differ, 0
-    elif differ < 24 and percent < EXACT_FROM:
-        parts, split, missing, spare = 1, differ + 2, differ, 0
     else:
         spare = max(1, differ // 6)
         parts, split, missing = differ // 2 + 1 + spare, 3, 1
@@ -66,36 +67,58 @@ def _bands(size: int, percent: int) -> list[int]:
     """
     if not most_different(2 * size + 1, percent):
         return []
-    band = int(np.log(size) / np.log(BAND_RATIO))
-    band += (int(BAND_RATIO ** (band + 1)) < size) - (band > 0 and int(BAND_RATIO**band) >= size)
-    return [band, band + 1] if 100 * size >= percent * (int(BAND_RATIO ** (band + 1)) + 1) else [band]
+    band = int(np.log(size) / np.log(100 / percent))
+    band += (_largest(band, percent) < size) - (band > 0 and _largest(band - 1, percent) >= size)
+    return [band, band + 1] if 100 * size >= percent * (_largest(band, percent) + 1) else [band]
 
 
-def _signatures(elements: np.ndarray, percent: int) -> np.ndarray:
-    """Signatures of a sorted set of hashes.
+def _signatures(elements: np.ndarray, common: np.ndarray, percent: int) -> np.ndarray:
+    """Signatures of a sorted set of hashes; ``common`` says for each slot if its shingles are common.
 
-    Signatures of few elements bring unrelated sets together. Similar sets agree
-    in more parts than there are spare ones, so each set can do without the
-    weakest signatures of that many parts.
+    Signatures of few or common elements bring unrelated sets together. Similar
+    sets agree in more parts than there are spare ones, so each set can do
+    without the weakest signatures of that many parts: of the signatures that two
+    sets share, both keep the strongest.
     """
     found = []
     sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(elements, dtype=np.uint64)])
+    weights = np.where(common[_slots(elements)], 1, RARE_WEIGHT)
+    weights = np.concatenate([np.zeros(1, np.uint64), np.cumsum(weights, dtype=np.uint64)])
     for band in _bands(len(elements), percent):
         parts, split, choice, spare = _plan(band, percent)
         width = np.uint64(2**64 // (parts * split) + 1)
         edges = np.searchsorted(elements, np.arange(1, parts * split, dtype=np.uint64) * width)
         edges = np.concatenate([[0], edges, [len(elements)]])
         content = (sums[edges[1:]] - sums[edges[:-1]]).reshape(parts, split)
-        counts = np.diff(edges).astype(np.uint64).reshape(parts, split) @ choice.T
-        names = np.arange(counts.size, dtype=np.uint64).reshape(counts.shape) + np.uint64(band << 40)
+        strength = (weights[edges[1:]] - weights[edges[:-1]]).reshape(parts, split) @ choice.T
+        names = np.arange(strength.size, dtype=np.uint64).reshape(strength.shape) + np.uint64(band << 40)
         values = mix(content @ choice.T + mix(names))
-        enough = np.sort(counts.min(axis=1))[spare]
-        if spare and percent < EXACT_FROM:
-            enough = max(enough, WEAK)
-        found.append(values[counts >= enough])
+        found.append(values[strength >= np.sort(strength.min(axis=1))[spare]])
     return np.concatenate(found) if found else np.empty(0, np.uint64)
 
 
+def _slots(elements: np.ndarray) -> np.ndarray:
+    return (elements & np.uint64(2**SLOT_BITS - 1)).astype(np.int64)
+
+
+def _common_slots(docs: DataFrame, words: int, n_docs: int, elements: int) -> np.ndarray:
+    """Says for each slot if its shingles are common. All documents are counted; the result has a fixed size."""
+
+    def count(batches):
+        seen = np.zeros(2**SLOT_BITS, np.int64)
+        for rows in batches:
+            for found in shingle_sets(rows.text, words):
+                np.add.at(seen, _slots(found), 1)
+        slots = np.flatnonzero(seen)
+        yield pd.DataFrame({"slot": slots, "n": seen[slots]})
+
+    counts = docs.mapInPandas(count, "slot int, n long").groupBy("slot").agg(F.sum("n").alias("n"))
+    common = np.zeros(2**SLOT_BITS, bool)
+    often = elements / 2**SLOT_BITS + COMMON * n_docs + 10
+    common[[row.slot for row in counts.where(F.col("n") > often).select("slot").toLocalIterator()]] = True
+    return common
+
+
 def shingle_sets(texts: Iterable[str | None], words: int) -> Iterator[np.ndarray]:
     """Sorted distinct shingle hashes of each text."""
     return (distinct(shingles(hashes, words)) for hashes in words_of(texts))
@@ -116,10 +139,10 @@ def _measured(docs: DataFrame, words: int) -> DataFrame:
     return docs.mapInPandas(measure, "doc_id long, n_shingles long, content long")
 
 
-def _signed(batch: pa.RecordBatch, words: int, percent: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def _signed(batch: pa.RecordBatch, common: np.ndarray, words: int, percent: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Signatures of each document's set, with its id for each."""
     for doc_id, elements in zip(batch.column("doc_id").to_pylist(), shingle_sets(batch.column("text").to_pylist(), words)):
-        found = _signatures(elements, percent)
+        found = _signatures(elements, common, percent)
         yield found, np.full(len(found), doc_id, np.int64)
 
 
@@ -141,8 +164,10 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> Dat
 
     # One document stands for all with an equal set.
     firsts = keep_members(docs, same.withColumnRenamed("id", "doc_id"), "doc_id")
+    n_docs, counted = sized.agg(F.count("*"), F.coalesce(F.sum("n_shingles"), F.lit(0))).first()
+    common = _common_slots(docs, words, n_docs, counted)
     elements = same.agg(F.coalesce(F.sum("size"), F.lit(0))).first()[0]
-    near = candidate_clusters(firsts, partial(_signed, words=words, percent=percent), elements)
+    near = candidate_clusters(firsts, partial(_signed, common=common, words=words, percent=percent), elements)
     clusters = saved(near.join(same.select("id", "size"), "id"), "candidate-clusters")
     texts = keep_members(docs, clusters.withColumnRenamed("id", "doc_id"), "doc_id").toDF("id", "text")
     links = cluster_links(texts, clusters, partial(shingle_sets, words=words), percent)

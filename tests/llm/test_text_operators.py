@@ -144,6 +144,22 @@ def test_similarity_join_finds_every_link(spark, size, percent):
     assert [got[i].component_id for i in range(len(texts))] == brute_components(sets, percent)
 
 
+@pytest.mark.parametrize("percent", [60, 80, 90])
+def test_the_most_different_linked_sets_share_a_signature(percent):
+    rng = np.random.default_rng(percent)
+    for size in [*range(1, 60), *range(60, 2000, 37)]:
+        common = rng.random(2**jaccard_join.SLOT_BITS) < rng.choice([0, 0.3, 0.9, 1])
+        for share in (0, 0.5, 1):
+            # ``own`` of the first set's elements are missing from the second, which has ``other`` more.
+            differ = max(d for d in range(size + 1) if 100 * (size - round(d * share)) >= percent * (size + d - round(d * share)))
+            own = round(differ * share)
+            pool = rng.integers(0, 2**64, size + differ - own, dtype=np.uint64)
+            first, second = np.sort(pool[:size]), np.sort(pool[own:])
+            if differ:
+                kept = [jaccard_join._signatures(x, common, percent) for x in (first, second)]
+                assert len(np.intersect1d(*kept)), (size, own, differ)
+
+
 def test_blocks_of_a_large_cluster_give_the_same_groups(spark, monkeypatch):
     from rackwatch.llm import similar_sets
 
