@@ -23,7 +23,8 @@ from rackwatch.llm.storage import saved
 from rackwatch.llm.text import distinct, inverse_powers, mix, powers
 from rackwatch.operators.membership import keep_members
 
-SHINGLE_CHARS = 9
+# A changed character alters up to this many shingles, so that short lines need short ones.
+SHINGLE_CHARS = 5
 PERCENT = 80
 
 # Lines of similarity 0.8 agree in at least one of 16 bands of 6 with a chance of 0.99, and

@@ -196,6 +196,14 @@ def test_fuzzy_lines(spark):
     assert cleaned == {0: texts[0], 1: "second\n\n", 2: "third words", 3: None, 4: ""}
 
 
+def test_short_lines_that_differ_by_a_word(spark):
+    # Invented lines: one pair differs by a short word, the other by half a line.
+    texts = ["The night train to Hamburg leaves at 9 from platform four", "The night train to Hamburg leaves at 8 from platform four"]
+    texts += ["Please keep the door of the boat house shut", "Please keep the door to the boat house shut at all times when it rains"]
+    got = {r.doc_id: r.dropped for r in line_dedup.duplicate_lines(documents(spark, texts)).collect()}
+    assert got == {0: [], 1: [0], 2: [], 3: []}
+
+
 def test_secret_forms(spark):
     # Invented credentials.
     texts = [None, "api_key = 'abcd1234' é AKIAABCDEFGHIJKL password: short", "x " + "0f" * 20, "secret=token : abcdefghij"]
