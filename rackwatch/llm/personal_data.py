@@ -1,12 +1,13 @@
 """Personal data in texts: exact patterns, and further spans found by weak supervision.
 
 E-mail addresses, IP addresses, payment cards and international phone numbers
-that follow their exact form are always reported. Other runs of digits may be
-personal as well. Several weak labelers vote on each run: its shape (regular
-expressions), its first digits (a gazetteer of issuers and area codes), a check
-digit, and the words before it (context). Expectation-maximisation estimates from
-the votes alone how far each labeler can be trusted, and the resulting chances
-train a small logistic classifier that decides on the runs.
+that follow their exact form are always reported, also where only their
+neighbours hide it. Other runs of digits may be personal as well. Several weak
+labelers vote on each run: its shape (regular expressions), its first digits (a
+gazetteer of issuers and area codes), a check digit, and the words before it
+(context). Expectation-maximisation estimates from the votes alone how far each
+labeler can be trusted, and the resulting chances train a small logistic
+classifier that decides on the runs.
 """
 
 from __future__ import annotations
@@ -34,8 +35,19 @@ _IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 
-_SHAPE = re.compile(r"(?:\(?[0-9]{3}\)?[ .-][0-9]{3}[ .-][0-9]{4}|[0-9]{3}-[0-9]{2}-[0-9]{4}|[0-9]{4}([ -])[0-9]{4}\1[0-9]{4}\1[0-9]{4})")
+_SHAPE = re.compile(r"(?:(?:\+[0-9]{1,3}[ .-])?\(?[0-9]{3}\)?[ .-][0-9]{3}[ .-][0-9]{4}|[0-9]{3}-[0-9]{2}-[0-9]{4}|[0-9]{4}([ -])[0-9]{4}\1[0-9]{4}\1[0-9]{4})")
 _PLAIN_COUNT = re.compile(r"[0-9]{1,3}(?:[ .][0-9]{3})+")
+# Numbers that are complete in themselves, whatever stands next to them: cards in groups, phone
+# numbers in groups, and long runs of digits, the shorter ones with a country or area code.
+_COMPLETE = re.compile(
+    r"(?<![0-9])(?:[0-9]{4}([ -])[0-9]{4}\1[0-9]{4}\1[0-9]{4}|3[47][0-9]{2}([ -])[0-9]{6}\2[0-9]{5}"
+    r"|(?:\+?[0-9]{1,3}[ .-])?\(?[0-9]{3}\)?[ .-][0-9]{3}[ .-][0-9]{4}|[0-9]{3}-[0-9]{2}-[0-9]{4}"
+    r"|[0-9]{13,}|(?:\+?\(?(?:[0-9]{1,3}|0[0-9]{3,4})\)?[ .-])?[0-9]{9,12})(?![0-9])"
+)
+_WORD = re.compile(r"[^ ]*[0-9][^ ]*")
+_AREA_CODE = re.compile(r"\(|0[1-9]")
+LEAST_DIGITS, MOST_DIGITS = 9, 19
+
 # First digits of the common card issuers, of national phone numbers, and of mobile numbers.
 _GAZETTEER = ("4", "51", "52", "53", "54", "55", "34", "37", "6011", "0", "15", "16", "17", "06", "07")
 _PERSONAL_CONTEXT = re.compile(
@@ -104,19 +116,57 @@ def votes(text: str, start: int, end: int) -> list[int]:
     digits = _digits(run)
     before = text[max(0, start - CONTEXT_CHARS) : start]
     shape = 1 if _SHAPE.fullmatch(run) else -1 if _PLAIN_COUNT.fullmatch(run) else 0
-    known = 1 if digits.startswith(_GAZETTEER) else -1
+    known = 1 if run[0] == "+" or digits.startswith(_GAZETTEER) else -1
     check = 0 if len(digits) < 13 else 1 if luhn(digits) else -1
     context = 1 if _PERSONAL_CONTEXT.search(before) else -1 if _OTHER_CONTEXT.search(before) else 0
     return [shape, known, check, context]
 
 
+def _grouped(text: str, low: int, high: int) -> Iterator[tuple[int, int]]:
+    """Tells apart numbers written in short groups: by a repeated pattern of groups, or else by area codes and length."""
+    words = [(*m.span(), len(_digits(m[0]))) for m in _WORD.finditer(text, low, high)]
+    sizes = [n for *_, n in words]
+    period = 0
+    for p in range(1, min(len(sizes) // 2, MOST_DIGITS) + 1):
+        if LEAST_DIGITS <= sum(sizes[:p]) <= MOST_DIGITS and len(sizes) % p == 0 and sizes[p:] == sizes[:-p]:
+            period = p
+            break
+    first = digits = 0
+    for i, (start, _, n) in enumerate(words):
+        new = i % period == 0 if period else digits >= LEAST_DIGITS and _AREA_CODE.match(text, start)
+        if i > first and (new or digits + n > MOST_DIGITS):
+            yield words[first][0], words[i - 1][1]
+            first, digits = i, 0
+        digits += n
+    if words:
+        yield words[first][0], words[-1][1]
+
+
 def number_runs(text: str, taken: list[tuple[int, int, int]]) -> Iterator[tuple[int, int]]:
-    """Runs of 9 to 19 digits, with single separators, that no exact span touches."""
-    for stretch in _STRETCH.finditer(text):
-        start = stretch.start()
-        end = start + len(stretch[0].rstrip(" ().-+"))
-        if 9 <= len(_digits(text[start:end])) <= 19 and not any(a < end and start < b for _, a, b in taken):
-            yield start, end
+    """Numbers of 9 to 19 digits outside the exact spans, each on its own where several stand side by side."""
+    pieces, free = [], 0
+    for start, end in sorted(span[1:] for span in taken):
+        if end > free:
+            pieces += [text[free:start], "\n" * (end - max(start, free))]
+            free = end
+    rest = "".join(pieces) + text[free:]
+    for stretch in _STRETCH.finditer(rest):
+        at, high = stretch.span()
+        if high - at < LEAST_DIGITS:
+            continue
+        found = []
+        for m in _COMPLETE.finditer(rest, at, high):
+            found += [*_grouped(rest, at, m.start()), m.span()]
+            at = m.end()
+        for start, end in [*found, *_grouped(rest, at, high)]:
+            end = start + len(rest[start:end].rstrip(" ().-+"))
+            if LEAST_DIGITS <= len(_digits(rest[start:end])) <= MOST_DIGITS:
+                yield start, end
+
+
+def has_exact_form(run: str) -> bool:
+    """Whether a number cut out of its surroundings follows an exact form as a whole."""
+    return any((start, end) == (0, len(run)) for _, start, end in exact_spans(run))
 
 
 class Supervision(NamedTuple):
@@ -158,12 +208,12 @@ def fit(patterns: np.ndarray, counts: np.ndarray) -> Supervision:
 def find_personal_data(docs: DataFrame) -> DataFrame:
     """Two arrays for each document: ``exact`` and ``more``, both of (form, start, end).
 
-    ``form`` numbers the kinds: email, ip, card, phone, then number for what the
-    classifier adds. Places are code points, ends are exclusive. Null texts have
+    ``form`` numbers the kinds: email, ip, card, phone, then number for what is
+    found besides. Places are code points, ends are exclusive. Null texts have
     no spans; repeated rows give repeated results.
     """
     span = "struct<form:int,start:int,end:int>"
-    voted = "struct<start:int,end:int,votes:array<int>>"
+    voted = "struct<start:int,end:int,votes:array<int>,certain:boolean>"
 
     def scan(batches):
         for rows in batches:
@@ -172,7 +222,10 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
                 text = text or ""
                 spans = exact_spans(text)
                 exact.append([{"form": k, "start": a, "end": b} for k, a, b in spans])
-                runs.append([{"start": a, "end": b, "votes": votes(text, a, b)} for a, b in number_runs(text, spans)])
+                runs.append([
+                    {"start": a, "end": b, "votes": votes(text, a, b), "certain": has_exact_form(text[a:b])}
+                    for a, b in number_runs(text, spans)
+                ])
             yield pd.DataFrame({"doc_id": rows.doc_id, "exact": exact, "runs": runs})
 
     schema = f"doc_id long, exact array<{span}>, runs array<{voted}>"
@@ -184,7 +237,7 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     weights = [float(w) for w in model.weights]
     margin = lambda run: sum((run["votes"][i] * w for i, w in enumerate(weights[1:])), F.lit(weights[0]))
     more = F.transform(
-        F.filter("runs", lambda run: margin(run) > 0),
+        F.filter("runs", lambda run: run["certain"] | (margin(run) > 0)),
         lambda run: F.struct(F.lit(len(KINDS)).alias("form"), run["start"].alias("start"), run["end"].alias("end")),
     )
     return found.select("doc_id", "exact", more.alias("more"))

@@ -230,6 +230,36 @@ def test_personal_data(spark):
     assert got[0].spans == "" and got[3].spans == ""
 
 
+def test_neighbours_do_not_hide_personal_data(spark):
+    # Invented numbers: two cards, and a phone number before an address.
+    texts = ["7536784127813050 4845168114407329", "+1 (826) 555-4081 190.137.223.204"]
+    got = {r.doc_id: r.spans for r in personal_data.personal_data_digests(documents(spark, texts)).collect()}
+    assert got == {0: "number:0:16,number:17:33", 1: "ip:18:33,number:0:17"}
+
+
+@pytest.mark.parametrize(
+    "numbers",
+    [
+        # Invented numbers.
+        ["7536784127813050", "4845168114407329"],
+        ["4111 1111 1111 1112", "4222 2222 2222 2223", "5105 1051 0510 5101"],
+        ["+1 (826) 555-4081", "190.137.223.204"],
+        ["826 555 4081", "843 555 7672", "826-555-4082"],
+        ["030 1234 5678", "040 8765 4321"],
+        ["30 1234 5678", "40 8765 4321", "89 1122 3344"],
+        ["01 23 45 67 89", "01 98 76 54 32"],
+        ["10.0.0.1", "0171 2345678", "10.0.0.2"],
+        ["1 8265554081"],
+        ["100 000 000 000"],
+    ],
+)
+def test_numbers_side_by_side_are_told_apart(numbers):
+    text = "See " + " ".join(numbers) + " there"
+    exact = personal_data.exact_spans(text)
+    found = [text[a:b] for a, b in personal_data.number_runs(text, exact)]
+    assert found == [n for n in numbers if n.count(".") < 3]
+
+
 def test_labeler_reliabilities_follow_agreement():
     rng = np.random.default_rng(2)
     truth = rng.random(4_000) < 0.5
