@@ -19,6 +19,7 @@ BLOCK = 16
 
 # Subwords clustered by their neighbours; all others are dealt to classes by frequency.
 CLUSTERED = 3_000
+NEIGHBOURS = 512
 STEPS = 400
 BATCH_BLOCKS = 256
 RATE = 0.01
@@ -50,19 +51,41 @@ def _window() -> tuple[np.ndarray, np.ndarray]:
     return np.clip(apart, 0, 2 * BLOCK - 1), apart >= 0
 
 
-def classes(sample: list[np.ndarray], counts: np.ndarray, seed: int = 3) -> np.ndarray:
-    """Groups subword ids by their neighbours in ``sample``; the end of a text has a class of its own."""
+def clustered(counts: np.ndarray) -> np.ndarray:
+    """Place of each subword id among those clustered by their neighbours, commonest first; -1 for others."""
+    order = np.argsort(-counts[:-1], kind="stable")[:CLUSTERED]
+    place = np.full(len(counts), -1)
+    place[order] = np.arange(len(order))
+    return place
+
+
+def _joined(texts: list[np.ndarray], end: int) -> np.ndarray:
+    """All texts in a row, with the end id before, between and after them."""
+    return np.concatenate([np.array([end]), *(part for ids in texts for part in (ids, [end]))]).astype(np.int64)
+
+
+def count_neighbours(texts: list[np.ndarray], place: np.ndarray) -> np.ndarray:
+    """How often each clustered subword precedes and follows each of the NEIGHBOURS commonest, as one flat table."""
+    at = place[_joined(texts, len(place) - 1)]
+    cells = []
+    for shift, a, b in ((0, at[:-1], at[1:]), (NEIGHBOURS, at[1:], at[:-1])):
+        known = (a >= 0) & (b >= 0) & (b < NEIGHBOURS)
+        cells.append(a[known] * 2 * NEIGHBOURS + b[known] + shift)
+    return np.bincount(np.concatenate(cells), minlength=(place.max() + 1) * 2 * NEIGHBOURS)
+
+
+def count_transitions(texts: list[np.ndarray], class_of: np.ndarray) -> np.ndarray:
+    """How often each class follows each other one, as one flat table; the end of a text also precedes it."""
+    at = class_of[_joined(texts, len(class_of) - 1)].astype(np.int64)
+    return np.bincount(at[:-1] * CLASSES + at[1:], minlength=(CLASSES + 1) * CLASSES)
+
+
+def classes(near: np.ndarray, counts: np.ndarray, seed: int = 3) -> np.ndarray:
+    """Groups subword ids by their neighbours, as counted; the end of a text has a class of its own."""
     end = len(counts) - 1
     order = np.argsort(-counts[:end], kind="stable")
     top = order[: min(CLUSTERED, end)]
-    place = np.full(len(counts), -1)
-    place[top] = np.arange(len(top))
-    near = np.zeros((len(top), 2 * 512), np.float32)
-    for ids in sample:
-        at = place[ids]
-        for shift, a, b in ((0, at[:-1], at[1:]), (512, at[1:], at[:-1])):
-            known = (a >= 0) & (b >= 0) & (b < 512)
-            np.add.at(near, (a[known], b[known] + shift), 1)
+    near = near.reshape(len(top), 2 * NEIGHBOURS).astype(np.float32)
     near = np.sqrt(near / np.maximum(near.sum(1, keepdims=True), 1))
     random = np.random.default_rng(seed)
     direction = near @ np.linalg.svd(near[:1000], full_matrices=False)[2][:24].T
@@ -140,24 +163,40 @@ def _next_scores(m: AttentionModel, affinity: np.ndarray, inputs: np.ndarray, se
     return scores
 
 
-def train(sample: list[np.ndarray], counts: np.ndarray, seed: int = 5) -> AttentionModel:
-    """Fits the model to sequences of subword ids; ``counts`` holds corpus counts, the end of a text last."""
+def untrained(class_of: np.ndarray, counts: np.ndarray, follow: np.ndarray, seed: int = 5) -> AttentionModel:
+    """A model that knows the counts of subwords and of class transitions, but doesn't attend to anything yet."""
     random = np.random.default_rng(seed)
-    class_of = classes(sample, counts) if sample else np.arange(len(counts), dtype=np.int32) % CLASSES
     start = lambda *shape: (0.1 * random.standard_normal(shape)).astype(np.float32)
     table = CLASSES + 1
-    parts = [start(table, WIDTH), start(table, WIDTH), start(table, WIDTH), start(2 * BLOCK), start(WIDTH, CLASSES), start(table, CLASSES)]
-    if not sample:
-        return AttentionModel(class_of, within_class(class_of, counts), *parts)
-    inputs, seen, targets, _ = _blocks(sample, class_of)
-    real = targets != CLASSES
-    follow = np.bincount(inputs[real] * CLASSES + targets[real], minlength=table * CLASSES).reshape(table, CLASSES)
+    follow = follow.reshape(table, CLASSES)
     share = (follow.sum(0) + 1) / (follow.sum() + CLASSES)
-    parts[-1] = np.log((follow + 5 * share) / (follow.sum(1, keepdims=True) + 5)).astype(np.float32)
+    previous = np.log((follow + 5 * share) / (follow.sum(1, keepdims=True) + 5)).astype(np.float32)
+    parts = [start(table, WIDTH), start(table, WIDTH), start(table, WIDTH), start(2 * BLOCK), start(WIDTH, CLASSES)]
+    return AttentionModel(class_of, within_class(class_of, counts), *parts, previous)
+
+
+def packed(model: AttentionModel) -> np.ndarray:
+    """All trained parameters in one array."""
+    return np.concatenate([p.ravel() for p in model[2:]])
+
+
+def unpacked(model: AttentionModel, values: np.ndarray) -> AttentionModel:
+    """``model`` with other parameters, as ``packed`` gives them."""
+    parts = np.split(values.astype(np.float32), np.cumsum([p.size for p in model[2:]])[:-1])
+    return AttentionModel(*model[:2], *(v.reshape(p.shape) for v, p in zip(parts, model[2:])))
+
+
+def train(model: AttentionModel, sample: list[np.ndarray], steps: int = STEPS, rate: float = RATE, seed: int = 5) -> AttentionModel:
+    """Goes on training a model with sequences of subword ids."""
+    if not sample:
+        return model
+    random = np.random.default_rng(seed)
+    parts = [p.copy() for p in model[2:]]
+    inputs, seen, targets, _ = _blocks(sample, model.class_of)
     apart, visible = _window()
     moments = [(np.zeros_like(p), np.zeros_like(p)) for p in parts]
-    for step in range(1, STEPS + 1):
-        m = AttentionModel(class_of, counts, *parts)
+    for step in range(1, steps + 1):
+        m = AttentionModel(model.class_of, model.within, *parts)
         pick = random.integers(0, len(inputs), BATCH_BLOCKS)
         x, s, y = inputs[pick], seen[pick], targets[pick]
         weights, value, hidden, logits = _attend(m, x, s)
@@ -181,12 +220,12 @@ def train(sample: list[np.ndarray], counts: np.ndarray, seed: int = 5) -> Attent
         d_query, d_key = np.zeros_like(m.query), np.zeros_like(m.key)
         np.add.at(d_query, x.ravel(), (d_scores @ m.key[s]).reshape(-1, WIDTH))
         np.add.at(d_key, s.ravel(), (d_scores.transpose(0, 2, 1) @ m.query[x]).reshape(-1, WIDTH))
-        rate = RATE * min(1.0, 2 * (1 - step / (STEPS + 1)))
+        speed = rate * min(1.0, 2 * (1 - step / (steps + 1)))
         for p, g, (mean, square) in zip(parts, (d_query, d_key, d_value, d_distance, d_output, d_previous), moments):
             mean += 0.1 * (g - mean)
             square += 0.01 * (g * g - square)
-            p -= rate * (mean / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.99**step)) + 1e-8)
-    return AttentionModel(class_of, within_class(class_of, counts), *parts)
+            p -= speed * (mean / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.99**step)) + 1e-8)
+    return AttentionModel(model.class_of, model.within, *parts)
 
 
 def log10_chances(m: AttentionModel, texts: list[np.ndarray]) -> np.ndarray:

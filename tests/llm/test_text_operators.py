@@ -285,11 +285,20 @@ def test_language_model_counts(spark, ranks):
         assert (rows[i].n_tokens, rows[i].n_known) == (len(words), sum(w in train for w in words)) and rows[i].score < 0
 
 
+def test_context_is_learned_from_all_documents(spark, ranks, monkeypatch):
+    monkeypatch.setattr(language_model, "SAMPLE_TEXTS", 0)
+    texts = ["cat dog fish " * 40] * 30 + ["cat dog fish " * 10, "fish dog cat " * 10]
+    scores = language_model.language_model_scores(documents(spark, texts), F.col("doc_id") < 30, ranks)
+    usual, reversed_ = [r.score for r in scores.where("doc_id >= 30").orderBy("doc_id").collect()]
+    assert usual > reversed_ + 10
+
+
 def test_attention_chances_add_up_to_one():
     rng = np.random.default_rng(1)
     sample = [rng.integers(0, 6, 50).astype(np.int32) for _ in range(20)]
     counts = np.append(np.bincount(np.concatenate(sample), minlength=6), 20.0)
-    model = attention.train(sample, counts)
+    class_of = attention.classes(attention.count_neighbours(sample, attention.clustered(counts)), counts)
+    model = attention.train(attention.untrained(class_of, counts, attention.count_transitions(sample, class_of)), sample)
     # All texts of up to two subwords, together with everything longer, can't exceed a chance of one.
     short = [np.array(t, np.int32) for t in [[], *([a] for a in range(6)), *([a, b] for a in range(6) for b in range(6))]]
     assert 0 < (10 ** attention.log10_chances(model, short)).sum() <= 1 + 1e-6
