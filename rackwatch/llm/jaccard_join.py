@@ -141,7 +141,7 @@ def _measured(docs: DataFrame, words: int) -> DataFrame:
 
 def _signed(batch: pa.RecordBatch, common: np.ndarray, words: int, percent: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Signatures of each document's set, with its id for each."""
-    for doc_id, elements in zip(batch.column("doc_id").to_pylist(), shingle_sets(batch.column("text").to_pylist(), words)):
+    for doc_id, elements in zip(batch.column("id").to_pylist(), shingle_sets(batch.column("text").to_pylist(), words)):
         found = _signatures(elements, common, percent)
         yield found, np.full(len(found), doc_id, np.int64)
 
@@ -166,8 +166,9 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> Dat
     firsts = keep_members(docs, same.withColumnRenamed("id", "doc_id"), "doc_id")
     n_docs, counted = sized.agg(F.count("*"), F.coalesce(F.sum("n_shingles"), F.lit(0))).first()
     common = _common_slots(docs, words, n_docs, counted)
-    elements = same.agg(F.coalesce(F.sum("size"), F.lit(0))).first()[0]
-    near = candidate_clusters(firsts, partial(_signed, common=common, words=words, percent=percent), elements)
+    n_sets, elements = same.agg(F.count("*"), F.coalesce(F.sum("size"), F.lit(0))).first()
+    signed = partial(_signed, common=common, words=words, percent=percent)
+    near = candidate_clusters(firsts.withColumnRenamed("doc_id", "id"), signed, n_sets, elements)
     clusters = saved(near.join(same.select("id", "size"), "id"), "candidate-clusters")
     texts = keep_members(docs, clusters.withColumnRenamed("id", "doc_id"), "doc_id").toDF("id", "text")
     links = cluster_links(texts, clusters, partial(shingle_sets, words=words), percent)

@@ -20,7 +20,9 @@ from rackwatch.llm import (
     jaccard_join,
     language_id,
     language_model,
+    lexical_search,
     line_dedup,
+    near_duplicates,
     personal_data,
     secrets,
     toxicity,
@@ -97,3 +99,13 @@ def personal_data_digests(spark: SparkSession, data_dir: str) -> DataFrame:
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents connected by a similarity of at least 0.9 over three-word shingles."""
     return jaccard_join.similar_documents(table(spark, data_dir, "documents"), words=3, percent=90)
+
+
+def ranked_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 50 documents that best match each benchmark item by its terms."""
+    return lexical_search.best_documents(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"))
+
+
+def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents connected by a similarity of at least 0.85 over five-word shingles, and which of each group stays."""
+    return near_duplicates.near_duplicates(table(spark, data_dir, "documents"), words=5, percent=85)

@@ -27,9 +27,8 @@ from rackwatch.operators.membership import keep_members
 SHINGLE_CHARS = 5
 PERCENT = 80
 
-# Lines of similarity 0.8 agree in at least one of 16 bands of 6 with a chance of 0.99, and
-# lines of 0.85 with a chance above 0.999.
-BANDS, ROWS = 16, 6
+# Lines of similarity 0.8 agree in at least one of 20 bands of 5 with a chance above 0.999.
+BANDS, ROWS = 20, 5
 
 NONE = np.uint64(2**64 - 1)
 
@@ -84,7 +83,8 @@ def band_keys(lines: HashedLines) -> np.ndarray:
     """One key for each band of each line's signature.
 
     The signature is the smallest shingle in each of BANDS * ROWS equal ranges.
-    Empty ranges borrow from the next filled one.
+    Empty ranges borrow from the next filled one, so that those of a band lie far
+    apart: neighbours would often hold the same shingle in a short line.
     """
     bins = BANDS * ROWS
     least = np.full(len(lines.names) * bins, NONE)
@@ -97,7 +97,7 @@ def band_keys(lines: HashedLines) -> np.ndarray:
         least[column] = np.where(least[column] == NONE, borrowed, least[column])
     key = np.repeat(np.arange(BANDS, dtype=np.uint64)[:, None], len(lines.names), axis=1)
     for i in range(ROWS):
-        key = mix(key * np.uint64(31) + least[i::ROWS])
+        key = mix(key * np.uint64(31) + least[i * BANDS : (i + 1) * BANDS])
     return key.T
 
 

@@ -1,8 +1,8 @@
 """Exact similarity links among sets that share signatures.
 
 Signatures only say which sets may be similar. Their candidate clusters are
-compared block by block, so that no task meets more than two blocks. A parity
-sketch rules out most pairs without a doubt, and sets already connected aren't
+compared block by block, so that no task meets more than two blocks. A screen,
+such as a parity sketch, rules out most pairs, and sets already connected aren't
 compared again, so a cluster gives fewer links than it has members in each pair
 of blocks.
 """
@@ -10,6 +10,7 @@ of blocks.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
+from functools import partial
 
 import numpy as np
 import pandas as pd
@@ -19,6 +20,8 @@ from pyspark.sql import functions as F
 
 from rackwatch.llm.components import connected_components
 from rackwatch.llm.storage import saved
+from rackwatch.llm.text import mix
+from rackwatch.operators.membership import BROADCAST_KEY_LIMIT
 
 SKETCH_WORDS = 16
 
@@ -28,8 +31,13 @@ BLOCK_SIZE = 2_000_000
 # Signatures that one task gathers before it passes them on, and that one group of the exchange should hold.
 SIGNATURES_HELD = 1_000_000
 
+# Near copies share most signatures. So many of each item's own are exchanged first, to find them cheaply.
+FIRST_SIGNATURES = 8
+
 SetsOf = Callable[[Iterable[str | None]], Iterator[np.ndarray]]
 SignaturesOf = Callable[[pa.RecordBatch], Iterator[tuple[np.ndarray, np.ndarray]]]
+# Takes a cluster's rows and their sets; says which of some others the one at a place may be similar to.
+Screen = Callable[[pd.DataFrame, list[np.ndarray]], Callable[[int, np.ndarray], np.ndarray]]
 
 _PACKED = "bucket long, signatures binary, ids binary"
 
@@ -48,12 +56,41 @@ def _hubs(signatures: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return signatures[starts], hubs, a[fresh], b[fresh]
 
 
-def candidate_clusters(items: DataFrame, signatures_of: SignaturesOf, expected: int) -> DataFrame:
+def _first_signatures(batch: pa.RecordBatch, signatures_of: SignaturesOf) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The smallest of each id's signatures under a few different scramblings."""
+    for signatures, ids in signatures_of(batch):
+        if len(ids):
+            starts = np.flatnonzero(np.append(True, ids[1:] != ids[:-1]))
+            for number in range(FIRST_SIGNATURES):
+                scrambled = mix(signatures + mix(np.array([number + 1], np.uint64)))
+                yield np.minimum.reduceat(scrambled, starts), ids[starts]
+
+
+def candidate_clusters(items: DataFrame, signatures_of: SignaturesOf, n_items: int, n_signatures: int) -> DataFrame:
     """Connects ids that share a signature; returns (id, cluster) for those that share any.
 
-    ``signatures_of`` gives aligned arrays of signatures (unsigned) and ids for
-    a batch of items. ``expected``, a rough number of signatures in all, sets
-    how many groups they are dealt into, by range. Tasks pass signatures on in
+    ``items`` has a column ``id``. ``signatures_of`` gives aligned arrays of
+    signatures (unsigned) and ids for a batch of items, those of an id side by
+    side. The two numbers, of items and of signatures in all, may be rough. Near
+    copies are connected first, by a few signatures each; in the full exchange one
+    id then stands for all of them, so that they don't report the same links over
+    and over.
+    """
+    first = _shared(items, partial(_first_signatures, signatures_of=signatures_of), FIRST_SIGNATURES * n_items)
+    near = connected_components(first, "id", "hub")
+    stand_in = near.toDF("id", "stand_in")
+    if near.count() <= BROADCAST_KEY_LIMIT:
+        stand_in = F.broadcast(stand_in)
+    standing = items.join(stand_in, "id", "left").withColumn("id", F.coalesce("stand_in", "id")).select(items.columns)
+    links = _shared(standing, signatures_of, n_signatures).unionByName(near.toDF("id", "hub"))
+    linked = connected_components(links, "id", "hub")
+    return linked.unionByName(linked.select(F.col("component").alias("node"), "component").distinct()).toDF("id", "cluster")
+
+
+def _shared(items: DataFrame, signatures_of: SignaturesOf, expected: int) -> DataFrame:
+    """Links (id, hub) that connect the ids that share a signature, of about ``expected`` in all.
+
+    The signatures are dealt into groups by range. Tasks pass them on in
     packed arrays, each once with its smallest id, so a frequent one costs a
     group no more than one entry for each array. Links found on the way travel
     in groups of their own, below zero.
@@ -91,9 +128,7 @@ def candidate_clusters(items: DataFrame, signatures_of: SignaturesOf, expected:
         a, b = (first, second) if found else _hubs(first, second)[2:]
         return pa.table({"id": a, "hub": b})
 
-    links = items.mapInArrow(pack, _PACKED).groupBy("bucket").applyInArrow(link, "id long, hub long")
-    near = connected_components(links, "id", "hub")
-    return near.unionByName(near.select(F.col("component").alias("node"), "component").distinct()).toDF("id", "cluster")
+    return items.mapInArrow(pack, _PACKED).groupBy("bucket").applyInArrow(link, "id long, hub long")
 
 
 def _sketches(sets: list[np.ndarray]) -> np.ndarray:
@@ -106,41 +141,52 @@ def _sketches(sets: list[np.ndarray]) -> np.ndarray:
     return bits
 
 
-def _links(ids: np.ndarray, sets: list[np.ndarray], left: np.ndarray, percent: int) -> list[tuple[int, int]]:
+def parity_screen(percent: int) -> Screen:
+    """Rules out pairs that differ in too many parity bits, or too much in size, to reach ``percent``."""
+
+    def prepare(rows: pd.DataFrame, sets: list[np.ndarray]) -> Callable[[int, np.ndarray], np.ndarray]:
+        sizes = np.array([len(s) for s in sets])
+        bits = _sketches(sets)
+
+        def near(i: int, others: np.ndarray) -> np.ndarray:
+            differ = np.bitwise_count(bits[others] ^ bits[i]).sum(axis=1, dtype=np.int64)
+            differ = np.maximum(differ, abs(sizes[others] - sizes[i]))
+            return (100 + percent) * differ <= (100 - percent) * (sizes[others] + sizes[i])
+
+        return near
+
+    return prepare
+
+
+def _links(ids: np.ndarray, sets: list[np.ndarray], left: np.ndarray, percent: int, near: Callable) -> list[tuple[int, int]]:
     """Links that join the sets into their components.
 
     ``left`` marks the rows of the first block; if it marks some rows but not
     all, only pairs across the two blocks are compared.
     """
-    root = list(range(len(ids)))
-
-    def find(x: int) -> int:
-        while root[x] != x:
-            root[x] = root[root[x]]
-            x = root[x]
-        return x
-
-    sizes = np.array([len(s) for s in sets])
-    bits = _sketches(sets)
+    component = np.arange(len(ids))
     across = not left.all()
     found = []
     for i in np.flatnonzero(left):
         others = np.flatnonzero(~left) if across else np.arange(i + 1, len(ids))
-        total = sizes[others] + sizes[i]
-        differ = np.bitwise_count(bits[others] ^ bits[i]).sum(axis=1, dtype=np.int64)
-        near = (100 + percent) * np.maximum(differ, abs(sizes[others] - sizes[i])) <= (100 - percent) * total
-        for j in others[near]:
-            if find(i) != find(j):
+        others = others[component[others] != component[i]]
+        for j in others[near(i, others)]:
+            if component[j] != component[i]:
                 common = len(np.intersect1d(sets[i], sets[j], assume_unique=True))
-                if 100 * common >= percent * (sizes[i] + sizes[j] - common):
-                    root[find(j)] = find(i)
+                if 100 * common >= percent * (len(sets[i]) + len(sets[j]) - common):
+                    component[component == component[j]] = component[i]
                     found.append((int(ids[i]), int(ids[j])))
     return found
 
 
-def cluster_links(items: DataFrame, clusters: DataFrame, sets_of: SetsOf, percent: int) -> DataFrame:
+def cluster_links(
+    items: DataFrame, clusters: DataFrame, sets_of: SetsOf, percent: int, screen: Screen | None = None
+) -> DataFrame:
     """Exact links (a, b) within candidate clusters (id, cluster, size), for items (id, text).
 
+    ``screen`` rules out pairs before their sets are compared, by default a
+    parity sketch, which never errs; it may use further columns of the items.
+
     A cluster of more than BLOCK_SIZE set elements is dealt into blocks, and
     each pair of blocks is compared by a task of its own. Small clusters share
     groups, to spare the cost of a group each.
@@ -156,17 +202,19 @@ def cluster_links(items: DataFrame, clusters: DataFrame, sets_of: SetsOf, percen
     task = F.when(F.col("blocks") > 1, F.col("cluster")).otherwise(-1 - F.pmod(F.xxhash64("cluster"), F.lit(n_groups)))
     dealt = member.select("id", "cluster", "block", task.alias("task"), F.explode(pairs).alias("pair"))
 
+    screen = screen or parity_screen(percent)
+
     def compare(rows: pd.DataFrame) -> pd.DataFrame:
         found = []
         for _, members in rows.groupby("cluster", sort=False):
             sets = list(sets_of(members.text))
             left = (members.block == members.low).to_numpy()
-            found += _links(members.id.to_numpy(), sets, left, percent)
+            found += _links(members.id.to_numpy(), sets, left, percent, screen(members, sets))
         return pd.DataFrame(found, columns=["a", "b"], dtype="int64")
 
     return (
         items.join(dealt, "id")
-        .select("cluster", "id", "text", "block", "task", "pair.low", "pair.high")
+        .select(*items.columns, "cluster", "block", "task", "pair.low", "pair.high")
         .groupBy("task", "low", "high")
         .applyInPandas(compare, "a long, b long")
     )
