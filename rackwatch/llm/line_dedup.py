@@ -32,6 +32,9 @@ BANDS, ROWS = 20, 5
 
 NONE = np.uint64(2**64 - 1)
 
+# Stands for a missing doc_id, after all others.
+NO_ID = 2**63 - 1
+
 # Short texts are hashed together, about this many characters at a time.
 CHUNK_CHARS = 200_000
 LINES_TOGETHER = 500
@@ -101,6 +104,11 @@ def band_keys(lines: HashedLines) -> np.ndarray:
     return key.T
 
 
+def _keyed(docs: DataFrame) -> DataFrame:
+    """Adds ``row``, a hash of doc_id and text: rows may lack an id or share one with another text."""
+    return docs.withColumn("row", F.xxhash64("doc_id", "text"))
+
+
 def _marked(docs: DataFrame) -> DataFrame:
     """One row for each line that isn't blank: its place, a hash of its text, and its band keys."""
 
@@ -114,14 +122,15 @@ def _marked(docs: DataFrame) -> DataFrame:
                     continue
                 yield pd.DataFrame({
                     "doc_id": rows.doc_id.to_numpy()[part[lines.text]],
+                    "row": rows.row.to_numpy()[part[lines.text]],
                     "line": lines.number,
                     "id": lines.names.view(np.int64),
                     "size": np.bincount(lines.owner, minlength=len(lines.names)),
                     "signatures": list(band_keys(lines).view(np.int64)),
                 })
 
-    return docs.select("doc_id", "text").mapInPandas(
-        mark, "doc_id long, line int, id long, size int, signatures array<long>"
+    return docs.select(F.coalesce("doc_id", F.lit(NO_ID)).alias("doc_id"), "row", "text").mapInPandas(
+        mark, "doc_id long, row long, line int, id long, size int, signatures array<long>"
     )
 
 
@@ -133,44 +142,48 @@ def _signed(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
 
 def _texts(docs: DataFrame, lines: DataFrame, clusters: DataFrame) -> DataFrame:
     """Text of one occurrence of each line in a cluster."""
-    places = lines.join(clusters.select("id"), "id", "left_semi").groupBy("id").agg(F.min(F.struct("doc_id", "line")).alias("at"))
-    wanted = places.groupBy("at.doc_id").agg(F.collect_list(F.struct("id", "at.line")).alias("wanted"))
-    found = keep_members(docs.select("doc_id", "text"), wanted, "doc_id").join(wanted, "doc_id")
+    places = lines.join(clusters.select("id"), "id", "left_semi").groupBy("id").agg(F.min(F.struct("row", "line")).alias("at"))
+    wanted = places.groupBy("at.row").agg(F.collect_list(F.struct("id", "at.line")).alias("wanted"))
+    found = keep_members(docs.select("row", "text"), wanted, "row").join(wanted, "row")
     split = found.select(F.split("text", "\n").alias("lines"), F.explode("wanted").alias("wanted"))
-    return split.select("wanted.id", F.element_at("lines", F.col("wanted.line") + 1).alias("text"))
+    return split.select("wanted.id", F.get("lines", F.col("wanted.line")).alias("text"))
 
 
 def duplicate_lines(docs: DataFrame) -> DataFrame:
-    """Lines to drop from each document: ``dropped`` lists their numbers, from 0.
+    """Lines to drop from each row of ``docs``: doc_id, row, n_lines, and ``dropped``, which lists their numbers from 0.
 
     Of similar lines, in whatever documents, the first stays, by doc_id and then
-    place. Lines are similar from PERCENT on over their character shingles; case
-    doesn't count. Blank lines always stay. A null text has no
-    lines. Rows that repeat a doc_id count as one document.
+    place; rows without a doc_id come last. Lines are similar from PERCENT on over
+    their character shingles; case doesn't count. Blank lines always stay. A null
+    text has no lines. Rows equal in doc_id and text count as one document; ``row``
+    tells all others apart. Other columns are ignored.
     """
+    docs = _keyed(docs.select("doc_id", "text"))
     lines = saved(_marked(docs), "line-signatures")
-    first = F.min(F.struct("doc_id", "line")).alias("first")
+    n_lines = lines.count()
+    place = F.struct("doc_id", "row", "line")
     sizes = lines.select("id", "size").distinct()
-    near = candidate_clusters(lines.select("id", "signatures"), _signed, BANDS * lines.count())
+    near = candidate_clusters(lines.select("id", "signatures"), _signed, n_lines, BANDS * n_lines)
     clusters = saved(near.join(sizes, "id"), "line-clusters")
     links = cluster_links(_texts(docs, lines, clusters), clusters, line_sets, PERCENT)
     linked = connected_components(links, "a", "b").toDF("id", "component")
 
     group = F.coalesce("component", "id").alias("group")
-    grouped = saved(lines.select("doc_id", "line", "id").join(linked, "id", "left").select("doc_id", "line", group), "line-groups")
-    repeated = grouped.groupBy("group").agg(first, F.count("*").alias("lines")).where("lines > 1")
-    extra = grouped.join(repeated, "group").where(~F.struct("doc_id", "line").eqNullSafe(F.col("first")))
-    dropped = extra.groupBy("doc_id").agg(F.array_sort(F.collect_set("line")).alias("dropped"))
-    found = docs.select("doc_id", F.size(F.split(F.coalesce("text", F.lit("")), "\n")).alias("n_lines")).alias("d")
+    grouped = saved(lines.join(linked, "id", "left").select("doc_id", "row", "line", group), "line-groups")
+    repeated = grouped.groupBy("group").agg(F.min(place).alias("first"), F.count("*").alias("lines")).where("lines > 1")
+    extra = grouped.join(repeated, "group").where(place != F.col("first"))
+    dropped = extra.groupBy("row").agg(F.array_sort(F.collect_set("line")).alias("dropped"))
     none = F.expr("CAST(array() AS array<int>)")
-    return found.join(dropped.alias("x"), F.expr("d.doc_id <=> x.doc_id"), "left").select(
-        "d.doc_id", "n_lines", F.coalesce("dropped", none).alias("dropped")
+    n_lines = F.size(F.split(F.coalesce("text", F.lit("")), "\n")).alias("n_lines")
+    return docs.select("doc_id", "row", n_lines).join(dropped, "row", "left").select(
+        "doc_id", "row", "n_lines", F.coalesce("dropped", none).alias("dropped")
     )
 
 
-def remove_lines(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    """``docs`` without the lines that ``dropped`` (doc_id, dropped) lists."""
-    listed = dropped.where(F.size("dropped") > 0).select("doc_id", "dropped")
-    kept = F.filter(F.split("text", "\n"), lambda line, i: ~F.array_contains("dropped", i))
-    text = F.when(F.col("dropped").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n"))
-    return docs.join(listed, "doc_id", "left").withColumn("text", text).select(docs.columns)
+def remove_lines(docs: DataFrame, found: DataFrame) -> DataFrame:
+    """``docs`` without the lines that duplicate_lines ``found`` in them."""
+    listed = found.where(F.size("dropped") > 0).select(F.col("row").alias("_row"), F.col("dropped").alias("_dropped")).distinct()
+    kept = F.filter(F.split("text", "\n"), lambda line, i: ~F.array_contains("_dropped", i))
+    text = F.when(F.col("_dropped").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n"))
+    keyed = docs.withColumn("_row", F.xxhash64("doc_id", "text"))
+    return keyed.join(listed, "_row", "left").withColumn("text", text).select(docs.columns)

@@ -204,6 +204,37 @@ def test_short_lines_that_differ_by_a_word(spark):
     assert got == {0: [], 1: [0], 2: [], 3: []}
 
 
+def test_lines_of_repeated_and_missing_ids(spark):
+    line = "The harbour office opens at nine and closes at five on weekdays"
+    texts = [f"{line}\nA first\nB first", f"C second\n{line}", f"D third\n\n{line}!", f"{line}\nE fourth", f"{line}\nE fourth"]
+    docs = documents(spark, texts, [None, 7, 7, 9, 9])
+    found = line_dedup.duplicate_lines(docs)
+    got = sorted((r.doc_id or 0, r.n_lines, len(r.dropped)) for r in found.collect())
+    # One of the two documents 7 keeps the line; rows equal in id and text count as one.
+    assert got in ([(0, 3, 1), (7, 2, 0), (7, 3, 1), (9, 2, 1), (9, 2, 1)], [(0, 3, 1), (7, 2, 1), (7, 3, 0), (9, 2, 1), (9, 2, 1)])
+    cleaned = line_dedup.remove_lines(docs, found)
+    assert cleaned.columns == docs.columns
+    assert sum(r.text.count(line) for r in cleaned.collect()) == 1
+
+
+def test_most_similar_lines_share_a_band():
+    rng = random.Random(5)
+    pairs = []
+    for seed in range(2000):
+        words = prose(seed, rng.randrange(8, 40), 5000)
+        other = list(words)
+        other[rng.randrange(len(words))] = f"w{rng.randrange(5000)}"
+        pairs.append((" ".join(words), " ".join(other)))
+    similar, found = 0, 0
+    for pair in pairs:
+        a, b = line_dedup.line_sets(pair)
+        if len(np.intersect1d(a, b)) >= 0.8 * len(np.union1d(a, b)):
+            similar += 1
+            first, second = line_dedup.band_keys(line_dedup.hash_lines(list(pair)))
+            found += (first == second).any()
+    assert similar > 500 and found >= 0.98 * similar
+
+
 def test_secret_forms(spark):
     # Invented credentials.
     texts = [None, "api_key = 'abcd1234' é AKIAABCDEFGHIJKL password: short", "x " + "0f" * 20, "secret=token : abcdefghij"]
@@ -340,6 +371,16 @@ def test_rows_without_an_id(spark, ranks):
     assert personal_data.find_personal_data(docs).count() == 3
 
 
+def test_pipeline_stages_judge_rows_without_an_id_or_with_a_repeated_one(spark, sf01):
+    item = jobs.table(spark, sf01, "benchmark").first().text
+    long = " ".join(prose(1, 80))
+    texts = ["a b c", "a b  c", long, long + " end", " ".join(prose(2, 20)), " ".join(prose(3, 20)), item]
+    docs = documents(spark, texts, [None, None, 4, 4, 5, 5, 5])
+    for stage, gone in ((corpus_pipeline.drop_exact_copies, 1), (corpus_pipeline.drop_similar, 2), (corpus_pipeline.drop_leaks, 1)):
+        kept = stage(spark, docs, sf01)
+        assert kept.columns == docs.columns and kept.count() == len(texts) - gone
+
+
 def test_pipeline_keeps_clean_documents(spark, sf01):
     kept = corpus_pipeline.run(spark, sf01)
     assert kept.where("NOT round_trip").count() == 0
