@@ -23,8 +23,13 @@ BAD_VALUE = "bad_value"
 TS_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}\.\d{3}(Z|[+-]\d{2}:\d{2})$"
 TS_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSXXX"
 
-# Follows the body inside an array, to show that nothing stands between the body's object and its end.
-END_MARK = "end of body"
+
+def _end_mark(body: Column) -> Column:
+    """Follows the body inside an array, to show that nothing stands between the body's object and its end.
+
+    A hash of the body, so that no body can hold its own mark.
+    """
+    return F.xxhash64(body)
 
 
 def _field_type(v: Column, name: str) -> Column:
@@ -33,13 +38,13 @@ def _field_type(v: Column, name: str) -> Column:
 
 
 def _assess(v: Column, body: Column) -> Column:
-    """Reason (null if valid) and typed fields of one body, parsed as an array with END_MARK after it.
+    """Reason (null if valid) and typed fields of one body, parsed as an array with its end mark after it.
 
     The body is a JSON object exactly when its text starts with a brace, which
     is far cheaper to test than the type of the whole value, and the mark is
     the second and last element: further text or objects would move it.
     """
-    ends = (F.try_variant_get(v, "$[1]", "string") == END_MARK) & F.try_variant_get(v, "$[2]", "string").isNull()
+    ends = (F.try_variant_get(v, "$[1]", "bigint") == _end_mark(body)) & F.try_variant_get(v, "$[2]", "string").isNull()
     is_object = F.coalesce(ends & body.rlike(r"^\s*\{"), F.lit(False))
     rack_type = _field_type(v, "rack")
     kind_type = _field_type(v, "kind")
@@ -90,7 +95,7 @@ def parse_messages(messages: DataFrame) -> DataFrame:
     columns = messages.columns
     # Of a repeated key the last value counts.
     messages.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    marked = F.concat(F.lit("["), F.col("body"), F.lit(f',"{END_MARK}"]'))
+    marked = F.concat(F.lit("["), F.col("body"), F.lit(","), _end_mark(F.col("body")).cast("string"), F.lit("]"))
     parsed = messages.withColumn("_parsed", F.try_parse_json(marked))
     assessed = parsed.select(*columns, _assess(F.col("_parsed"), F.col("body")).alias("_assessment"))
     return assessed.select(*columns, F.inline(F.array(F.col("_assessment"))))

@@ -4,25 +4,29 @@ Results go to two sinks (warnings with their alert flag, and alerts) from one
 computation through ``foreachBatch``. Each micro-batch writes into folders
 named by its batch id with overwrite, so a batch replayed after a restart
 replaces its own output and never duplicates rows. Checkpoints record source
-offsets and window state, so a stopped job resumes where it left off.
+offsets, so a stopped job resumes where it left off.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.errors import AnalysisException
 
+from rackwatch.plans import monitoring
 from rackwatch.plans.rendering import rendered_results, write_text_sinks
 from rackwatch.plans.validation import DEFAULT_ALLOWED_LATENESS_SECONDS, is_late, lateness_seconds
 from rackwatch.profiles import DEFAULT_PROFILE, Profile
 from rackwatch.sources import messages as msg
 from rackwatch.sources import schemas
 from rackwatch.sources.readings import typed_events
-from rackwatch.streaming.matcher import DEFAULT_SLIDE_SECONDS, stream_feed_flags, stream_flags
+from rackwatch.streaming.arrivals import arrival_flags
+from rackwatch.streaming.settling import ARRIVED, settling_writer
 
 FLAGS_SCHEMA = schemas.WARNING_FLAGS
 ALERTS_SCHEMA = schemas.ALERTS
@@ -60,27 +64,14 @@ def _start(writer, checkpoint_dir: str, available_now: bool, state_partitions: i
         spark.conf.set(PARTITIONS_CONF, previous)
 
 
-def two_sink_writer(out_dir: str, time: str = "ts", text_dir: str | None = None) -> Callable[[DataFrame, int], None]:
-    """foreachBatch function writing warnings and alerts of one micro-batch, idempotently.
-
-    With ``text_dir``, the printed records (``TemperatureWarning(R, M)`` and
-    ``TemperatureAlert(R)``) also go to ``text_dir``/warnings and
-    ``text_dir``/alerts, from the same micro-batch result.
-    """
+def two_sink_writer(out_dir: str) -> Callable[[DataFrame, int], None]:
+    """foreachBatch function writing warnings and alerts of one micro-batch, idempotently."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        flags = batch.select("rack_id", F.col(time).alias("ts"), "seq", "avg_temperature", "is_alert").persist()
+        flags = batch.persist()
         try:
-            flags.write.mode("overwrite").parquet(f"{out_dir}/warnings/batch={batch_id}")
-            flags.where("is_alert").select("rack_id", "ts", "seq").write.mode("overwrite").parquet(
-                f"{out_dir}/alerts/batch={batch_id}"
-            )
-            if text_dir is not None:
-                write_text_sinks(
-                    rendered_results(flags),
-                    f"{text_dir}/warnings/batch={batch_id}",
-                    f"{text_dir}/alerts/batch={batch_id}",
-                )
+            for name, rows in (("warnings", monitoring.monitor_flags(flags)), ("alerts", monitoring.alerts(flags))):
+                rows.write.mode("overwrite").parquet(f"{out_dir}/{name}/batch={batch_id}")
         finally:
             flags.unpersist()
 
@@ -100,6 +91,39 @@ def on_time_readings(raw: DataFrame, allowed_lateness_seconds: float) -> DataFra
     return typed.where(~is_late("ingest_ts", "ts", allowed_lateness_seconds))
 
 
+def _text_sinks(text_dir: str | None) -> Callable[[DataFrame, int], None] | None:
+    if text_dir is None:
+        return None
+
+    def write(flags: DataFrame, batch_id: int) -> None:
+        folders = (f"{text_dir}/{name}/batch={batch_id}" for name in ("warnings", "alerts"))
+        write_text_sinks(rendered_results(flags), *folders)
+
+    return write
+
+
+def _start_settling(
+    raw: DataFrame,
+    readings_of: Callable[[DataFrame, int], DataFrame],
+    out_dir: str,
+    checkpoint_dir: str,
+    profile: Profile,
+    allowed_lateness_seconds: float,
+    available_now: bool,
+    text_dir: str | None = None,
+) -> StreamingQuery:
+    write = settling_writer(
+        out_dir,
+        readings_of,
+        partial(monitoring.cascade, profile=profile),
+        {"warnings": monitoring.monitor_flags, "alerts": monitoring.alerts},
+        lookback_seconds=profile.lookback_seconds,
+        lateness_seconds=allowed_lateness_seconds,
+        text_sinks=_text_sinks(text_dir),
+    )
+    return _start(raw.writeStream.foreachBatch(write), checkpoint_dir, available_now)
+
+
 def start_rack_monitoring(
     raw: DataFrame,
     out_dir: str,
@@ -107,27 +131,23 @@ def start_rack_monitoring(
     *,
     profile: Profile = DEFAULT_PROFILE,
     allowed_lateness_seconds: float = DEFAULT_ALLOWED_LATENESS_SECONDS,
-    slide_seconds: float = DEFAULT_SLIDE_SECONDS,
     available_now: bool = True,
-    state_partitions: int | None = None,
     text_dir: str | None = None,
 ) -> StreamingQuery:
     """Live monitoring of a rack-readings stream in event time, writing both sinks.
 
-    ``text_dir`` adds the printed warning and alert records as text folders.
-
-    The watermark delay equals the allowed lateness: since arrival time only
-    grows along the log, no reading within the allowed lateness is ever
-    behind the watermark.
+    Readings later than allowed are dropped; no other reading is, whatever the
+    clocks of other racks (see ``rackwatch.streaming.settling``). The sinks are
+    complete after every micro-batch. ``text_dir`` adds the printed warning and
+    alert records as text folders.
     """
-    flags = stream_flags(
-        on_time_readings(raw, allowed_lateness_seconds),
-        profile,
-        delay_seconds=allowed_lateness_seconds,
-        slide_seconds=slide_seconds,
+
+    def readings(batch: DataFrame, batch_id: int) -> DataFrame:
+        return on_time_readings(batch, allowed_lateness_seconds).withColumnRenamed("ingest_ts", ARRIVED)
+
+    return _start_settling(
+        raw, readings, out_dir, checkpoint_dir, profile, allowed_lateness_seconds, available_now, text_dir
     )
-    writer = flags.writeStream.foreachBatch(two_sink_writer(out_dir, text_dir=text_dir))
-    return _start(writer, checkpoint_dir, available_now, state_partitions)
 
 
 def start_late_sink(
@@ -148,26 +168,24 @@ def start_late_sink(
     return _start(writer, checkpoint_dir, available_now, state_partitions)
 
 
-def start_ingestion_time_monitoring(
+def start_arrival_monitoring(
     raw: DataFrame,
     out_dir: str,
     checkpoint_dir: str,
     *,
     profile: Profile = DEFAULT_PROFILE,
-    slide_seconds: float = DEFAULT_SLIDE_SECONDS,
-    delay_seconds: float = 60.0,
     available_now: bool = True,
     state_partitions: int | None = None,
 ) -> StreamingQuery:
-    """Monitoring timed by arrival: arrival time only grows along the log, so nothing is late."""
+    """Monitoring timed by arrival: each match is written by the micro-batch that brings its last reading.
+
+    Live, micro-batches follow each other at once, so warnings and alerts come out
+    within seconds, and the last ones need no further reading. Readings without an
+    event time take part.
+    """
     typed = typed_events(raw, time="ingest_ts")
-    flags = stream_flags(typed, profile, time="ingest_ts", delay_seconds=delay_seconds, slide_seconds=slide_seconds)
-    return _start(
-        flags.writeStream.foreachBatch(two_sink_writer(out_dir, time="ingest_ts")),
-        checkpoint_dir,
-        available_now,
-        state_partitions,
-    )
+    flags = arrival_flags(typed.withColumnRenamed("ingest_ts", "ts"), profile)
+    return _start(flags.writeStream.foreachBatch(two_sink_writer(out_dir)), checkpoint_dir, available_now, state_partitions)
 
 
 def start_feed_alerts(
@@ -177,18 +195,23 @@ def start_feed_alerts(
     *,
     profile: Profile = DEFAULT_PROFILE,
     allowed_lateness_seconds: float = DEFAULT_ALLOWED_LATENESS_SECONDS,
-    slide_seconds: float = DEFAULT_SLIDE_SECONDS,
     available_now: bool = True,
-    state_partitions: int | None = None,
 ) -> StreamingQuery:
-    """Alert stage over a stream of published warnings; late warnings are dropped."""
-    on_time = raw_feed.where(~is_late("ingest_ts", "ts", allowed_lateness_seconds))
-    flags = stream_feed_flags(
-        on_time, profile, delay_seconds=allowed_lateness_seconds, slide_seconds=slide_seconds
+    """Alert stage over a stream of published warnings, to ``out_dir``/alerts; late warnings are dropped."""
+
+    def warnings(batch: DataFrame, batch_id: int) -> DataFrame:
+        on_time = batch.where(~is_late("ingest_ts", "ts", allowed_lateness_seconds))
+        return on_time.select("rack_id", "ts", "seq", "avg_temperature", F.col("ingest_ts").alias(ARRIVED))
+
+    write = settling_writer(
+        out_dir,
+        warnings,
+        partial(monitoring.feed_pairs, profile=profile),
+        {"alerts": monitoring.alerts},
+        lookback_seconds=profile.alert_seconds,
+        lateness_seconds=allowed_lateness_seconds,
     )
-    alerts = flags.where("is_alert").select("rack_id", "ts", "seq")
-    writer = alerts.writeStream.format("parquet").option("path", out_dir)
-    return _start(writer, checkpoint_dir, available_now, state_partitions)
+    return _start(raw_feed.writeStream.foreachBatch(write), checkpoint_dir, available_now)
 
 
 def _received_hour() -> Column:
@@ -196,10 +219,25 @@ def _received_hour() -> Column:
     return F.floor(F.unix_micros("received_at") / 3_600_000_000).cast("long")
 
 
-def _stored_offsets(spark: SparkSession, folder: str, offset: str, hours: list[int], batch_id: int) -> DataFrame:
-    """Offsets that earlier micro-batches stored for messages received in ``hours``."""
-    stored = spark.read.schema(f"{offset} long, batch long, hour long").parquet(folder)
-    return stored.where((F.col("batch") < batch_id) & F.col("hour").isin(hours)).select(F.col(offset).alias("msg_offset"))
+def _unstored(messages: DataFrame, folder: str, offset: str, hours: list[int], batch_id: int) -> DataFrame:
+    """Messages whose offset no earlier micro-batch stored in ``folder``. Only the folders of ``hours`` are read."""
+    wanted = ",".join(map(str, hours))
+    reader = messages.sparkSession.read.schema(f"{offset} long, hour long, batch long").option("basePath", folder)
+    try:
+        stored = reader.parquet(f"{folder}/hour={{{wanted}}}")
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return messages
+    earlier = stored.where(F.col("batch") < batch_id).select(F.col(offset).alias("msg_offset"))
+    return messages.join(earlier, "msg_offset", "left_anti")
+
+
+def _store(rows: DataFrame, folder: str, batch_id: int) -> None:
+    """Writes a micro-batch's rows by hour of receipt. The first one replaces the table, a repeated one its own rows."""
+    mode = "dynamic" if batch_id else "static"
+    writer = rows.withColumn("batch", F.lit(batch_id).cast("long")).write.partitionBy("hour", "batch")
+    writer.mode("overwrite").option("partitionOverwriteMode", mode).parquet(folder)
 
 
 def message_ingest_writer(telemetry_dir: str, quarantine_dir: str) -> Callable[[DataFrame, int], None]:
@@ -212,12 +250,11 @@ def message_ingest_writer(telemetry_dir: str, quarantine_dir: str) -> Callable[[
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
         fresh = batch.withColumn("hour", _received_hour()).dropDuplicates(["msg_offset"])
-        if batch_id:
-            hours = [r.hour for r in fresh.select("hour").distinct().collect()]
+        hours = [r.hour for r in fresh.select("hour").distinct().collect()] if batch_id else []
+        if hours:
             for folder, offset in ((telemetry_dir, "seq"), (quarantine_dir, "msg_offset")):
-                fresh = fresh.join(_stored_offsets(spark, folder, offset, hours, batch_id), "msg_offset", "left_anti")
+                fresh = _unstored(fresh, folder, offset, hours, batch_id)
         parsed = msg.parse_messages(fresh).persist()
         try:
             outputs = (
@@ -225,7 +262,7 @@ def message_ingest_writer(telemetry_dir: str, quarantine_dir: str) -> Callable[[
                 (msg.rejected_messages(parsed).withColumn("hour", _received_hour()), quarantine_dir),
             )
             for rows, folder in outputs:
-                rows.write.mode("overwrite").partitionBy("hour").parquet(f"{folder}/batch={batch_id}")
+                _store(rows, folder, batch_id)
         finally:
             parsed.unpersist()
 
@@ -237,7 +274,7 @@ def start_message_ingest(
 ) -> StreamingQuery:
     """Parses the message log as a stream into a telemetry table and a quarantine table.
 
-    Both tables are partitioned by micro-batch and by the hour of receipt.
+    Both tables are partitioned by the hour of receipt and by micro-batch.
     """
     writer = raw_messages.writeStream.foreachBatch(message_ingest_writer(telemetry_dir, quarantine_dir))
     return _start(writer, checkpoint_dir, available_now)
@@ -251,39 +288,27 @@ def start_message_monitoring(
     *,
     profile: Profile = DEFAULT_PROFILE,
     allowed_lateness_seconds: float = DEFAULT_ALLOWED_LATENESS_SECONDS,
-    slide_seconds: float = DEFAULT_SLIDE_SECONDS,
     available_now: bool = True,
-    state_partitions: int | None = None,
-) -> list[StreamingQuery]:
-    """Messages parsed and validated in the stream, then matched; invalid ones quarantined.
+) -> StreamingQuery:
+    """Messages parsed and validated in the stream, then matched; each invalid one is quarantined once.
 
-    A reading is late when it was received more than the allowed lateness
-    after its event time. Copies of an offset meet in the same window and
-    count once there.
+    A reading received more than the allowed lateness after its event time is
+    dropped; no other is, even if its log partition is read long after the others
+    or another reading's time lies ahead. The results are the same wherever and
+    however often the job stops.
     """
-    parsed = msg.parse_messages(raw_messages)
-    readings = msg.valid_readings(parsed)
-    on_time = readings.where(~is_late("received_at", "ts", allowed_lateness_seconds))
-    flags = stream_flags(on_time, profile, delay_seconds=allowed_lateness_seconds, slide_seconds=slide_seconds)
-    rejected = (
-        msg.rejected_messages(parsed)
-        .withWatermark("received_at", f"{int(allowed_lateness_seconds)} seconds")
-        .dropDuplicatesWithinWatermark(["msg_offset"])
-    )
-    return [
-        _start(
-            flags.writeStream.foreachBatch(two_sink_writer(out_dir)),
-            checkpoint_dir + "/monitor",
-            available_now,
-            state_partitions,
-        ),
-        _start(
-            rejected.writeStream.format("parquet").option("path", quarantine_dir),
-            checkpoint_dir + "/rejected",
-            available_now,
-            state_partitions,
-        ),
-    ]
+
+    def readings(batch: DataFrame, batch_id: int) -> DataFrame:
+        parsed = msg.parse_messages(batch)
+        rejected = msg.rejected_messages(parsed).withColumn("hour", _received_hour()).dropDuplicates(["msg_offset"]).persist()
+        hours = [r.hour for r in rejected.select("hour").distinct().collect()] if batch_id else []
+        fresh = _unstored(rejected, quarantine_dir, "msg_offset", hours, batch_id) if hours else rejected
+        _store(fresh, quarantine_dir, batch_id)
+        rejected.unpersist()
+        valid = msg.valid_readings(parsed).where(~is_late("received_at", "ts", allowed_lateness_seconds))
+        return valid.select("rack_id", "ts", "seq", "kind", "temperature", F.col("received_at").alias(ARRIVED))
+
+    return _start_settling(raw_messages, readings, out_dir, checkpoint_dir, profile, allowed_lateness_seconds, available_now)
 
 
 def await_all(queries: list[StreamingQuery] | StreamingQuery) -> None:

@@ -71,14 +71,6 @@ def _write_files(spark, rows, folder, base_mtime):
         os.utime(target, (base_mtime + i, base_mtime + i))
 
 
-def _heartbeat():
-    from tests.golden import at
-
-    t = at(3600)
-    # A power reading on a reserved rack, far after the cases, closes every window.
-    return [(10_000, -1, t, t, "power", None, 1.0)]
-
-
 def test_golden_stream_split_reordered_and_restarted(spark):
     rows = golden_rows()
     from tests.golden import at
@@ -90,14 +82,11 @@ def test_golden_stream_split_reordered_and_restarted(spark):
     feed, out, ckpt = work + "/feed", work + "/out", work + "/ckpt"
     _write_files(spark, [first], feed, 1_000)
     raw = sj.read_stream(spark, feed, schemas.RACK_READINGS)
-    sj.await_all(sj.start_rack_monitoring(raw, out, ckpt, slide_seconds=10.0, text_dir=work + "/text"))
+    sj.await_all(sj.start_rack_monitoring(raw, out, ckpt, text_dir=work + "/text"))
     # Stop after the first file, then resume from the checkpoint with the rest.
-    _write_files(spark, [second, _heartbeat()], feed, 2_000)
+    _write_files(spark, [second], feed, 2_000)
     raw = sj.read_stream(spark, feed, schemas.RACK_READINGS)
-    query = sj.start_rack_monitoring(raw, out, ckpt, slide_seconds=10.0, text_dir=work + "/text")
-    sj.await_all(query)
-    # Once the heartbeat has moved the watermark, only its own windows hold state.
-    assert query.lastProgress["stateOperators"][0]["numRowsTotal"] <= 4
+    sj.await_all(sj.start_rack_monitoring(raw, out, ckpt, text_dir=work + "/text"))
     warnings = sj.read_sink(spark, out + "/warnings", sj.FLAGS_SCHEMA)
     alerts = sj.read_sink(spark, out + "/alerts", sj.ALERTS_SCHEMA)
     assert _warnings(warnings) == expected_warnings()
@@ -107,15 +96,6 @@ def test_golden_stream_split_reordered_and_restarted(spark):
     assert spark.read.text(work + "/text/warnings/batch=*").count() == len(expected_warnings())
 
 
-def test_stream_without_heartbeat_holds_the_last_window(spark):
-    work = tempfile.mkdtemp(prefix="rackwatch-stream-")
-    _write_files(spark, [golden_rows()], work + "/feed", 1_000)
-    raw = sj.read_stream(spark, work + "/feed", schemas.RACK_READINGS)
-    sj.await_all(sj.start_rack_monitoring(raw, work + "/out", work + "/ckpt", slide_seconds=10.0, allowed_lateness_seconds=0.0))
-    got = _warnings(sj.read_sink(spark, work + "/out/warnings", sj.FLAGS_SCHEMA))
-    assert set(got) < set(expected_warnings())
-
-
 @pytest.mark.parametrize("bucket_seconds", [None, 0.7, 5.0])
 def test_golden_carry_strategy(spark, bucket_seconds):
     readings = golden_readings(spark)

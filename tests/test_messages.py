@@ -22,6 +22,8 @@ BODIES = [
     ('{"rack":3,"kind":"power","ts":"2026-05-04T00:00:01.000Z"}{"rack":4}', "not_json"),
     ('{"rack":3,"kind":"power","ts":"2026-05-04T00:00:01.000Z"},{"rack":4}', "not_json"),
     ('{"rack":3,"kind":"power","ts":"2026-05-04T00:00:01.000Z"}]', "not_json"),
+    ('{"rack":3,"kind":"power","ts":"2026-05-04T00:00:01.000Z"},"end of body"]', "not_json"),
+    ('{"rack":3,"kind":"power","ts":"2026-05-04T00:00:01.000Z"},42', "not_json"),
     (None, "not_json"),
     ("", "not_json"),
     ("PING", "not_json"),
@@ -90,16 +92,12 @@ def test_golden_cases_through_the_message_log(spark):
 def test_golden_cases_through_the_message_stream(spark):
     import os
     import tempfile
-    from datetime import timedelta
 
     from rackwatch.streaming import jobs as sj
-    from tests.golden import BASE, expected_alerts, expected_warnings
+    from tests.golden import expected_alerts, expected_warnings
 
     work = tempfile.mkdtemp(prefix="rackwatch-msg-")
     rows = golden_messages(spark)
-    hb = BASE + timedelta(hours=1)
-    # A made-up power message on a reserved rack, an hour later, closes every window.
-    rows.append((10**6, 0, hb, None, '{"rack":-1,"kind":"power","value":null,"ts":"2024-01-01T01:00:00.000Z"}'))
     for i, chunk in enumerate([rows[:30][::-1], rows[30:][::-1]]):
         spark.createDataFrame(chunk, schemas.TELEMETRY_MESSAGES).coalesce(1).write.parquet(f"{work}/parts{i}")
         f = [x for x in os.listdir(f"{work}/parts{i}") if x.endswith(".parquet")][0]
@@ -107,7 +105,7 @@ def test_golden_cases_through_the_message_stream(spark):
         os.replace(f"{work}/parts{i}/{f}", f"{work}/feed/{i:05d}.parquet")
         os.utime(f"{work}/feed/{i:05d}.parquet", (1_000 + i, 1_000 + i))
     raw = sj.read_stream(spark, work + "/feed", schemas.TELEMETRY_MESSAGES)
-    sj.await_all(sj.start_message_monitoring(raw, work + "/out", work + "/quarantine", work + "/ckpt", slide_seconds=10.0))
+    sj.await_all(sj.start_message_monitoring(raw, work + "/out", work + "/quarantine", work + "/ckpt"))
     warnings = sj.read_sink(spark, work + "/out/warnings", sj.FLAGS_SCHEMA)
     got = sorted((r.rack_id, r.ts.astimezone(timezone.utc), r.avg_temperature) for r in warnings.collect())
     assert got == expected_warnings()
