@@ -2,9 +2,10 @@
 
 Each function takes a session and the folder holding the tables
 (``rack_readings.parquet``, ``racks.parquet``, ``telemetry_messages.parquet``,
-``warning_feed.parquet``, ``events.parquet``) and returns the job's result as
-a DataFrame. Jobs that write tables put them in a fresh folder under the
-session's output root (see ``rackwatch.session``) and return what they wrote.
+``warning_feed.parquet``, ``gateway_messages.parquet``, ``gateway_warnings.parquet``,
+``events.parquet``) and returns the job's result as a DataFrame. Jobs that write
+tables put them under the session's output root (see ``rackwatch.session``), in a
+folder that each rerun over the same tables replaces, and return what they wrote.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rackwatch.operators.copies import drop_redelivered
-from rackwatch.plans import backfill, monitoring, patterns, rendering, reports, sweep, validation
+from rackwatch.plans import backfill, combined, corrections, monitoring, patterns, reconciliation, rendering, reports, sweep, validation
 from rackwatch.plans.events_monitoring import events_flags, events_warnings
 from rackwatch.profiles import DEFAULT_PROFILE, EVENTS_PROFILE
 from rackwatch.session import (
@@ -24,7 +25,7 @@ from rackwatch.session import (
     bucket_seconds,
     instant_setting,
     match_strategy,
-    new_run_dir,
+    job_dir,
 )
 from rackwatch.sources import messages as msg
 from rackwatch.sources.events import events_telemetry
@@ -128,7 +129,7 @@ def temperature_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def monitor_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every warning once with its alert flag, delivered to a warnings and an alerts table."""
-    out = new_run_dir(spark, "monitor_flags")
+    out = job_dir(spark, "monitor_flags", data_dir)
     return backfill.write_results(monitoring.monitor_flags(_flags(spark, data_dir)), out)
 
 
@@ -142,23 +143,24 @@ def threshold_sweep_warnings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rack_monitoring_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validate, quarantine, match and write warnings and alerts of registered racks."""
-    out = new_run_dir(spark, "rack_monitoring_backfill")
+    out = job_dir(spark, "rack_monitoring_backfill", data_dir)
     return backfill.rack_monitoring_backfill(
         _readings(spark, data_dir), _racks(spark, data_dir), out, bucket_seconds=bucket_seconds(spark)
     )
 
 
-def hourly_incremental_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One run per event-time hour, latest hour first, upserting into one table.
+def hourly_incremental_backfill(spark: SparkSession, data_dir: str, hours: list[datetime] | None = None) -> DataFrame:
+    """One run per event-time hour, latest first, each replacing its hour in one stored table.
 
-    The first hour is run twice to show that a rerun changes nothing.
+    ``hours`` names those to refresh, by default all that have readings; other hours
+    of the table stay as they are. Returns the whole table.
     """
     readings, racks = _readings(spark, data_dir), _racks(spark, data_dir)
-    table = new_run_dir(spark, "hourly_incremental_backfill") + "/warnings"
-    hours = backfill.event_hours(readings)
+    table = job_dir(spark, "hourly_incremental_backfill", data_dir) + "/warnings"
+    hours = backfill.event_hours(readings) if hours is None else hours
     if not hours:
         return spark.createDataFrame([], WARNING_FLAGS)
-    for hour in list(reversed(hours)) + hours[:1]:
+    for hour in sorted(hours, reverse=True):
         backfill.backfill_hour(readings, racks, table, hour, bucket_seconds=bucket_seconds(spark))
     return backfill.read_hourly_table(spark, table)
 
@@ -195,7 +197,32 @@ def ingestion_time_monitoring(spark: SparkSession, data_dir: str) -> DataFrame:
         typed, DEFAULT_PROFILE, time="ingest_ts", bucket_seconds=bucket_seconds(spark), strategy=match_strategy(spark)
     )
     result = monitoring.monitor_flags(flags, time="ingest_ts").withColumnRenamed("ingest_ts", "ts")
-    return backfill.write_results(result, new_run_dir(spark, "ingestion_time_monitoring"))
+    return backfill.write_results(result, job_dir(spark, "ingestion_time_monitoring", data_dir))
+
+
+def late_reading_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Warnings to add, withdraw or update once late readings are in.
+
+    Writes the live result, the corrections, and the settled result that they lead to.
+    """
+    out = job_dir(spark, "late_reading_corrections", data_dir)
+    width = bucket_seconds(spark)
+    on_time = validation.on_time_readings(_readings(spark, data_dir))
+    live = backfill.write_results(monitoring.monitor_flags(monitoring.cascade(on_time, bucket_seconds=width)), out + "/live")
+    near = corrections.readings_near_late_ones(typed_events(_readings(spark, data_dir), keep=("ingest_ts",)))
+    near.write.mode("overwrite").parquet(out + "/near_late_readings")
+    near = spark.read.schema(near.schema).parquet(out + "/near_late_readings")
+    changes = _write_table(corrections.late_corrections(near, bucket_seconds=width), data_dir, "late_reading_corrections", "corrections")
+    backfill.write_results(corrections.corrected(live, changes), out + "/settled")
+    return changes
+
+
+def combined_feed_monitoring(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Warnings and alerts over the readings of both feeds together, written to two tables."""
+    readings = typed_events(_readings(spark, data_dir), keep=("ingest_ts",)).withColumnRenamed("ingest_ts", "arrival")
+    parsed = msg.valid_readings(msg.parse_messages(_messages(spark, data_dir))).withColumnRenamed("received_at", "arrival")
+    flags = combined.combined_flags(readings, parsed, bucket_seconds=bucket_seconds(spark), strategy=match_strategy(spark))
+    return backfill.write_results(flags, job_dir(spark, "combined_feed_monitoring", data_dir))
 
 
 # Validation side outputs
@@ -204,12 +231,12 @@ def ingestion_time_monitoring(spark: SparkSession, data_dir: str) -> DataFrame:
 def reading_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct unusable readings with the first failed check, written to a table."""
     quarantine = validation.quarantined_readings(_readings(spark, data_dir), _racks(spark, data_dir))
-    return _write_table(spark, quarantine, "reading_quarantine", "quarantine")
+    return _write_table(quarantine, data_dir, "reading_quarantine", "quarantine")
 
 
 def late_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Usable readings that arrived more than 5 minutes after their event time, written to a side table."""
-    return _write_table(spark, validation.late_readings(_readings(spark, data_dir)), "late_readings", "late")
+    return _write_table(validation.late_readings(_readings(spark, data_dir)), data_dir, "late_readings", "late")
 
 
 # Rendering
@@ -223,7 +250,7 @@ def rendered_events(spark: SparkSession, data_dir: str) -> DataFrame:
 def rendered_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """Printed warning and alert records, also written as two text folders."""
     lines = rendering.rendered_results(_flags(spark, data_dir))
-    out = new_run_dir(spark, "rendered_results")
+    out = job_dir(spark, "rendered_results", data_dir)
     table = f"{out}/lines"
     lines.write.mode("overwrite").parquet(table)
     written = spark.read.parquet(table)
@@ -246,37 +273,45 @@ def warning_feed_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def warning_feed_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rising-temperature alerts over published warnings, written to an alerts table."""
-    return _write_table(spark, monitoring.alerts(_feed_pairs(spark, data_dir)), "warning_feed_alerts", "alerts")
+    return _write_table(monitoring.alerts(_feed_pairs(spark, data_dir)), data_dir, "warning_feed_alerts", "alerts")
+
+
+def warning_feed_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Warnings that a gateway published against those recomputed from its messages: missing, extra and differing ones."""
+    readings = msg.valid_readings(msg.parse_messages(_messages(spark, data_dir, "gateway_messages")))
+    recomputed = monitoring.temperature_warnings(readings, DEFAULT_PROFILE, bucket_seconds=bucket_seconds(spark))
+    published = read_warning_feed(spark, table_path(data_dir, "gateway_warnings"))
+    return reconciliation.reconcile(published, recomputed)
 
 
 # Message log
 
 
-def _messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_messages(spark, table_path(data_dir, "telemetry_messages"))
+def _messages(spark: SparkSession, data_dir: str, table: str = "telemetry_messages") -> DataFrame:
+    return read_messages(spark, table_path(data_dir, table))
 
 
-def _write_table(spark: SparkSession, df: DataFrame, job: str, table: str) -> DataFrame:
-    path = f"{new_run_dir(spark, job)}/{table}"
+def _write_table(df: DataFrame, data_dir: str, job: str, table: str) -> DataFrame:
+    path = f"{job_dir(df.sparkSession, job, data_dir)}/{table}"
     df.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def telemetry_message_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid messages as typed readings, one per offset, written to a telemetry table."""
-    return _write_table(spark, msg.ingest_messages(_messages(spark, data_dir)), "telemetry_message_ingest", "telemetry")
+    return _write_table(msg.ingest_messages(_messages(spark, data_dir)), data_dir, "telemetry_message_ingest", "telemetry")
 
 
 def telemetry_message_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Invalid messages with the first rule they break, one per offset, written to a quarantine table."""
     return _write_table(
-        spark, msg.quarantine_messages(_messages(spark, data_dir)), "telemetry_message_quarantine", "quarantine"
+        msg.quarantine_messages(_messages(spark, data_dir)), data_dir, "telemetry_message_quarantine", "quarantine"
     )
 
 
 def message_backfill_monitoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """Warnings and alerts over every valid archived message; quarantine and results written."""
-    out = new_run_dir(spark, "message_backfill_monitoring")
+    out = job_dir(spark, "message_backfill_monitoring", data_dir)
     # Parse every body once into a staging table; both outputs read from it.
     staged = f"{out}/parsed"
     checked = msg.staged_messages(msg.parse_messages(_messages(spark, data_dir)))

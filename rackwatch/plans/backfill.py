@@ -25,12 +25,14 @@ FLAG_COLUMNS = ["rack_id", "ts", "seq", "avg_temperature", "is_alert"]
 
 
 def write_results(flags: DataFrame, out_dir: str) -> DataFrame:
-    """Writes ``out_dir``/warnings and ``out_dir``/alerts; returns the warnings table as written."""
+    """Writes ``out_dir``/warnings and ``out_dir``/alerts; returns the warnings table as written.
+
+    The alerts table has the columns that identify a warning, without its mean.
+    """
     spark = flags.sparkSession
-    warnings_dir = f"{out_dir}/warnings"
-    flags.select(*FLAG_COLUMNS).write.mode("overwrite").parquet(warnings_dir)
-    written = spark.read.schema(schemas.WARNING_FLAGS).parquet(warnings_dir)
-    monitoring.alerts(written).write.mode("overwrite").parquet(f"{out_dir}/alerts")
+    flags.write.mode("overwrite").parquet(f"{out_dir}/warnings")
+    written = spark.read.schema(flags.schema).parquet(f"{out_dir}/warnings")
+    written.where("is_alert").drop("avg_temperature", "is_alert").write.mode("overwrite").parquet(f"{out_dir}/alerts")
     return written
 
 

@@ -8,6 +8,7 @@ written to a machine-local temporary folder.
 
 from __future__ import annotations
 
+import re
 import uuid
 from datetime import datetime, timezone
 
@@ -41,8 +42,14 @@ def output_root(spark: SparkSession) -> str:
     return checkpoint_root(spark) + "/rackwatch-output"
 
 
+def job_dir(spark: SparkSession, job: str, data_dir: str) -> str:
+    """Folder of a job's results over one folder of tables. It is always the same, so that a rerun replaces them."""
+    source = re.sub(r"[^A-Za-z0-9.]+", "-", data_dir).strip("-")
+    return f"{output_root(spark)}/{job}/{source}"
+
+
 def new_run_dir(spark: SparkSession, job: str) -> str:
-    """A fresh folder for one run of ``job`` under the output root."""
+    """A fresh folder for what only one run of ``job`` uses."""
     return f"{output_root(spark)}/{job}/run-{uuid.uuid4().hex[:12]}"
 
 

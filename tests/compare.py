@@ -13,7 +13,7 @@ from pyspark.sql import types as T
 
 from rackwatch.functions.timecols import epoch_micros
 
-TABLES = ("rack_readings", "racks", "telemetry_messages", "warning_feed", "events")
+TABLES = ("rack_readings", "racks", "telemetry_messages", "warning_feed", "events", "gateway_messages", "gateway_warnings")
 
 
 def _micros_expr(col: Column, dtype: T.DataType) -> Column:
