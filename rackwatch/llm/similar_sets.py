@@ -58,12 +58,12 @@ def _hubs(signatures: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarr
 
 def _first_signatures(batch: pa.RecordBatch, signatures_of: SignaturesOf) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """The smallest of each id's signatures under a few different scramblings."""
+    salts = mix(np.arange(1, FIRST_SIGNATURES + 1, dtype=np.uint64))[:, None]
     for signatures, ids in signatures_of(batch):
         if len(ids):
             starts = np.flatnonzero(np.append(True, ids[1:] != ids[:-1]))
-            for number in range(FIRST_SIGNATURES):
-                scrambled = mix(signatures + mix(np.array([number + 1], np.uint64)))
-                yield np.minimum.reduceat(scrambled, starts), ids[starts]
+            least = np.minimum.reduceat(mix(signatures + salts), starts, axis=1)
+            yield least.ravel(), np.tile(ids[starts], FIRST_SIGNATURES)
 
 
 def candidate_clusters(items: DataFrame, signatures_of: SignaturesOf, n_items: int, n_signatures: int) -> DataFrame:
