@@ -21,7 +21,6 @@ from rackwatch.llm.components import connected_components
 from rackwatch.llm.similar_sets import candidate_clusters, cluster_links
 from rackwatch.llm.storage import saved
 from rackwatch.llm.text import distinct, inverse_powers, mix, powers
-from rackwatch.operators.membership import keep_members
 
 # A changed character alters up to this many shingles, so that short lines need short ones.
 SHINGLE_CHARS = 5
@@ -110,7 +109,7 @@ def _keyed(docs: DataFrame) -> DataFrame:
 
 
 def _marked(docs: DataFrame) -> DataFrame:
-    """One row for each line that isn't blank: its place, a hash of its text, and its band keys."""
+    """One row for each line that isn't blank: its place, a hash of its text, its number of shingles, and the text."""
 
     def mark(batches):
         for rows in batches:
@@ -120,33 +119,28 @@ def _marked(docs: DataFrame) -> DataFrame:
                 lines = hash_lines([texts[i] for i in part]) if len(part) else None
                 if lines is None or not len(lines.names):
                     continue
+                split = [texts[i].split("\n") for i in part]
                 yield pd.DataFrame({
                     "doc_id": rows.doc_id.to_numpy()[part[lines.text]],
                     "row": rows.row.to_numpy()[part[lines.text]],
                     "line": lines.number,
                     "id": lines.names.view(np.int64),
                     "size": np.bincount(lines.owner, minlength=len(lines.names)),
-                    "signatures": list(band_keys(lines).view(np.int64)),
+                    "text": [split[i][number] for i, number in zip(lines.text, lines.number)],
                 })
 
     return docs.select(F.coalesce("doc_id", F.lit(NO_ID)).alias("doc_id"), "row", "text").mapInPandas(
-        mark, "doc_id long, row long, line int, id long, size int, signatures array<long>"
+        mark, "doc_id long, row long, line int, id long, size int, text string"
     )
 
 
 def _signed(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """All band keys of a batch of lines, with the id of the line for each."""
-    keys = batch.column("signatures").flatten().to_numpy(zero_copy_only=False)
-    yield keys.view(np.uint64), np.repeat(batch.column("id").to_numpy(zero_copy_only=False), BANDS)
-
-
-def _texts(docs: DataFrame, lines: DataFrame, clusters: DataFrame) -> DataFrame:
-    """Text of one occurrence of each line in a cluster."""
-    places = lines.join(clusters.select("id"), "id", "left_semi").groupBy("id").agg(F.min(F.struct("row", "line")).alias("at"))
-    wanted = places.groupBy("at.row").agg(F.collect_list(F.struct("id", "at.line")).alias("wanted"))
-    found = keep_members(docs.select("row", "text"), wanted, "row").join(wanted, "row")
-    split = found.select(F.split("text", "\n").alias("lines"), F.explode("wanted").alias("wanted"))
-    return split.select("wanted.id", F.get("lines", F.col("wanted.line")).alias("text"))
+    """All band keys of a batch of distinct lines, with the id of the line for each."""
+    ids, texts = batch.column("id").to_numpy(zero_copy_only=False), batch.column("text").to_pylist()
+    for at in range(0, len(texts), LINES_TOGETHER):
+        lines = hash_lines([text or "" for text in texts[at : at + LINES_TOGETHER]])
+        if len(lines.names):
+            yield band_keys(lines).ravel(), np.repeat(ids[at + lines.text], BANDS)
 
 
 def duplicate_lines(docs: DataFrame) -> DataFrame:
@@ -159,13 +153,14 @@ def duplicate_lines(docs: DataFrame) -> DataFrame:
     tells all others apart. Other columns are ignored.
     """
     docs = _keyed(docs.select("doc_id", "text"))
-    lines = saved(_marked(docs), "line-signatures")
-    n_lines = lines.count()
+    lines = saved(_marked(docs), "lines")
     place = F.struct("doc_id", "row", "line")
-    sizes = lines.select("id", "size").distinct()
-    near = candidate_clusters(lines.select("id", "signatures"), _signed, n_lines, BANDS * n_lines)
-    clusters = saved(near.join(sizes, "id"), "line-clusters")
-    links = cluster_links(_texts(docs, lines, clusters), clusters, line_sets, PERCENT)
+    distinct_lines = saved(lines.select("id", "size", "text").dropDuplicates(["id"]), "distinct-lines")
+    n_lines = distinct_lines.count()
+    near = candidate_clusters(distinct_lines.select("id", "text"), _signed, n_lines, BANDS * n_lines)
+    clusters = saved(near.join(distinct_lines.select("id", "size"), "id"), "line-clusters")
+    texts = distinct_lines.select("id", "text").join(clusters.select("id"), "id", "left_semi")
+    links = cluster_links(texts, clusters, line_sets, PERCENT)
     linked = connected_components(links, "a", "b").toDF("id", "component")
 
     group = F.coalesce("component", "id").alias("group")
