@@ -1,8 +1,9 @@
 """Near-duplicate lines across documents: one line of each group of similar lines stays.
 
 Equal lines are merged first. Each distinct line gets a one-permutation MinHash
-signature of its character shingles. Lines that agree in one band of the
-signature form candidate clusters, within which their Jaccard similarity is
+signature of its character shingles, longer ones for long lines: any two long
+lines of one language share many short shingles. Lines that agree in one band of
+the signature form candidate clusters, within which their Jaccard similarity is
 checked exactly. Distributed union-find joins the similar ones.
 """
 
@@ -26,8 +27,27 @@ from rackwatch.llm.text import distinct, inverse_powers, mix, powers
 SHINGLE_CHARS = 5
 PERCENT = 80
 
+# The signature holds the smallest shingle in each of so many ranges.
+RANGES = 100
+
+
+class Banding(NamedTuple):
+    """Length of a signature's shingles, and how its ranges are dealt into bands."""
+
+    chars: int
+    bands: int
+    rows: int
+
+
 # Lines of similarity 0.8 agree in at least one of 20 bands of 5 with a chance above 0.999.
-BANDS, ROWS = 20, 5
+# A changed character alters 9 of the longer shingles where it altered 5, which leaves a
+# similarity of about 0.65: they agree in one of 25 bands of 4 with a chance above 0.99.
+SHORT, LONG = Banding(SHINGLE_CHARS, 20, 5), Banding(9, 25, 4)
+
+# Lines whose longer shingles fill fewer ranges than the first number (about 60 shingles) are
+# compared as short ones, and those that fill the second (about 30) as long ones. Similar lines fill
+# about equally many, so that two of them always have a signature of one kind in common.
+SHORT_BELOW, LONG_FROM = 45, 26
 
 NONE = np.uint64(2**64 - 1)
 
@@ -49,7 +69,7 @@ class HashedLines(NamedTuple):
     number: np.ndarray
 
 
-def hash_lines(texts: list[str]) -> HashedLines:
+def hash_lines(texts: list[str], chars: int = SHINGLE_CHARS) -> HashedLines:
     """Hashes all lines of some texts that aren't blank. A line shorter than a shingle is one shingle."""
     letters = np.frombuffer(("\n".join(texts) + "\n").lower().encode("utf-32-le", "surrogatepass"), np.uint32)
     ends = np.flatnonzero(letters == 10)
@@ -63,10 +83,10 @@ def hash_lines(texts: list[str]) -> HashedLines:
     sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(letters.astype(np.uint64)) * powers(len(letters)), dtype=np.uint64)])
     back = inverse_powers(len(letters))
     names = mix((sums[ends] - sums[starts]) * back[starts] + lengths.astype(np.uint64))
-    count = np.maximum(lengths - SHINGLE_CHARS + 1, 1)
+    count = np.maximum(lengths - chars + 1, 1)
     owner = np.repeat(np.arange(len(starts)), count)
     at = np.arange(len(owner)) + np.repeat(starts - (np.cumsum(count) - count), count)
-    until = np.minimum(at + SHINGLE_CHARS, ends[owner])
+    until = np.minimum(at + chars, ends[owner])
     return HashedLines(mix((sums[until] - sums[at]) * back[at]), owner, names, text, number)
 
 
@@ -81,28 +101,44 @@ def line_sets(lines: Iterable[str | None]) -> Iterator[np.ndarray]:
         yield from (distinct(hashed.shingles[a:b]) for a, b in zip(bounds, bounds[1:]))
 
 
-def band_keys(lines: HashedLines) -> np.ndarray:
-    """One key for each band of each line's signature.
+def smallest_shingles(lines: HashedLines) -> np.ndarray:
+    """The signature of each line, one column each: NONE for ranges without a shingle."""
+    least = np.full(len(lines.names) * RANGES, NONE)
+    place = lines.owner * RANGES + (lines.shingles // np.uint64(2**64 // RANGES + 1)).astype(np.int64)
+    np.minimum.at(least, place, lines.shingles)
+    return least.reshape(-1, RANGES).T.copy()
+
+
+def band_keys(least: np.ndarray, banding: Banding) -> np.ndarray:
+    """One key for each band of each signature, one row for each line.
 
-    The signature is the smallest shingle in each of BANDS * ROWS equal ranges.
     Empty ranges borrow from the next filled one, so that those of a band lie far
     apart: neighbours would often hold the same shingle in a short line.
     """
-    bins = BANDS * ROWS
-    least = np.full(len(lines.names) * bins, NONE)
-    place = lines.owner * bins + (lines.shingles // np.uint64(2**64 // bins + 1)).astype(np.int64)
-    np.minimum.at(least, place, lines.shingles)
-    least = least.reshape(-1, bins).T.copy()
-    for column in [*range(bins - 2, -1, -1), *range(bins - 1, -1, -1)]:
-        lender = least[(column + 1) % bins]
-        borrowed = np.where(lender == NONE, NONE, lender * np.uint64(3) + np.uint64(1))
-        least[column] = np.where(least[column] == NONE, borrowed, least[column])
-    key = np.repeat(np.arange(BANDS, dtype=np.uint64)[:, None], len(lines.names), axis=1)
-    for i in range(ROWS):
-        key = mix(key * np.uint64(31) + least[i * BANDS : (i + 1) * BANDS])
+    own = np.arange(RANGES, dtype=np.int32)[:, None]
+    filled = np.where(least == NONE, np.int32(2 * RANGES), own)
+    ahead = np.minimum.accumulate(np.concatenate([filled, filled + RANGES])[::-1])[: RANGES - 1 : -1]
+    least = np.take_along_axis(least, ahead % RANGES, axis=0) + (ahead - own).astype(np.uint64)
+    first = np.arange(banding.bands, dtype=np.uint64) + np.uint64(banding.chars * RANGES)
+    key = np.repeat(first[:, None], least.shape[1], axis=1)
+    for i in range(banding.rows):
+        key = mix(key * np.uint64(31) + least[i * banding.bands : (i + 1) * banding.bands])
     return key.T
 
 
+def line_signatures(lines: list[str]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Band keys of those lines that aren't blank, with the place of the line for each row of keys."""
+    hashed = hash_lines(lines, LONG.chars)
+    least = smallest_shingles(hashed)
+    filled = (least != NONE).sum(axis=0)
+    short, long = filled < SHORT_BELOW, filled >= LONG_FROM
+    if long.any():
+        yield band_keys(least[:, long], LONG), hashed.text[long]
+    if short.any():
+        place = hashed.text[short]
+        yield band_keys(smallest_shingles(hash_lines([lines[i] for i in place])), SHORT), place
+
+
 def _keyed(docs: DataFrame) -> DataFrame:
     """Adds ``row``, a hash of doc_id and text: rows may lack an id or share one with another text."""
     return docs.withColumn("row", F.xxhash64("doc_id", "text"))
@@ -138,9 +174,8 @@ def _signed(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """All band keys of a batch of distinct lines, with the id of the line for each."""
     ids, texts = batch.column("id").to_numpy(zero_copy_only=False), batch.column("text").to_pylist()
     for at in range(0, len(texts), LINES_TOGETHER):
-        lines = hash_lines([text or "" for text in texts[at : at + LINES_TOGETHER]])
-        if len(lines.names):
-            yield band_keys(lines).ravel(), np.repeat(ids[at + lines.text], BANDS)
+        for keys, place in line_signatures([text or "" for text in texts[at : at + LINES_TOGETHER]]):
+            yield keys.ravel(), np.repeat(ids[at + place], keys.shape[1])
 
 
 def duplicate_lines(docs: DataFrame) -> DataFrame:
@@ -148,8 +183,8 @@ def duplicate_lines(docs: DataFrame) -> DataFrame:
 
     Of similar lines, in whatever documents, the first stays, by doc_id and then
     place; rows without a doc_id come last. Lines are similar from PERCENT on over
-    their character shingles; case doesn't count. Blank lines always stay. A null
-    text has no lines. Rows equal in doc_id and text count as one document; ``row``
+    their character shingles; case doesn't count. Signatures miss up to one in a
+    hundred of the least similar of them. Blank lines always stay. A null text has no lines. Rows equal in doc_id and text count as one document; ``row``
     tells all others apart. Other columns are ignored.
     """
     docs = _keyed(docs.select("doc_id", "text"))
@@ -157,7 +192,7 @@ def duplicate_lines(docs: DataFrame) -> DataFrame:
     place = F.struct("doc_id", "row", "line")
     distinct_lines = saved(lines.select("id", "size", "text").dropDuplicates(["id"]), "distinct-lines")
     n_lines = distinct_lines.count()
-    near = candidate_clusters(distinct_lines.select("id", "text"), _signed, n_lines, BANDS * n_lines)
+    near = candidate_clusters(distinct_lines.select("id", "text"), _signed, n_lines, LONG.bands * n_lines)
     clusters = saved(near.join(distinct_lines.select("id", "size"), "id"), "line-clusters")
     texts = distinct_lines.select("id", "text").join(clusters.select("id"), "id", "left_semi")
     links = cluster_links(texts, clusters, line_sets, PERCENT)

@@ -217,22 +217,30 @@ def test_lines_of_repeated_and_missing_ids(spark):
     assert sum(r.text.count(line) for r in cleaned.collect()) == 1
 
 
-def test_most_similar_lines_share_a_band():
+@pytest.mark.parametrize("shortest, longest", [(4, 12), (8, 40), (40, 200)])
+def test_most_similar_lines_share_a_band(shortest, longest):
     rng = random.Random(5)
     pairs = []
     for seed in range(2000):
-        words = prose(seed, rng.randrange(8, 40), 5000)
+        words = prose(seed, rng.randrange(shortest, longest), 5000)
         other = list(words)
-        other[rng.randrange(len(words))] = f"w{rng.randrange(5000)}"
+        for _ in range(1 + len(words) // 25):
+            other[rng.randrange(len(words))] = f"w{rng.randrange(5000)}"
         pairs.append((" ".join(words), " ".join(other)))
     similar, found = 0, 0
     for pair in pairs:
         a, b = line_dedup.line_sets(pair)
         if len(np.intersect1d(a, b)) >= 0.8 * len(np.union1d(a, b)):
             similar += 1
-            first, second = line_dedup.band_keys(line_dedup.hash_lines(list(pair)))
-            found += (first == second).any()
-    assert similar > 500 and found >= 0.98 * similar
+            first, second = (np.concatenate([keys.ravel() for keys, _ in line_dedup.line_signatures([line])]) for line in pair)
+            found += len(np.intersect1d(first, second)) > 0
+    assert similar > 300 and found >= 0.98 * similar
+
+
+def test_long_unrelated_lines_share_no_band():
+    lines = [" ".join(prose(seed, 3000, 800)) for seed in range(200)]
+    keys = np.concatenate([keys.ravel() for keys, _ in line_dedup.line_signatures(lines)])
+    assert len(np.unique(keys)) == len(keys) == 200 * line_dedup.LONG.bands
 
 
 def test_secret_forms(spark):
