@@ -16,7 +16,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rackwatch.operators.copies import drop_redelivered
-from rackwatch.plans import backfill, combined, corrections, monitoring, patterns, reconciliation, rendering, reports, sweep, validation
+from rackwatch.plans import (
+    backfill,
+    combined,
+    corrections,
+    feed_health,
+    monitoring,
+    patterns,
+    reconciliation,
+    rendering,
+    reports,
+    sweep,
+    triage,
+    validation,
+)
 from rackwatch.plans.events_monitoring import events_flags, events_warnings
 from rackwatch.profiles import DEFAULT_PROFILE, EVENTS_PROFILE
 from rackwatch.session import (
@@ -190,6 +203,12 @@ def warning_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.warning_incidents(_flags(spark, data_dir), bucket_seconds=bucket_seconds(spark))
 
 
+def alert_triage_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every alert with its rack's place and last voltage, and how many other racks alert nearby."""
+    flags = monitoring.monitor_flags(_flags(spark, data_dir))
+    return triage.alert_triage(flags, _typed(spark, data_dir), _racks(spark, data_dir), bucket_seconds=bucket_seconds(spark))
+
+
 def ingestion_time_monitoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """The monitoring rules with arrival time as the clock; warnings and alerts written apart."""
     typed = typed_events(_readings(spark, data_dir), time="ingest_ts")
@@ -297,6 +316,11 @@ def _write_table(df: DataFrame, data_dir: str, job: str, table: str) -> DataFram
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def message_feed_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lagging, late, early, invalid and redelivered messages per partition and hour of arrival."""
+    return feed_health.feed_health(msg.parse_messages(_messages(spark, data_dir, "gateway_messages")))
+
+
 def telemetry_message_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid messages as typed readings, one per offset, written to a telemetry table."""
     return _write_table(msg.ingest_messages(_messages(spark, data_dir)), data_dir, "telemetry_message_ingest", "telemetry")
