@@ -26,6 +26,7 @@ from rackwatch.sources import messages as msg
 from rackwatch.sources import schemas
 from rackwatch.sources.readings import typed_events
 from rackwatch.streaming.arrivals import arrival_flags
+from rackwatch.streaming.board import board_writer
 from rackwatch.streaming.settling import ARRIVED, settling_writer
 
 FLAGS_SCHEMA = schemas.WARNING_FLAGS
@@ -150,6 +151,36 @@ def start_rack_monitoring(
     )
 
 
+def start_status_board(
+    raw: DataFrame,
+    racks: DataFrame,
+    out_dir: str,
+    checkpoint_dir: str,
+    *,
+    profile: Profile = DEFAULT_PROFILE,
+    allowed_lateness_seconds: float = DEFAULT_ALLOWED_LATENESS_SECONDS,
+    available_now: bool = True,
+) -> StreamingQuery:
+    """Keeps ``out_dir``/board current: the latest temperature, voltage, warning and alert of every registered rack.
+
+    Readings later than allowed are dropped. One that arrives out of order replaces nothing newer.
+    """
+
+    def readings(batch: DataFrame, batch_id: int = 0) -> DataFrame:
+        return on_time_readings(batch, allowed_lateness_seconds).withColumnRenamed("ingest_ts", ARRIVED)
+
+    write_matches = settling_writer(
+        out_dir,
+        readings,
+        partial(monitoring.cascade, profile=profile),
+        {"warnings": monitoring.monitor_flags},
+        lookback_seconds=profile.lookback_seconds,
+        lateness_seconds=allowed_lateness_seconds,
+    )
+    write = board_writer(out_dir, racks, readings, write_matches)
+    return _start(raw.writeStream.foreachBatch(write), checkpoint_dir, available_now)
+
+
 def start_late_sink(
     raw: DataFrame,
     out_dir: str,
