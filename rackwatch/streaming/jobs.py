@@ -112,6 +112,7 @@ def _start_settling(
     allowed_lateness_seconds: float,
     available_now: bool,
     text_dir: str | None = None,
+    archive_dir: str | None = None,
 ) -> StreamingQuery:
     write = settling_writer(
         out_dir,
@@ -121,6 +122,7 @@ def _start_settling(
         lookback_seconds=profile.lookback_seconds,
         lateness_seconds=allowed_lateness_seconds,
         text_sinks=_text_sinks(text_dir),
+        archive_dir=archive_dir,
     )
     return _start(raw.writeStream.foreachBatch(write), checkpoint_dir, available_now)
 
@@ -134,20 +136,22 @@ def start_rack_monitoring(
     allowed_lateness_seconds: float = DEFAULT_ALLOWED_LATENESS_SECONDS,
     available_now: bool = True,
     text_dir: str | None = None,
+    archive_dir: str | None = None,
 ) -> StreamingQuery:
     """Live monitoring of a rack-readings stream in event time, writing both sinks.
 
     Readings later than allowed are dropped; no other reading is, whatever the
     clocks of other racks (see ``rackwatch.streaming.settling``). The sinks are
     complete after every micro-batch. ``text_dir`` adds the printed warning and
-    alert records as text folders.
+    alert records as text folders. ``archive_dir`` carries on from a backfill
+    (see ``rackwatch.streaming.handover``).
     """
 
     def readings(batch: DataFrame, batch_id: int) -> DataFrame:
         return on_time_readings(batch, allowed_lateness_seconds).withColumnRenamed("ingest_ts", ARRIVED)
 
     return _start_settling(
-        raw, readings, out_dir, checkpoint_dir, profile, allowed_lateness_seconds, available_now, text_dir
+        raw, readings, out_dir, checkpoint_dir, profile, allowed_lateness_seconds, available_now, text_dir, archive_dir
     )
 
 

@@ -42,6 +42,7 @@ def settling_writer(
     lookback_seconds: float,
     lateness_seconds: float,
     text_sinks: Callable[[DataFrame, int], None] | None = None,
+    archive_dir: str | None = None,
 ) -> Callable[[DataFrame, int], None]:
     """foreachBatch function that matches readings and writes each result table under ``out_dir``.
 
@@ -54,6 +55,8 @@ def settling_writer(
     A micro-batch reads and rewrites the open readings: those of the last
     ``lateness_seconds`` and ``lookback_seconds``, and those from clocks ahead.
     Two folders take turns, so a repeated micro-batch still finds its input.
+    ``archive_dir`` holds the readings that a backfill left open; the first
+    micro-batch takes them up, and adds to the backfill's tables.
     """
     lateness, lookback = seconds_to_micros(lateness_seconds), seconds_to_micros(lookback_seconds)
 
@@ -64,8 +67,9 @@ def settling_writer(
         spark = batch.sparkSession
         fresh = readings_of(batch, batch_id)
         rows = fresh.withColumn("_carried", F.lit(False))
-        if batch_id:
-            carried = spark.read.schema(fresh.schema).parquet(open_dir(batch_id - 1))
+        earlier = open_dir(batch_id - 1) if batch_id else archive_dir
+        if earlier:
+            carried = spark.read.schema(fresh.schema).parquet(earlier)
             rows = rows.unionByName(carried.withColumn("_carried", F.lit(True)))
         rows = rows.persist()
         clocks = _clocks(rows).persist()
@@ -76,7 +80,7 @@ def settling_writer(
             settled = time < F.col("_now") - lateness
             for number, part in ((batch_id, matches.where(settled)), (batch_id + 1, matches.where(~settled))):
                 for name, rows_of in sinks.items():
-                    _replace(rows_of(part), f"{out_dir}/{name}", number, first=not batch_id and not number)
+                    _replace(rows_of(part), f"{out_dir}/{name}", number, first=not number and not archive_dir)
                 if text_sinks is not None:
                     text_sinks(part, number)
             still_open = rows.join(clocks, "rack_id").where(time >= F.col("_now") - lateness - lookback)
