@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rackwatch.llm.components import connected_components
-from rackwatch.llm.similar_sets import candidate_clusters, cluster_links
+from rackwatch.llm.similar_sets import candidate_clusters, cluster_links, split_clusters
 from rackwatch.llm.storage import saved
 from rackwatch.llm.text import distinct, mix, shingles, words_of
 from rackwatch.operators.membership import keep_members
@@ -72,17 +72,23 @@ def _bands(size: int, percent: int) -> list[int]:
     return [band, band + 1] if 100 * size >= percent * (_largest(band, percent) + 1) else [band]
 
 
-def _signatures(elements: np.ndarray, common: np.ndarray, percent: int) -> np.ndarray:
+def _signatures(elements: np.ndarray, common: np.ndarray, percent: int, salt: int = 0) -> np.ndarray:
     """Signatures of a sorted set of hashes; ``common`` says for each slot if its shingles are common.
 
+    Each ``salt`` deals the elements into parts in another way.
+
     Signatures of few or common elements bring unrelated sets together. Similar
     sets agree in more parts than there are spare ones, so each set can do
     without the weakest signatures of that many parts: of the signatures that two
     sets share, both keep the strongest.
     """
     found = []
-    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(elements, dtype=np.uint64)])
     weights = np.where(common[_slots(elements)], 1, RARE_WEIGHT)
+    if salt:
+        elements = mix(elements + np.uint64(salt))
+        order = np.argsort(elements)
+        elements, weights = elements[order], weights[order]
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(elements, dtype=np.uint64)])
     weights = np.concatenate([np.zeros(1, np.uint64), np.cumsum(weights, dtype=np.uint64)])
     for band in _bands(len(elements), percent):
         parts, split, choice, spare = _plan(band, percent)
@@ -139,10 +145,12 @@ def _measured(docs: DataFrame, words: int) -> DataFrame:
     return docs.mapInPandas(measure, "doc_id long, n_shingles long, content long")
 
 
-def _signed(batch: pa.RecordBatch, common: np.ndarray, words: int, percent: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def _signed(
+    batch: pa.RecordBatch, common: np.ndarray, words: int, percent: int, salt: int = 0
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Signatures of each document's set, with its id for each."""
     for doc_id, elements in zip(batch.column("id").to_pylist(), shingle_sets(batch.column("text").to_pylist(), words)):
-        found = _signatures(elements, common, percent)
+        found = _signatures(elements, common, percent, salt)
         yield found, np.full(len(found), doc_id, np.int64)
 
 
@@ -168,8 +176,10 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> Dat
     common = _common_slots(docs, words, n_docs, counted)
     n_sets, elements = same.agg(F.count("*"), F.coalesce(F.sum("size"), F.lit(0))).first()
     signed = partial(_signed, common=common, words=words, percent=percent)
-    near = candidate_clusters(firsts.withColumnRenamed("doc_id", "id"), signed, n_sets, elements)
+    firsts = firsts.withColumnRenamed("doc_id", "id")
+    near = candidate_clusters(firsts, signed, n_sets, elements)
     clusters = saved(near.join(same.select("id", "size"), "id"), "candidate-clusters")
+    clusters = split_clusters(firsts, clusters, lambda salt: partial(signed, salt=salt))
     texts = keep_members(docs, clusters.withColumnRenamed("id", "doc_id"), "doc_id").toDF("id", "text")
     links = cluster_links(texts, clusters, partial(shingle_sets, words=words), percent)
     linked = connected_components(links, "a", "b").toDF("id", "component")

@@ -31,6 +31,12 @@ BLOCK_SIZE = 2_000_000
 # Signatures that one task gathers before it passes them on, and that one group of the exchange should hold.
 SIGNATURES_HELD = 1_000_000
 
+# The bits of a signature that are exchanged: enough to tell hundreds of billions of them apart.
+EXCHANGED_BITS = np.uint64(2**64 - 2**16)
+
+# Candidate clusters of more members, or of more than BLOCK_SIZE elements, are split again.
+LARGE_CLUSTER = 5_000
+
 # Near copies share most signatures. So many of each item's own are exchanged first, to find them cheaply.
 FIRST_SIGNATURES = 8
 
@@ -42,6 +48,17 @@ Screen = Callable[[pd.DataFrame, list[np.ndarray]], Callable[[int, np.ndarray],
 _PACKED = "bucket long, signatures binary, ids binary"
 
 
+def _by_byte(values: np.ndarray) -> bytes:
+    """The first bytes of all 64-bit values, then their second ones, and so on: those that are alike compress well."""
+    return values.view(np.uint8).reshape(-1, 8).T.tobytes()
+
+
+def _from_bytes(parts: list[bytes], kind: type) -> np.ndarray:
+    """All values that ``_by_byte`` turned into ``parts``."""
+    rows = [np.frombuffer(part, np.uint8).reshape(8, -1).T for part in parts]
+    return np.ascontiguousarray(np.concatenate(rows)).view(kind).ravel()
+
+
 def _hubs(signatures: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Distinct signatures with the smallest id of each, and distinct links of the other ids to it."""
     order = np.argsort(signatures)
@@ -87,6 +104,41 @@ def candidate_clusters(items: DataFrame, signatures_of: SignaturesOf, n_items: i
     return linked.unionByName(linked.select(F.col("component").alias("node"), "component").distinct()).toDF("id", "cluster")
 
 
+def _within_clusters(batch: pa.RecordBatch, signatures_of: SignaturesOf) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Signatures that only members of one cluster can share."""
+    own, cluster = (batch.column(name).to_numpy(zero_copy_only=False) for name in ("id", "cluster"))
+    order = np.argsort(own)
+    for signatures, ids in signatures_of(batch):
+        names = cluster[order[np.searchsorted(own, ids, sorter=order)]].view(np.uint64)
+        yield mix(signatures + mix(names)), ids
+
+
+def split_clusters(items: DataFrame, clusters: DataFrame, salted: Callable[[int], SignaturesOf]) -> DataFrame:
+    """Splits large candidate clusters (id, cluster, size) of ``items`` by further signatures.
+
+    The more items there are, the more unrelated ones share a signature by chance,
+    until chains of them connect a large part of all. ``salted`` gives independent
+    signatures for each number from 1, at most about ``size`` for each item.
+    Similar items must share one for every number, so that no split parts them;
+    chance rarely connects the same items again. Splitting ends when it no longer
+    halves the number of items in large clusters.
+    """
+    before, salt = None, 0
+    while True:
+        sizes = clusters.groupBy("cluster").agg(F.count("*").alias("n"), F.sum("size").alias("elements"))
+        large = sizes.where((F.col("n") > LARGE_CLUSTER) | ((F.col("n") > 2) & (F.col("elements") > BLOCK_SIZE)))
+        members = saved(clusters.join(large.select("cluster"), "cluster", "left_semi"), "large-clusters")
+        n, elements = members.agg(F.count("*"), F.sum("size")).first()
+        if not n or (before and 2 * n > before):
+            return clusters
+        before, salt = n, salt + 1
+        named = members.select("id", "cluster")
+        texts = items.join(F.broadcast(named) if n <= BROADCAST_KEY_LIMIT else named, "id")
+        found = candidate_clusters(texts, partial(_within_clusters, signatures_of=salted(salt)), n, elements)
+        split = members.select("id", "size").join(found, "id").select(clusters.columns)
+        clusters = saved(clusters.join(members.select("id"), "id", "left_anti").select(clusters.columns).unionByName(split), "split-clusters")
+
+
 def _shared(items: DataFrame, signatures_of: SignaturesOf, expected: int) -> DataFrame:
     """Links (id, hub) that connect the ids that share a signature, of about ``expected`` in all.
 
@@ -98,12 +150,13 @@ def _shared(items: DataFrame, signatures_of: SignaturesOf, expected: int) -> Dat
     buckets = max(1, expected // SIGNATURES_HELD)
 
     def packed(held: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
-        signatures, hubs, ids, linked = _hubs(*map(np.concatenate, zip(*held)))
+        signatures, ids = map(np.concatenate, zip(*held))
+        signatures, hubs, ids, linked = _hubs(signatures & EXCHANGED_BITS, ids)
         bucket = ((signatures >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)).astype(np.int64)
         edges = np.append(np.flatnonzero(np.append(True, bucket[1:] != bucket[:-1])), len(bucket))
-        rows = [(int(bucket[a]), signatures[a:b].tobytes(), hubs[a:b].tobytes()) for a, b in zip(edges, edges[1:])]
+        rows = [(int(bucket[a]), _by_byte(signatures[a:b]), _by_byte(hubs[a:b])) for a, b in zip(edges, edges[1:])]
         if len(ids):
-            rows.append((-1 - int(signatures.sum()) % buckets, ids.tobytes(), linked.tobytes()))
+            rows.append((-1 - int(mix(signatures[:1])[0]) % buckets, _by_byte(ids), _by_byte(linked)))
         types = (pa.int64(), pa.binary(), pa.binary())
         columns = [pa.array(column, kind) for column, kind in zip(zip(*rows), types)]
         return pa.RecordBatch.from_arrays(columns, ["bucket", "signatures", "ids"])
@@ -123,8 +176,8 @@ def _shared(items: DataFrame, signatures_of: SignaturesOf, expected: int) -> Dat
 
     def link(rows: pa.Table) -> pa.Table:
         found = rows.column("bucket")[0].as_py() < 0
-        first = np.frombuffer(b"".join(rows.column("signatures").to_pylist()), np.int64 if found else np.uint64)
-        second = np.frombuffer(b"".join(rows.column("ids").to_pylist()), np.int64)
+        first = _from_bytes(rows.column("signatures").to_pylist(), np.int64 if found else np.uint64)
+        second = _from_bytes(rows.column("ids").to_pylist(), np.int64)
         a, b = (first, second) if found else _hubs(first, second)[2:]
         return pa.table({"id": a, "hub": b})
 

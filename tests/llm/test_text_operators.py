@@ -6,6 +6,8 @@ import hashlib
 import os
 import random
 import re
+from collections import Counter
+from functools import partial
 
 import numpy as np
 import pytest
@@ -160,6 +162,23 @@ def test_the_most_different_linked_sets_share_a_signature(percent):
                 assert len(np.intersect1d(*kept)), (size, own, differ)
 
 
+def test_large_candidate_clusters_are_split_without_parting_similar_documents(spark, monkeypatch):
+    from rackwatch.llm import similar_sets
+
+    rng = np.random.default_rng(8)
+    texts = [" ".join(rng.choice(400, 60).astype(str)) for _ in range(300)]
+    texts += [text + " end" for text in texts[:40]]
+    docs = documents(spark, texts).select(F.col("doc_id").alias("id"), "text")
+    together = docs.select("id", F.lit(0).cast("long").alias("cluster"), F.lit(56).cast("long").alias("size"))
+    common = np.zeros(2**jaccard_join.SLOT_BITS, bool)
+    salted = lambda salt: partial(jaccard_join._signed, common=common, words=5, percent=80, salt=salt)
+    monkeypatch.setattr(similar_sets, "LARGE_CLUSTER", 100)
+    found = {r.id: r.cluster for r in similar_sets.split_clusters(docs, together, salted).collect()}
+    first = min(found)
+    assert all(found[first + i] == found[first + 300 + i] for i in range(40))
+    assert max(Counter(found.values()).values()) < 100
+
+
 def test_blocks_of_a_large_cluster_give_the_same_groups(spark, monkeypatch):
     from rackwatch.llm import similar_sets
 
