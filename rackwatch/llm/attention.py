@@ -32,7 +32,9 @@ class AttentionModel(NamedTuple):
     """Parameters; ``class_of`` maps subword ids to classes, the last id being the end of a text.
 
     ``within`` is the log10 chance of each id within its class. Class number
-    CLASSES stands for "before the text" and is never attended to.
+    CLASSES stands for "before the text" and is never attended to. ``previous``
+    scores the next class by the one before it. It comes from counts; what stands
+    between ``within`` and ``previous`` is trained.
     """
 
     class_of: np.ndarray
@@ -64,6 +66,11 @@ def _joined(texts: list[np.ndarray], end: int) -> np.ndarray:
     return np.concatenate([np.array([end]), *(part for ids in texts for part in (ids, [end]))]).astype(np.int64)
 
 
+def count_subwords(texts: list[np.ndarray], end: int) -> np.ndarray:
+    """How often each subword id occurs; the end of a text is the last."""
+    return np.bincount(_joined(texts, end)[1:], minlength=end + 1)
+
+
 def count_neighbours(texts: list[np.ndarray], place: np.ndarray) -> np.ndarray:
     """How often each clustered subword precedes and follows each of the NEIGHBOURS commonest, as one flat table."""
     at = place[_joined(texts, len(place) - 1)]
@@ -136,22 +143,8 @@ def _blocks(texts: list[np.ndarray], class_of: np.ndarray) -> tuple[np.ndarray,
     return inputs, np.hstack([before, inputs]), targets.reshape(total, BLOCK), lengths
 
 
-def _attend(m: AttentionModel, inputs: np.ndarray, seen: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Attention weights, values and next-class scores of some blocks."""
-    apart, visible = _window()
-    bias = np.where(visible, np.exp(m.distance[apart]), 0).astype(np.float32)
-    scores = m.query[inputs] @ m.key[seen].transpose(0, 2, 1)
-    weights = np.exp(scores, out=scores)
-    weights *= bias
-    weights *= (seen != CLASSES)[:, None, :]
-    weights /= weights.sum(-1, keepdims=True) + np.float32(1e-9)
-    value = m.value[seen]
-    hidden = np.tanh(weights @ value)
-    return weights, value, hidden, hidden @ m.output + m.previous[inputs]
-
-
 def _next_scores(m: AttentionModel, affinity: np.ndarray, inputs: np.ndarray, seen: np.ndarray) -> np.ndarray:
-    """Next-class scores as in ``_attend``, with the exponents of all pairs of classes looked up in ``affinity``."""
+    """Next-class scores of some blocks; ``affinity`` holds the exponents of all pairs of classes."""
     apart, visible = _window()
     weights = affinity.take(inputs[:, :, None] * np.int32(CLASSES + 1) + seen[:, None, :])
     weights *= np.where(visible, np.exp(m.distance[apart]), 0).astype(np.float32)
@@ -177,55 +170,83 @@ def untrained(class_of: np.ndarray, counts: np.ndarray, follow: np.ndarray, seed
 
 def packed(model: AttentionModel) -> np.ndarray:
     """All trained parameters in one array."""
-    return np.concatenate([p.ravel() for p in model[2:]])
+    return np.concatenate([p.ravel() for p in model[2:-1]])
 
 
 def unpacked(model: AttentionModel, values: np.ndarray) -> AttentionModel:
     """``model`` with other parameters, as ``packed`` gives them."""
-    parts = np.split(values.astype(np.float32), np.cumsum([p.size for p in model[2:]])[:-1])
-    return AttentionModel(*model[:2], *(v.reshape(p.shape) for v, p in zip(parts, model[2:])))
+    parts = np.split(values.astype(np.float32), np.cumsum([p.size for p in model[2:-1]])[:-1])
+    return AttentionModel(*model[:2], *(v.reshape(p.shape) for v, p in zip(parts, model[2:-1])), model.previous)
+
 
+def _add_rows(rows: np.ndarray, at: np.ndarray, size: int) -> np.ndarray:
+    """A table of ``size`` rows, each the sum of those ``rows`` whose place in ``at`` is its own."""
+    order = np.argsort(at, kind="stable")
+    places = at[order]
+    starts = np.flatnonzero(np.append(True, places[1:] != places[:-1]))
+    table = np.zeros((size, rows.shape[1]), np.float32)
+    table[places[starts]] = np.add.reduceat(rows[order], starts, axis=0)
+    return table
 
-def train(model: AttentionModel, sample: list[np.ndarray], steps: int = STEPS, rate: float = RATE, seed: int = 5) -> AttentionModel:
-    """Goes on training a model with sequences of subword ids."""
-    if not sample:
+
+def _slopes(m: AttentionModel, x: np.ndarray, s: np.ndarray, y: np.ndarray) -> tuple[np.ndarray, ...]:
+    """How the mean loss over some blocks changes with each trained parameter."""
+    apart, visible = _window()
+    table = CLASSES + 1
+    affinity = np.exp(m.query @ m.key.T)
+    affinity[:, CLASSES] = 0
+    pairs = x[:, :, None] * np.int32(table) + s[:, None, :]
+    weights = affinity.take(pairs)
+    weights *= np.where(visible, np.exp(m.distance[apart]), 0).astype(np.float32)
+    weights /= weights.sum(-1, keepdims=True) + np.float32(1e-9)
+    value = m.value.take(s, axis=0)
+    hidden = np.tanh(weights @ value).reshape(-1, WIDTH)
+    slope = hidden @ m.output
+    slope += m.previous.take(x.ravel(), axis=0)
+    np.exp(slope, out=slope)
+    real = (y != CLASSES).ravel()
+    slope *= (real / (slope @ np.ones(CLASSES, np.float32)))[:, None].astype(np.float32)
+    slope[np.flatnonzero(real), y.ravel()[real]] -= 1
+    slope *= np.float32(1 / real.sum())
+    d_mixed = (slope @ m.output.T) * (1 - hidden**2)
+    d_mixed = d_mixed.reshape(len(x), BLOCK, WIDTH)
+    d_scores = d_mixed @ value.transpose(0, 2, 1)
+    d_scores -= (weights * d_scores).sum(-1, keepdims=True)
+    d_scores *= weights
+    d_affinity = np.bincount(pairs.ravel(), d_scores.ravel(), table * table).reshape(table, table).astype(np.float32)
+    return (
+        d_affinity @ m.key,
+        d_affinity.T @ m.query,
+        _add_rows((weights.transpose(0, 2, 1) @ d_mixed).reshape(-1, WIDTH), s.ravel(), table),
+        np.bincount(apart[visible], d_scores.sum(0)[visible], 2 * BLOCK).astype(np.float32),
+        hidden.T @ slope,
+    )
+
+
+def train(model: AttentionModel, texts: list[np.ndarray], steps: int | None = STEPS, rate: float = RATE, seed: int = 5) -> AttentionModel:
+    """Goes on training a model with sequences of subword ids.
+
+    Every block is learned from before any is for another time. If ``steps`` is
+    None, training ends when all blocks have had their turn.
+    """
+    if not texts:
         return model
     random = np.random.default_rng(seed)
-    parts = [p.copy() for p in model[2:]]
-    inputs, seen, targets, _ = _blocks(sample, model.class_of)
-    apart, visible = _window()
+    parts = [p.copy() for p in model[2:-1]]
+    inputs, seen, targets, _ = _blocks(texts, model.class_of)
+    turns = -(-steps * BATCH_BLOCKS // len(inputs)) if steps else 1
+    steps = steps or -(-len(inputs) // BATCH_BLOCKS)
+    order = np.concatenate([random.permutation(len(inputs)) for _ in range(turns)])
     moments = [(np.zeros_like(p), np.zeros_like(p)) for p in parts]
     for step in range(1, steps + 1):
-        m = AttentionModel(model.class_of, model.within, *parts)
-        pick = random.integers(0, len(inputs), BATCH_BLOCKS)
-        x, s, y = inputs[pick], seen[pick], targets[pick]
-        weights, value, hidden, logits = _attend(m, x, s)
-        chance = np.exp(logits - logits.max(-1, keepdims=True))
-        chance /= chance.sum(-1, keepdims=True)
-        real = y != CLASSES
-        slope = chance
-        slope[real, y[real]] -= 1
-        slope[~real] = 0
-        slope /= real.sum()
-        flat = slope.reshape(-1, CLASSES)
-        d_previous = np.zeros_like(m.previous)
-        np.add.at(d_previous, x.ravel(), flat)
-        d_output = hidden.reshape(-1, WIDTH).T @ flat
-        d_mixed = (slope @ m.output.T) * (1 - hidden**2)
-        d_value = np.zeros_like(m.value)
-        np.add.at(d_value, s.ravel(), (weights.transpose(0, 2, 1) @ d_mixed).reshape(-1, WIDTH))
-        d_weights = d_mixed @ value.transpose(0, 2, 1)
-        d_scores = weights * (d_weights - (weights * d_weights).sum(-1, keepdims=True))
-        d_distance = np.bincount(apart[visible], d_scores.sum(0)[visible], 2 * BLOCK).astype(np.float32)
-        d_query, d_key = np.zeros_like(m.query), np.zeros_like(m.key)
-        np.add.at(d_query, x.ravel(), (d_scores @ m.key[s]).reshape(-1, WIDTH))
-        np.add.at(d_key, s.ravel(), (d_scores.transpose(0, 2, 1) @ m.query[x]).reshape(-1, WIDTH))
+        pick = order[(step - 1) * BATCH_BLOCKS : step * BATCH_BLOCKS]
+        slopes = _slopes(AttentionModel(*model[:2], *parts, model.previous), inputs[pick], seen[pick], targets[pick])
         speed = rate * min(1.0, 2 * (1 - step / (steps + 1)))
-        for p, g, (mean, square) in zip(parts, (d_query, d_key, d_value, d_distance, d_output, d_previous), moments):
+        for p, g, (mean, square) in zip(parts, slopes, moments):
             mean += 0.1 * (g - mean)
             square += 0.01 * (g * g - square)
             p -= speed * (mean / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.99**step)) + 1e-8)
-    return AttentionModel(model.class_of, model.within, *parts)
+    return AttentionModel(*model[:2], *parts, model.previous)
 
 
 def log10_chances(m: AttentionModel, texts: list[np.ndarray]) -> np.ndarray:

@@ -2,7 +2,8 @@
 
 Words are runs of characters other than ASCII white space, with A-Z lower-cased;
 the end of a text counts as one more token, stored as the empty word. The model
-scores the words, joined by single spaces, as subwords (see ``attention``).
+scores the words, joined by single spaces, as subwords (see ``attention``). Texts
+are split into subwords once; counting, training and scoring read the stored ids.
 
 Word counts of the whole training corpus stay distributed. Only words so common
 that their number is bounded go to every task; the rare words of each document
@@ -12,7 +13,7 @@ meet their counts in a join.
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -30,20 +31,22 @@ COMMON_ONE_IN = 1 << 19
 # Words counted in one task before it passes its counts on.
 WORDS_HELD = 400_000
 
-# The attention model starts with one piece of this many characters from about so many documents.
+# Tasks train apart from one another, so they start from common weights, learned from one piece
+# of this many subwords from about so many documents.
 SAMPLE_TEXTS = 1_500
-SAMPLE_CHARS = 2_000
+SAMPLE_SUBWORDS = 500
 
-# It then learns from a piece of one in so many documents, however many there are. Each task
-# trains with so many pieces at a time.
-PIECE_ONE_IN = 20
-PIECES_HELD = 500
+# How fast the weights then change while they learn from all documents.
 LATER_RATE = 0.002
 
-# Subwords counted together.
+# Subwords counted, or learned from, together.
 SUBWORDS_HELD = 1_000_000
 
-_PARTIAL = "doc_id long, n_tokens long, score double, common_known long, common_log10 double, rare array<binary>, times array<int>"
+# Subwords scored together.
+SCORED_TOGETHER = 100_000
+
+_WORDS = "doc_id long, learn boolean, n_tokens long, common_known long, common_log10 double, rare array<binary>, times array<int>, ids binary"
+_SCORED = "row long, doc_id long, n_tokens long, common_known long, common_log10 double, score double"
 
 
 def words_in(text: str | None) -> list[bytes]:
@@ -73,92 +76,79 @@ def word_counts(docs: DataFrame) -> DataFrame:
     return docs.select("text").mapInPandas(count, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
-def _subword_counts(counts: DataFrame, ranks_path: str) -> np.ndarray:
-    """Corpus counts of the subword ids, from the counts of the words; the end of a text last."""
-
-    def split(batches):
-        codec = encoding(ranks_path)
-        for rows in batches:
-            ids = [_subwords([w], codec) if w else np.array([codec.n_vocab]) for w in rows.word]
-            weights = np.repeat(rows.n.to_numpy(), [len(i) for i in ids])
-            total = np.bincount(np.concatenate(ids), weights)
-            used = np.flatnonzero(total)
-            yield pd.DataFrame({"id": used, "n": total[used].astype("int64")})
-
-    found = counts.mapInPandas(split, "id int, n long").groupBy("id").agg(F.sum("n").alias("n")).toPandas()
-    result = np.zeros(encoding(ranks_path).n_vocab + 1)
-    result[found.id] = found.n
-    return result
+def _id_type(codec) -> np.dtype:
+    """The smallest type that holds all subword ids and the end of a text."""
+    return np.min_scalar_type(codec.n_vocab)
 
 
-def _pieces(docs: DataFrame, rate: float, salt: str) -> DataFrame:
-    """One piece, at a hashed place, of a share of the documents."""
-    drawn = docs.where(F.pmod(F.xxhash64("doc_id", F.lit(salt)), F.lit(1_000_003)) < rate * 1_000_003)
-    place = F.pmod(F.xxhash64("doc_id"), F.greatest(F.length("text") - SAMPLE_CHARS, F.lit(0)) + 1).cast("int")
-    piece = F.col("text").substr(place + 1, F.lit(SAMPLE_CHARS)).alias("piece")
-    return drawn.where("text IS NOT NULL").select("doc_id", piece)
+def _groups(batches: Iterable[pd.DataFrame], kind: np.dtype) -> Iterator[list[np.ndarray]]:
+    """The stored ids of some texts at a time, about SUBWORDS_HELD in all."""
+    waiting, held = [], 0
+    for rows in batches:
+        for ids in rows.ids:
+            waiting.append(np.frombuffer(ids, kind))
+            held += len(waiting[-1]) + 1
+            if held > SUBWORDS_HELD:
+                yield waiting
+                waiting, held = [], 0
+    if waiting:
+        yield waiting
 
 
-def _summed(docs: DataFrame, count: Callable[[list[np.ndarray]], np.ndarray], size: int, ranks_path: str) -> np.ndarray:
-    """Adds up a table of ``size`` counts over the subwords of all documents."""
+def _summed(texts: DataFrame, count: Callable[[list[np.ndarray]], np.ndarray], size: int, kind: np.dtype) -> np.ndarray:
+    """Adds up a table of ``size`` counts over the subwords of all texts."""
 
     def add(batches):
-        codec = encoding(ranks_path)
-        total, waiting, held = np.zeros(size, np.int64), [], 0
-        for rows in batches:
-            for text in rows.text:
-                waiting.append(_subwords(words_in(text), codec))
-                held += len(waiting[-1])
-                if held > SUBWORDS_HELD:
-                    total += count(waiting)
-                    waiting, held = [], 0
-        if waiting:
-            total += count(waiting)
+        total = np.zeros(size, np.int64)
+        for group in _groups(batches, kind):
+            total += count(group)
         cells = np.flatnonzero(total)
         yield pd.DataFrame({"cell": cells, "n": total[cells]})
 
-    found = docs.select("text").mapInPandas(add, "cell int, n long").groupBy("cell").agg(F.sum("n").alias("n")).toPandas()
+    found = texts.select("ids").mapInPandas(add, "cell int, n long").groupBy("cell").agg(F.sum("n").alias("n")).toPandas()
     result = np.zeros(size)
     result[found.cell] = found.n
     return result
 
 
-def _trained(docs: DataFrame, counts: np.ndarray, ranks_path: str) -> attention.AttentionModel:
-    """The attention model of a corpus.
+def _first_pieces(texts: DataFrame, kind: np.dtype) -> list[np.ndarray]:
+    """One piece, at a hashed place, of each of about SAMPLE_TEXTS texts."""
+    share = SAMPLE_TEXTS / max(texts.count(), 1)
+    drawn = texts.where(F.pmod(F.xxhash64("doc_id", F.lit("lm")), F.lit(1_000_003)) < share * 1_000_003)
+    spare = F.greatest((F.length("ids") / kind.itemsize).cast("int") - SAMPLE_SUBWORDS, F.lit(0))
+    place = F.pmod(F.xxhash64("doc_id"), spare + 1).cast("int") * kind.itemsize
+    pieces = drawn.select("doc_id", F.col("ids").substr(place + 1, F.lit(SAMPLE_SUBWORDS * kind.itemsize)).alias("piece"))
+    return [np.frombuffer(piece, kind) for piece in pieces.toPandas().sort_values(["doc_id", "piece"]).piece]
+
+
+def _improved(batches: Iterable[pd.DataFrame], model: attention.AttentionModel, kind: np.dtype) -> Iterator[pd.DataFrame]:
+    """The weights of ``model`` after learning from all of some texts, times the number of subwords learned from."""
+    learned = 0
+    for group in _groups(batches, kind):
+        model = attention.train(model, group, None, LATER_RATE)
+        learned += sum(len(ids) + 1 for ids in group)
+    if learned:
+        values = attention.packed(model).astype(float)
+        yield pd.DataFrame({"cell": np.arange(len(values)), "total": values * learned, "learned": learned})
 
-    Neighbours and class transitions are counted in all documents. The weights
-    start from a small sample; then every task goes on training with pieces of
-    its own documents, and the results are averaged by the number of pieces.
+
+def _trained(texts: DataFrame, end: int, kind: np.dtype) -> attention.AttentionModel:
+    """The attention model of all ``texts``, given by their subword ids.
+
+    Subwords, their neighbours and class transitions are counted in all texts.
+    Then every task trains with the whole of each of its texts, and the results
+    are averaged by the number of subwords learned from.
     """
+    counts = _summed(texts, lambda group: attention.count_subwords(group, end), end + 1, kind)
     place = attention.clustered(counts)
-    near = _summed(docs, lambda texts: attention.count_neighbours(texts, place), (place.max() + 1) * 2 * attention.NEIGHBOURS, ranks_path)
+    near = _summed(texts, lambda group: attention.count_neighbours(group, place), (place.max() + 1) * 2 * attention.NEIGHBOURS, kind)
     class_of = attention.classes(near, counts)
     transitions = (attention.CLASSES + 1) * attention.CLASSES
-    follow = _summed(docs, lambda texts: attention.count_transitions(texts, class_of), transitions, ranks_path)
-    first = _pieces(docs, SAMPLE_TEXTS / max(docs.count(), 1), "lm").toPandas().sort_values("doc_id", kind="stable")
-    sample = [_subwords(words_in(t), encoding(ranks_path)) for t in first.piece]
-    model = attention.train(attention.untrained(class_of, counts, follow), sample)
-
-    def improve(batches):
-        codec = encoding(ranks_path)
-        mine, waiting, pieces = model, [], 0
-
-        def learn():
-            blocks = sum(len(ids) // attention.BLOCK + 1 for ids in waiting)
-            return attention.train(mine, waiting, -(-blocks // attention.BATCH_BLOCKS), LATER_RATE)
+    follow = _summed(texts, lambda group: attention.count_transitions(group, class_of), transitions, kind)
+    model = attention.train(attention.untrained(class_of, counts, follow), _first_pieces(texts, kind))
 
-        for rows in batches:
-            for text in rows.piece:
-                waiting.append(_subwords(words_in(text), codec))
-                pieces += 1
-                if len(waiting) == PIECES_HELD:
-                    mine, waiting = learn(), []
-        if pieces:
-            values = attention.packed(learn()).astype(float)
-            yield pd.DataFrame({"cell": np.arange(len(values)), "total": values * pieces, "pieces": pieces})
-
-    learned = _pieces(docs, 1 / PIECE_ONE_IN, "lm-later").mapInPandas(improve, "cell int, total double, pieces long")
-    means = learned.groupBy("cell").agg((F.sum("total") / F.sum("pieces")).alias("mean")).toPandas().sort_values("cell")
+    learned = texts.select("ids").mapInPandas(lambda batches: _improved(batches, model, kind), "cell int, total double, learned long")
+    means = learned.groupBy("cell").agg((F.sum("total") / F.sum("learned")).alias("mean")).toPandas().sort_values("cell")
     return attention.unpacked(model, means["mean"].to_numpy()) if len(means) else model
 
 
@@ -174,15 +164,15 @@ def language_model_scores(docs: DataFrame, learn_from: Column, ranks_path: str)
     tokens, kinds = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     common = counts.where(F.col("n") * COMMON_ONE_IN >= tokens).toPandas()
     known = dict(zip(map(bytes, common.word), common.n.tolist()))
-    model = _trained(docs.where(learn_from), _subword_counts(counts, ranks_path), ranks_path)
-    shared = docs.sparkSession.sparkContext.broadcast((known, model))
+    codec = encoding(ranks_path)
+    end, kind = codec.n_vocab, _id_type(codec)
+    shared = docs.sparkSession.sparkContext.broadcast(known)
 
-    def score(batches):
-        known, model = shared.value
+    def split(batches):
         codec = encoding(ranks_path)
-        logs = {w: float(np.log10(n + 0.5)) for w, n in known.items()}
+        logs = {w: float(np.log10(n + 0.5)) for w, n in shared.value.items()}
         for batch in batches:
-            rare, times, ends, columns, chances, waiting, held = [], [], [0], [], [], [], 0
+            rare, times, ends, columns, ids = [], [], [0], [], []
             for text in batch.column("text").to_pylist():
                 words = words_in(text)
                 seen = Counter(words)
@@ -198,29 +188,38 @@ def language_model_scores(docs: DataFrame, learn_from: Column, ranks_path: str)
                         hits += n
                 ends.append(len(rare))
                 columns.append((len(words) + 1, hits, total))
-                waiting.append(_subwords(words, codec))
-                held += len(waiting[-1])
-                if held > 100_000:
-                    chances.append(attention.log10_chances(model, waiting))
-                    waiting, held = [], 0
-            chances.append(attention.log10_chances(model, waiting))
+                ids.append(_subwords(words, codec).astype(kind).tobytes())
             lengths, hits, totals = zip(*columns) if columns else ((), (), ())
             offsets = pa.array(ends, pa.int32())
             arrays = [
                 batch.column("doc_id"),
+                batch.column("learn"),
                 pa.array(lengths, pa.int64()),
-                pa.array(np.concatenate(chances)),
                 pa.array(hits, pa.int64()),
                 pa.array(totals, pa.float64()),
                 pa.ListArray.from_arrays(offsets, pa.array(rare, pa.binary())),
                 pa.ListArray.from_arrays(offsets, pa.array(times, pa.int32())),
+                pa.array(ids, pa.binary()),
             ]
-            names = ["doc_id", "n_tokens", "score", "common_known", "common_log10", "rare", "times"]
+            names = ["doc_id", "learn", "n_tokens", "common_known", "common_log10", "rare", "times", "ids"]
             yield pa.RecordBatch.from_arrays(arrays, names)
 
-    partial = docs.select("doc_id", "text").mapInArrow(score, _PARTIAL)
-    partial = saved(partial.withColumn("row", F.monotonically_increasing_id()), "text-scores")
-    rare = partial.select("row", F.explode(F.arrays_zip("rare", "times")).alias("token"))
+    learn = F.coalesce(learn_from, F.lit(False)).alias("learn")
+    texts = docs.select("doc_id", "text", learn).mapInArrow(split, _WORDS)
+    texts = saved(texts.withColumn("row", F.monotonically_increasing_id()), "text-subwords")
+    trained = docs.sparkSession.sparkContext.broadcast(_trained(texts.where("learn"), end, kind))
+
+    def score(batches):
+        for rows in batches:
+            ids = [np.frombuffer(packed, kind) for packed in rows.pop("ids")]
+            groups = np.cumsum([len(i) for i in ids]) // SCORED_TOGETHER
+            parts = np.split(np.arange(len(ids)), np.flatnonzero(np.diff(groups)) + 1)
+            chances = [attention.log10_chances(trained.value, [ids[i] for i in part]) for part in parts]
+            yield rows.assign(score=np.concatenate(chances))
+
+    partial = texts.select("row", "doc_id", "n_tokens", "common_known", "common_log10", "ids").mapInPandas(score, _SCORED)
+    partial = saved(partial, "text-scores")
+    rare = texts.select("row", F.explode(F.arrays_zip("rare", "times")).alias("token"))
     met = rare.select("row", F.col("token.rare").alias("word"), F.col("token.times").alias("times")).join(counts, "word", "left")
     logs = F.log10(F.coalesce("n", F.lit(0)) + 0.5)
     sums = met.groupBy("row").agg(
@@ -228,7 +227,7 @@ def language_model_scores(docs: DataFrame, learn_from: Column, ranks_path: str)
         F.sum(F.col("times") * logs).alias("rare_log10"),
     )
     floor = float(np.log10(tokens + 0.5 * (kinds + 1)))
-    return partial.drop("rare", "times").join(sums, "row", "left").select(
+    return partial.join(sums, "row", "left").select(
         "doc_id",
         "n_tokens",
         (F.col("common_known") + F.coalesce("rare_known", F.lit(0))).alias("n_known"),

@@ -10,6 +10,7 @@ from collections import Counter
 from functools import partial
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -351,6 +352,24 @@ def test_context_is_learned_from_all_documents(spark, ranks, monkeypatch):
     assert usual > reversed_ + 10
 
 
+def test_weights_learn_from_the_whole_of_each_text(monkeypatch):
+    texts = [np.arange(1 + 900 * (i % 5), dtype=np.uint16) % 300 for i in range(60)]
+    counts = np.bincount(np.concatenate(texts), minlength=301).astype(float)
+    model = attention.untrained(np.arange(301) % attention.CLASSES, counts, np.zeros((attention.CLASSES + 1) * attention.CLASSES))
+    slopes, met = attention._slopes, []
+
+    def noted(m, inputs, seen, targets):
+        met.append((targets != attention.CLASSES).sum())
+        return slopes(m, inputs, seen, targets)
+
+    monkeypatch.setattr(attention, "_slopes", noted)
+    monkeypatch.setattr(language_model, "SUBWORDS_HELD", 5_000)
+    rows = pd.DataFrame({"ids": [ids.tobytes() for ids in texts]})
+    found = pd.concat(language_model._improved([rows[:25], rows[25:]], model, np.dtype(np.uint16)))
+    # Every subword and every end of a text is learned from once.
+    assert sum(met) == sum(len(ids) + 1 for ids in texts) == found.learned.iloc[0]
+
+
 def test_attention_chances_add_up_to_one():
     rng = np.random.default_rng(1)
     sample = [rng.integers(0, 6, 50).astype(np.int32) for _ in range(20)]
