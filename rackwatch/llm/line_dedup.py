@@ -4,7 +4,8 @@ Equal lines are merged first. Each distinct line gets a one-permutation MinHash
 signature of its character shingles, longer ones for long lines: any two long
 lines of one language share many short shingles. Lines that agree in one band of
 the signature form candidate clusters, within which their Jaccard similarity is
-checked exactly. Distributed union-find joins the similar ones.
+checked exactly. The more lines there are, the more unrelated ones are chained by
+chance; in large clusters, only lines that agree in a band are compared. Distributed union-find joins the similar ones.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rackwatch.llm.components import connected_components
-from rackwatch.llm.similar_sets import candidate_clusters, cluster_links
+from rackwatch.llm.similar_sets import BLOCK_SIZE, cluster_links, linked_clusters, sharing_groups, signature_links
 from rackwatch.llm.storage import saved
 from rackwatch.llm.text import distinct, inverse_powers, mix, powers
 
@@ -127,16 +128,16 @@ def band_keys(least: np.ndarray, banding: Banding) -> np.ndarray:
 
 
 def line_signatures(lines: list[str]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Band keys of those lines that aren't blank, with the place of the line for each row of keys."""
+    """Band keys of those lines that aren't blank, with the hash of the line for each row of keys."""
     hashed = hash_lines(lines, LONG.chars)
     least = smallest_shingles(hashed)
     filled = (least != NONE).sum(axis=0)
     short, long = filled < SHORT_BELOW, filled >= LONG_FROM
     if long.any():
-        yield band_keys(least[:, long], LONG), hashed.text[long]
+        yield band_keys(least[:, long], LONG), hashed.names[long]
     if short.any():
-        place = hashed.text[short]
-        yield band_keys(smallest_shingles(hash_lines([lines[i] for i in place])), SHORT), place
+        hashed = hash_lines([lines[i] for i in hashed.text[short]])
+        yield band_keys(smallest_shingles(hashed), SHORT), hashed.names
 
 
 def _keyed(docs: DataFrame) -> DataFrame:
@@ -145,7 +146,7 @@ def _keyed(docs: DataFrame) -> DataFrame:
 
 
 def _marked(docs: DataFrame) -> DataFrame:
-    """One row for each line that isn't blank: its place, a hash of its text, its number of shingles, and the text."""
+    """One row for each line that isn't blank: its place, a hash of its text, and its number of shingles."""
 
     def mark(batches):
         for rows in batches:
@@ -155,27 +156,53 @@ def _marked(docs: DataFrame) -> DataFrame:
                 lines = hash_lines([texts[i] for i in part]) if len(part) else None
                 if lines is None or not len(lines.names):
                     continue
-                split = [texts[i].split("\n") for i in part]
                 yield pd.DataFrame({
                     "doc_id": rows.doc_id.to_numpy()[part[lines.text]],
                     "row": rows.row.to_numpy()[part[lines.text]],
                     "line": lines.number,
                     "id": lines.names.view(np.int64),
                     "size": np.bincount(lines.owner, minlength=len(lines.names)),
-                    "text": [split[i][number] for i, number in zip(lines.text, lines.number)],
                 })
 
     return docs.select(F.coalesce("doc_id", F.lit(NO_ID)).alias("doc_id"), "row", "text").mapInPandas(
-        mark, "doc_id long, row long, line int, id long, size int, text string"
+        mark, "doc_id long, row long, line int, id long, size int"
     )
 
 
 def _signed(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """All band keys of a batch of distinct lines, with the id of the line for each."""
-    ids, texts = batch.column("id").to_numpy(zero_copy_only=False), batch.column("text").to_pylist()
-    for at in range(0, len(texts), LINES_TOGETHER):
-        for keys, place in line_signatures([text or "" for text in texts[at : at + LINES_TOGETHER]]):
-            yield keys.ravel(), np.repeat(ids[at + place], keys.shape[1])
+    """All band keys of the lines of some texts, with the hash of the line for each."""
+    lines = list(dict.fromkeys(line for text in batch.column("text").to_pylist() for line in (text or "").split("\n")))
+    for at in range(0, len(lines), LINES_TOGETHER):
+        for keys, names in line_signatures(lines[at : at + LINES_TOGETHER]):
+            yield keys.ravel(), np.repeat(names.view(np.int64), keys.shape[1])
+
+
+def _texts(docs: DataFrame, places: DataFrame) -> DataFrame:
+    """The text of each line (id) for which ``places`` has a row and a number."""
+
+    def pick(batches):
+        for rows in batches:
+            lines = [text.split("\n") for text in rows.text]
+            yield pd.DataFrame({
+                "id": np.concatenate([*rows.ids, np.empty(0, np.int64)]).astype(np.int64),
+                "text": [split[i] for split, numbers in zip(lines, rows.numbers) for i in numbers],
+            })
+
+    listed = F.collect_list(F.struct("id", "line")).alias("listed")
+    wanted = places.groupBy("row").agg(listed).select("row", F.col("listed.id").alias("ids"), F.col("listed.line").alias("numbers"))
+    return docs.join(wanted, "row").select("text", "ids", "numbers").mapInPandas(pick, "id long, text string").dropDuplicates(["id"])
+
+
+def _compared(texts: DataFrame, clusters: DataFrame) -> DataFrame:
+    """The groups (id, cluster, size) of lines to compare: small clusters whole, large ones by the bands in which lines agree."""
+    large = clusters.groupBy("cluster").agg(F.sum("size").alias("elements")).where(F.col("elements") > BLOCK_SIZE)
+    members = saved(clusters.join(large, "cluster", "left_semi"), "large-line-clusters")
+    n = members.count()
+    if not n:
+        return clusters
+    agreeing = sharing_groups(texts.join(members.select("id"), "id", "left_semi"), _signed, LONG.bands * n)
+    groups = agreeing.join(members.select("id", "size"), "id").select("id", "cluster", "size")
+    return saved(clusters.join(large, "cluster", "left_anti").select("id", "cluster", "size").unionByName(groups), "line-groups-to-compare")
 
 
 def duplicate_lines(docs: DataFrame) -> DataFrame:
@@ -190,12 +217,11 @@ def duplicate_lines(docs: DataFrame) -> DataFrame:
     docs = _keyed(docs.select("doc_id", "text"))
     lines = saved(_marked(docs), "lines")
     place = F.struct("doc_id", "row", "line")
-    distinct_lines = saved(lines.select("id", "size", "text").dropDuplicates(["id"]), "distinct-lines")
-    n_lines = distinct_lines.count()
-    near = candidate_clusters(distinct_lines.select("id", "text"), _signed, n_lines, LONG.bands * n_lines)
-    clusters = saved(near.join(distinct_lines.select("id", "size"), "id"), "line-clusters")
-    texts = distinct_lines.select("id", "text").join(clusters.select("id"), "id", "left_semi")
-    links = cluster_links(texts, clusters, line_sets, PERCENT)
+    near = linked_clusters(signature_links(docs.select("text"), _signed, LONG.bands * lines.count()))
+    first = lines.groupBy("id").agg(F.min(F.struct("row", "line")).alias("at"), F.max("size").alias("size"))
+    clusters = saved(near.join(first, "id").select("id", "cluster", "size", "at.row", "at.line"), "line-clusters")
+    texts = saved(_texts(docs, clusters), "line-texts")
+    links = cluster_links(texts, _compared(texts, clusters.select("id", "cluster", "size")), line_sets, PERCENT)
     linked = connected_components(links, "a", "b").toDF("id", "component")
 
     group = F.coalesce("component", "id").alias("group")

@@ -93,13 +93,18 @@ def candidate_clusters(items: DataFrame, signatures_of: SignaturesOf, n_items: i
     id then stands for all of them, so that they don't report the same links over
     and over.
     """
-    first = _shared(items, partial(_first_signatures, signatures_of=signatures_of), FIRST_SIGNATURES * n_items)
+    first = signature_links(items, partial(_first_signatures, signatures_of=signatures_of), FIRST_SIGNATURES * n_items)
     near = connected_components(first, "id", "hub")
     stand_in = near.toDF("id", "stand_in")
     if near.count() <= BROADCAST_KEY_LIMIT:
         stand_in = F.broadcast(stand_in)
     standing = items.join(stand_in, "id", "left").withColumn("id", F.coalesce("stand_in", "id")).select(items.columns)
-    links = _shared(standing, signatures_of, n_signatures).unionByName(near.toDF("id", "hub"))
+    links = signature_links(standing, signatures_of, n_signatures).unionByName(near.toDF("id", "hub"))
+    return linked_clusters(links)
+
+
+def linked_clusters(links: DataFrame) -> DataFrame:
+    """Clusters (id, cluster) that links (id, hub) form."""
     linked = connected_components(links, "id", "hub")
     return linked.unionByName(linked.select(F.col("component").alias("node"), "component").distinct()).toDF("id", "cluster")
 
@@ -139,7 +144,24 @@ def split_clusters(items: DataFrame, clusters: DataFrame, salted: Callable[[int]
         clusters = saved(clusters.join(members.select("id"), "id", "left_anti").select(clusters.columns).unionByName(split), "split-clusters")
 
 
-def _shared(items: DataFrame, signatures_of: SignaturesOf, expected: int) -> DataFrame:
+def _gathered(batches: Iterable[pa.RecordBatch], signatures_of: SignaturesOf) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The signatures of all batches, as exchanged, and their ids, about SIGNATURES_HELD at a time."""
+    held, size = [], 0
+    for batch in batches:
+        for signatures, ids in signatures_of(batch):
+            if len(ids):
+                held.append((signatures & EXCHANGED_BITS, ids))
+                size += len(ids)
+            if size >= SIGNATURES_HELD:
+                signatures, ids = map(np.concatenate, zip(*held))
+                held, size = [], 0
+                yield signatures, ids
+    if held:
+        signatures, ids = map(np.concatenate, zip(*held))
+        yield signatures, ids
+
+
+def signature_links(items: DataFrame, signatures_of: SignaturesOf, expected: int) -> DataFrame:
     """Links (id, hub) that connect the ids that share a signature, of about ``expected`` in all.
 
     The signatures are dealt into groups by range. Tasks pass them on in
@@ -149,9 +171,8 @@ def _shared(items: DataFrame, signatures_of: SignaturesOf, expected: int) -> Dat
     """
     buckets = max(1, expected // SIGNATURES_HELD)
 
-    def packed(held: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
-        signatures, ids = map(np.concatenate, zip(*held))
-        signatures, hubs, ids, linked = _hubs(signatures & EXCHANGED_BITS, ids)
+    def packed(signatures: np.ndarray, ids: np.ndarray) -> pa.RecordBatch:
+        signatures, hubs, ids, linked = _hubs(signatures, ids)
         bucket = ((signatures >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)).astype(np.int64)
         edges = np.append(np.flatnonzero(np.append(True, bucket[1:] != bucket[:-1])), len(bucket))
         rows = [(int(bucket[a]), _by_byte(signatures[a:b]), _by_byte(hubs[a:b])) for a, b in zip(edges, edges[1:])]
@@ -162,17 +183,8 @@ def _shared(items: DataFrame, signatures_of: SignaturesOf, expected: int) -> Dat
         return pa.RecordBatch.from_arrays(columns, ["bucket", "signatures", "ids"])
 
     def pack(batches):
-        held, size = [], 0
-        for batch in batches:
-            for signatures, ids in signatures_of(batch):
-                if len(ids):
-                    held.append((signatures, ids))
-                    size += len(ids)
-                if size >= SIGNATURES_HELD:
-                    yield packed(held)
-                    held, size = [], 0
-        if held:
-            yield packed(held)
+        for signatures, ids in _gathered(batches, signatures_of):
+            yield packed(signatures, ids)
 
     def link(rows: pa.Table) -> pa.Table:
         found = rows.column("bucket")[0].as_py() < 0
@@ -184,6 +196,45 @@ def _shared(items: DataFrame, signatures_of: SignaturesOf, expected: int) -> Dat
     return items.mapInArrow(pack, _PACKED).groupBy("bucket").applyInArrow(link, "id long, hub long")
 
 
+def _sharers(signatures: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The ids that share a signature with others, each with a name for those that share it."""
+    order = np.lexsort((ids, signatures))
+    signatures, ids = signatures[order], ids[order]
+    fresh = np.append(True, (signatures[1:] != signatures[:-1]) | (ids[1:] != ids[:-1]))
+    signatures, ids = signatures[fresh], ids[fresh]
+    starts = np.flatnonzero(np.append(True, signatures[1:] != signatures[:-1]))
+    members = np.diff(np.append(starts, len(ids)))
+    names = np.repeat(np.add.reduceat(mix(ids.view(np.uint64)), starts).view(np.int64), members)
+    shared = np.repeat(members > 1, members)
+    return ids[shared], names[shared]
+
+
+def sharing_groups(items: DataFrame, signatures_of: SignaturesOf, expected: int) -> DataFrame:
+    """Groups (id, cluster) of all ids that share one signature, of about ``expected`` in all.
+
+    An id may be in several groups; groups of the same ids count once. Unlike
+    candidate clusters, groups don't grow together through chance links.
+    """
+    buckets = max(1, expected // SIGNATURES_HELD)
+
+    def pack(batches):
+        for signatures, ids in _gathered(batches, signatures_of):
+            order = np.argsort(signatures)
+            signatures, ids = signatures[order], ids[order]
+            bucket = ((signatures >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)).astype(np.int64)
+            edges = np.append(np.flatnonzero(np.diff(bucket, prepend=-1)), len(bucket))
+            rows = [(int(bucket[a]), _by_byte(signatures[a:b]), _by_byte(ids[a:b])) for a, b in zip(edges, edges[1:])]
+            arrays = [pa.array(column, kind) for column, kind in zip(zip(*rows), (pa.int64(), pa.binary(), pa.binary()))]
+            yield pa.RecordBatch.from_arrays(arrays, ["bucket", "signatures", "ids"])
+
+    def group(rows: pa.Table) -> pa.Table:
+        signatures = _from_bytes(rows.column("signatures").to_pylist(), np.uint64)
+        ids, names = _sharers(signatures, _from_bytes(rows.column("ids").to_pylist(), np.int64))
+        return pa.table({"id": ids, "cluster": names})
+
+    return items.mapInArrow(pack, _PACKED).groupBy("bucket").applyInArrow(group, "id long, cluster long").distinct()
+
+
 def _sketches(sets: list[np.ndarray]) -> np.ndarray:
     """Parity bits of each set: two sets differ in at least as many elements as in bits."""
     bits = np.zeros((len(sets), SKETCH_WORDS), np.uint64)

@@ -7,13 +7,26 @@ from pyspark.sql import DataFrame
 from rackwatch.session import new_run_dir
 
 
+# Lets Spark delete the shuffle files of a query when it ends.
+CLEANUP_CONF = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
 def saved(df: DataFrame, name: str) -> DataFrame:
     """Writes ``df`` as Parquet under the session's output root and returns the written table.
 
     This cuts the lineage: later steps, and retries after a lost executor, read
-    the files instead of recomputing what led to them.
+    the files instead of recomputing what led to them. The shuffle files behind
+    them are of no more use, so they go at once.
     """
     spark = df.sparkSession
     path = new_run_dir(spark, name)
-    df.write.parquet(path)
+    before = spark.conf.get(CLEANUP_CONF, None)
+    spark.conf.set(CLEANUP_CONF, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        if before is None:
+            spark.conf.unset(CLEANUP_CONF)
+        else:
+            spark.conf.set(CLEANUP_CONF, before)
     return spark.read.schema(df.schema).parquet(path)

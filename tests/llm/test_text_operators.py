@@ -28,6 +28,7 @@ from rackwatch.llm import (
     line_dedup,
     personal_data,
     secrets,
+    similar_sets,
     toxicity,
 )
 
@@ -237,6 +238,20 @@ def test_lines_of_repeated_and_missing_ids(spark):
     assert sum(r.text.count(line) for r in cleaned.collect()) == 1
 
 
+def test_large_clusters_compare_only_lines_that_agree(spark, monkeypatch):
+    # Invented lines in groups of three that differ by a word, all put into one cluster.
+    lines = [" ".join([*prose(seed, 30, 5_000), f"end{i}"]) for seed in range(40) for i in range(3)]
+    ids = [int(line_dedup.hash_lines([line]).names.view(np.int64)[0]) for line in lines]
+    texts = spark.createDataFrame(list(zip(ids, lines)), "id long, text string")
+    clusters = texts.select("id", F.lit(1).cast("long").alias("cluster"), F.lit(200).alias("size"))
+    assert line_dedup._compared(texts, clusters).select("cluster").distinct().count() == 1
+    monkeypatch.setattr(line_dedup, "BLOCK_SIZE", 1_000)
+    groups = line_dedup._compared(texts, clusters)
+    assert groups.groupBy("cluster").count().agg(F.max("count")).first()[0] <= 3
+    linked = components.connected_components(similar_sets.cluster_links(texts, groups, line_dedup.line_sets, 80), "a", "b")
+    assert linked.count() == 80 and linked.select("component").distinct().count() == 40
+
+
 @pytest.mark.parametrize("shortest, longest", [(4, 12), (8, 40), (40, 200)])
 def test_most_similar_lines_share_a_band(shortest, longest):
     rng = random.Random(5)
