@@ -7,10 +7,12 @@ form in which training jobs map token files into memory.
 from __future__ import annotations
 
 import base64
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import regex
 import tiktoken
 from pyspark.sql import Column, DataFrame
@@ -24,6 +26,9 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 # long text needs little memory beyond its own ids.
 PIECE_CHARS = 200_000
 
+# Texts tokenised before their ids are passed on.
+TEXTS_TOGETHER = 200
+
 # No match of the split pattern reaches over the end of a word into the white
 # space after it, so both sides of such a place are split as in the whole text.
 _SAFE_CUT = regex.compile(r"(?<=\S)(?=[ \t\r\n])")
@@ -81,6 +86,25 @@ def decoded(ids: Column, ranks_path: str) -> Column:
     return decode(ids)
 
 
+def tokenised(text: Column, ranks_path: str) -> Column:
+    """Struct column with the packed ``ids`` of each text, and whether they decode to it (``exact``).
+
+    Each text is encoded once. Ids are passed on after a few texts, so that a
+    task holds no second copy of all the rows that reach it together.
+    """
+
+    @F.arrow_udf("ids binary, exact boolean")
+    def tokenise(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in batches:
+            for start in range(0, len(batch), TEXTS_TOGETHER):
+                texts = batch.slice(start, TEXTS_TOGETHER).to_pylist()
+                ids = [encode_text(t, ranks_path) for t in texts]
+                exact = [decode_ids(i, ranks_path) == (t or "").encode() for i, t in zip(ids, texts)]
+                yield pa.StructArray.from_arrays([pa.array(ids, pa.binary()), pa.array(exact, pa.bool_())], ["ids", "exact"])
+
+    return tokenise(text)
+
+
 def token_digests(docs: DataFrame, ranks_path: str) -> DataFrame:
     """Token count and digests of the ids and of the decoded bytes for each document.
 

@@ -6,9 +6,12 @@ from pyspark.sql import DataFrame
 
 from rackwatch.session import new_run_dir
 
-
-# Lets Spark delete the shuffle files of a query when it ends.
-CLEANUP_CONF = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# Settings that hold while a table is written. Spark deletes the shuffle files of a query when it
+# ends, and Python workers get a few megabytes at a time, however long the texts of a table are.
+WRITE_CONF = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
+}
 
 
 def saved(df: DataFrame, name: str) -> DataFrame:
@@ -20,13 +23,15 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     """
     spark = df.sparkSession
     path = new_run_dir(spark, name)
-    before = spark.conf.get(CLEANUP_CONF, None)
-    spark.conf.set(CLEANUP_CONF, "true")
+    before = {key: spark.conf.get(key, None) for key in WRITE_CONF}
     try:
+        for key, value in WRITE_CONF.items():
+            spark.conf.set(key, value)
         df.write.parquet(path)
     finally:
-        if before is None:
-            spark.conf.unset(CLEANUP_CONF)
-        else:
-            spark.conf.set(CLEANUP_CONF, before)
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
     return spark.read.schema(df.schema).parquet(path)

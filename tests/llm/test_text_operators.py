@@ -29,6 +29,7 @@ from rackwatch.llm import (
     personal_data,
     secrets,
     similar_sets,
+    storage,
     toxicity,
 )
 
@@ -72,6 +73,26 @@ def test_bpe_round_trip_and_cuts(spark, ranks):
         assert row.ids_sha256 == hashlib.sha256(np.array(ids, "<u4").tobytes()).hexdigest()
 
 
+def test_documents_are_tokenised_once(spark, ranks):
+    docs = documents(spark, ODD * 30)
+    tokens = corpus_pipeline.tokenise(spark, docs, "")
+    assert tokens._jdf.queryExecution().executedPlan().toString().count("(text#") == 1
+    got = tokens.collect()
+    assert tokens.columns == [*docs.columns, "token_ids", "n_tokens", "round_trip"] and len(got) == len(ODD) * 30
+    for row in got:
+        assert row.token_ids == byte_bpe.encode_text(row.text, ranks) and row.round_trip
+        assert row.n_tokens * 4 == len(row.token_ids)
+
+
+def test_long_texts_reach_python_in_small_batches(spark):
+    def sizes(batches):
+        yield from (pd.DataFrame({"n": [rows.text.str.len().sum()]}) for rows in batches)
+
+    texts = spark.range(0, 60, 1, 1).select(F.repeat(F.lit("x"), 1_000_000).alias("text"))
+    found = [row.n for row in storage.saved(texts.mapInPandas(sizes, "n long"), "sizes").collect()]
+    assert sum(found) == 60_000_000 and max(found) < 10_000_000
+
+
 def test_cuckoo_index_grows_and_deletes():
     index = exact_dedup.CuckooIndex(buckets=4)
     digests = [hashlib.sha256(str(i).encode()).hexdigest() for i in range(3_000)]
