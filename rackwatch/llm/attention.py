@@ -24,8 +24,16 @@ STEPS = 400
 BATCH_BLOCKS = 256
 RATE = 0.01
 
-# Blocks scored at a time; their arrays fit a processor's cache.
+# Blocks scored at a time, and rows of class scores worked on at a time; their arrays fit a processor's cache.
 SCORED_BLOCKS = 64
+ROWS = 1024
+
+# Once an array of this many bytes was freed, the C library keeps the memory of smaller ones for the
+# next, instead of getting it from the system again in every step. Larger arrays have no such effect.
+KEPT_BYTES = 31 << 20
+
+# Powers of two are faster to compute than those of e.
+_LOG2_E = np.float32(np.log2(np.e))
 
 
 class AttentionModel(NamedTuple):
@@ -125,35 +133,53 @@ def _blocks(texts: list[np.ndarray], class_of: np.ndarray) -> tuple[np.ndarray,
     blocks = -(-lengths // BLOCK)
     first = np.cumsum(blocks) - blocks
     total = int(blocks.sum())
-    inputs = np.full(total * BLOCK, CLASSES, np.int32)
-    targets = np.full(total * BLOCK, CLASSES, np.int32)
-    at = np.arange(int(lengths.sum())) + np.repeat(first * BLOCK - (np.cumsum(lengths) - lengths), lengths)
-    ends = np.cumsum(lengths) - 1
-    following = np.empty(int(lengths.sum()), np.int32)
-    mask = np.ones(len(following), bool)
-    mask[ends] = False
-    following[mask] = class_of[np.concatenate(texts)]
-    following[ends] = CLASSES - 1
-    targets[at] = following
-    inputs[at[1:]] = following[:-1]
-    inputs[first * BLOCK] = CLASSES - 1
+    inputs = np.full(total * BLOCK, CLASSES, np.uint8)
+    targets = np.full(total * BLOCK, CLASSES, np.uint8)
+    small = class_of.astype(np.uint8)
+    for ids, start in zip(texts, (first * BLOCK).tolist()):
+        end = start + len(ids)
+        targets[start:end] = small.take(ids)
+        targets[end] = inputs[start] = CLASSES - 1
+        inputs[start + 1 : end + 1] = targets[start:end]
     inputs = inputs.reshape(total, BLOCK)
-    before = np.vstack([np.full((1, BLOCK), CLASSES, np.int32), inputs[:-1]])
+    before = np.vstack([np.full((1, BLOCK), CLASSES, np.uint8), inputs[:-1]])
     before[first] = CLASSES
     return inputs, np.hstack([before, inputs]), targets.reshape(total, BLOCK), lengths
 
 
-def _next_scores(m: AttentionModel, affinity: np.ndarray, inputs: np.ndarray, seen: np.ndarray) -> np.ndarray:
-    """Next-class scores of some blocks; ``affinity`` holds the exponents of all pairs of classes."""
+def _affinity(m: AttentionModel) -> np.ndarray:
+    """How strongly each class attends to each other one, before their distance counts."""
+    affinity = np.exp(m.query @ m.key.T)
+    affinity[:, CLASSES] = 0
+    return affinity
+
+
+def _nearness(m: AttentionModel) -> np.ndarray:
+    """What the distance of each key from each query of a block multiplies their affinity by."""
     apart, visible = _window()
-    weights = affinity.take(inputs[:, :, None] * np.int32(CLASSES + 1) + seen[:, None, :])
-    weights *= np.where(visible, np.exp(m.distance[apart]), 0).astype(np.float32)
+    return np.where(visible, np.exp(m.distance[apart]), 0).astype(np.float32)
+
+
+def _pairs(inputs: np.ndarray, seen: np.ndarray) -> np.ndarray:
+    """Places in a table of all pairs of classes. All are valid, so ``take`` may clip them, which is faster than checking."""
+    return (inputs.astype(np.intp) * (CLASSES + 1))[:, :, None] + seen.astype(np.intp)[:, None, :]
+
+
+def _hidden(m: AttentionModel, inputs: np.ndarray, seen: np.ndarray) -> np.ndarray:
+    """What attention makes of all that each block sees: one row for each token, with a one at its end."""
+    affinity, nearness = _affinity(m), _nearness(m)
     value = np.hstack([m.value, np.ones((CLASSES + 1, 1), np.float32)])  # the last column adds up the weights
-    mixed = (weights @ value.take(seen, axis=0)).reshape(-1, WIDTH + 1)
-    hidden = np.tanh(mixed[:, :-1] / (mixed[:, -1:] + np.float32(1e-9)))
-    scores = hidden @ m.output
-    scores += m.previous.take(inputs.ravel(), axis=0)
-    return scores
+    hidden = np.empty((*inputs.shape, WIDTH + 1), np.float32)
+    for at in range(0, len(inputs), SCORED_BLOCKS):
+        part = slice(at, at + SCORED_BLOCKS)
+        weights = affinity.take(_pairs(inputs[part], seen[part]), mode="clip")
+        weights *= nearness
+        mixed = weights @ value.take(seen[part], axis=0, mode="clip")
+        hidden[part] = mixed / (mixed[:, :, -1:] + np.float32(1e-9))
+    hidden = hidden.reshape(-1, WIDTH + 1)
+    np.tanh(hidden, out=hidden)
+    hidden[:, -1] = 1
+    return hidden
 
 
 def untrained(class_of: np.ndarray, counts: np.ndarray, follow: np.ndarray, seed: int = 5) -> AttentionModel:
@@ -185,33 +211,47 @@ def _add_rows(rows: np.ndarray, at: np.ndarray, size: int) -> np.ndarray:
     places = at[order]
     starts = np.flatnonzero(np.append(True, places[1:] != places[:-1]))
     table = np.zeros((size, rows.shape[1]), np.float32)
-    table[places[starts]] = np.add.reduceat(rows[order], starts, axis=0)
+    table[places[starts]] = np.add.reduceat(rows.take(order, axis=0), starts, axis=0)
     return table
 
 
+def _output_slopes(m: AttentionModel, hidden: np.ndarray, x: np.ndarray, y: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """How the mean loss changes with ``hidden`` and with the output weights, for inputs ``x`` and targets ``y``."""
+    output, previous = m.output * _LOG2_E, m.previous * _LOG2_E
+    back = np.hstack([m.output.T, np.ones((CLASSES, 1), np.float32)])  # the last column adds up the chances
+    real = (y != CLASSES).astype(np.float32)
+    real /= real.sum()
+    d_hidden = np.empty_like(hidden)
+    d_output = -_add_rows(hidden * real[:, None], y, CLASSES + 1)[:CLASSES].T
+    room = np.empty((ROWS, CLASSES), np.float32)
+    for at in range(0, len(hidden), ROWS):
+        part = slice(at, at + ROWS)
+        chances = np.matmul(hidden[part], output, out=room[: len(hidden) - at])
+        chances += previous.take(x[part], axis=0, mode="clip")
+        np.exp2(chances, out=chances)
+        mean = chances @ back
+        share = (real[part] / mean[:, -1])[:, None]
+        d_hidden[part] = mean[:, :-1] * share
+        d_output += (hidden[part] * share).T @ chances
+    d_hidden -= m.output.T.take(y, axis=0, mode="clip") * real[:, None]
+    return d_hidden, d_output
+
+
 def _slopes(m: AttentionModel, x: np.ndarray, s: np.ndarray, y: np.ndarray) -> tuple[np.ndarray, ...]:
     """How the mean loss over some blocks changes with each trained parameter."""
     apart, visible = _window()
     table = CLASSES + 1
-    affinity = np.exp(m.query @ m.key.T)
-    affinity[:, CLASSES] = 0
-    pairs = x[:, :, None] * np.int32(table) + s[:, None, :]
-    weights = affinity.take(pairs)
-    weights *= np.where(visible, np.exp(m.distance[apart]), 0).astype(np.float32)
-    weights /= weights.sum(-1, keepdims=True) + np.float32(1e-9)
-    value = m.value.take(s, axis=0)
-    hidden = np.tanh(weights @ value).reshape(-1, WIDTH)
-    slope = hidden @ m.output
-    slope += m.previous.take(x.ravel(), axis=0)
-    np.exp(slope, out=slope)
-    real = (y != CLASSES).ravel()
-    slope *= (real / (slope @ np.ones(CLASSES, np.float32)))[:, None].astype(np.float32)
-    slope[np.flatnonzero(real), y.ravel()[real]] -= 1
-    slope *= np.float32(1 / real.sum())
-    d_mixed = (slope @ m.output.T) * (1 - hidden**2)
-    d_mixed = d_mixed.reshape(len(x), BLOCK, WIDTH)
+    pairs = _pairs(x, s)
+    weights = _affinity(m).take(pairs, mode="clip")
+    weights *= _nearness(m)
+    weights /= (weights @ np.ones(2 * BLOCK, np.float32) + np.float32(1e-9))[:, :, None]
+    value = m.value.take(s, axis=0, mode="clip")
+    mixed = weights @ value
+    hidden = np.tanh(mixed).reshape(-1, WIDTH)
+    d_hidden, d_output = _output_slopes(m, hidden, x.ravel(), y.ravel())
+    d_mixed = (d_hidden * (1 - hidden**2)).reshape(mixed.shape)
     d_scores = d_mixed @ value.transpose(0, 2, 1)
-    d_scores -= (weights * d_scores).sum(-1, keepdims=True)
+    d_scores -= np.einsum("bqw,bqw->bq", d_mixed, mixed)[:, :, None]
     d_scores *= weights
     d_affinity = np.bincount(pairs.ravel(), d_scores.ravel(), table * table).reshape(table, table).astype(np.float32)
     return (
@@ -219,7 +259,7 @@ def _slopes(m: AttentionModel, x: np.ndarray, s: np.ndarray, y: np.ndarray) -> t
         d_affinity.T @ m.query,
         _add_rows((weights.transpose(0, 2, 1) @ d_mixed).reshape(-1, WIDTH), s.ravel(), table),
         np.bincount(apart[visible], d_scores.sum(0)[visible], 2 * BLOCK).astype(np.float32),
-        hidden.T @ slope,
+        d_output,
     )
 
 
@@ -231,6 +271,7 @@ def train(model: AttentionModel, texts: list[np.ndarray], steps: int | None = ST
     """
     if not texts:
         return model
+    np.empty(KEPT_BYTES, np.uint8)
     random = np.random.default_rng(seed)
     parts = [p.copy() for p in model[2:-1]]
     inputs, seen, targets, _ = _blocks(texts, model.class_of)
@@ -249,22 +290,38 @@ def train(model: AttentionModel, texts: list[np.ndarray], steps: int | None = ST
     return AttentionModel(*model[:2], *parts, model.previous)
 
 
+def _class_chances(m: AttentionModel, hidden: np.ndarray, x: np.ndarray, y: np.ndarray) -> np.ndarray:
+    """log chance of each target class ``y``, 0 where it is CLASSES.
+
+    Tokens are taken by their input class ``x``, so that those worked on
+    together share one row of ``previous``, added as part of the product.
+    """
+    order = np.argsort(x, kind="stable")
+    hidden = hidden.take(order, axis=0)
+    wanted = y[order]
+    ones = np.ones(CLASSES, np.float32)
+    room = np.empty((ROWS, CLASSES), np.float32)
+    found = np.empty(len(x), np.float32)
+    ends = np.cumsum(np.bincount(x, minlength=CLASSES + 1)).tolist()
+    for previous, start, end in zip(m.previous, [0, *ends], ends):
+        output = np.vstack([m.output, previous]) * _LOG2_E
+        for at in range(start, end, ROWS):
+            part = slice(at, min(at + ROWS, end))
+            scores = np.matmul(hidden[part], output, out=room[: end - at])
+            picked = scores.ravel().take(np.arange(len(scores)) * CLASSES + wanted[part], mode="clip")
+            found[part] = picked - np.log2(np.exp2(scores, out=scores) @ ones)
+    found[wanted == CLASSES] = 0
+    chances = np.empty_like(found)
+    chances[order] = found / _LOG2_E
+    return chances
+
+
 def log10_chances(m: AttentionModel, texts: list[np.ndarray]) -> np.ndarray:
     """log10 probability of each sequence of ids, its end included."""
     if not texts:
         return np.empty(0)
     inputs, seen, targets, lengths = _blocks(texts, m.class_of)
-    chosen = np.empty(targets.shape, np.float32)
-    affinity = np.exp(m.query @ m.key.T)
-    affinity[:, CLASSES] = 0
-    ones = np.ones(CLASSES, np.float32)
-    for at in range(0, len(inputs), SCORED_BLOCKS):
-        part = slice(at, at + SCORED_BLOCKS)
-        scores = _next_scores(m, affinity, inputs[part], seen[part])
-        wanted = np.minimum(targets[part].ravel(), CLASSES - 1)
-        picked = scores[np.arange(len(wanted)), wanted]
-        chosen[part] = (picked - np.log(np.exp(scores, out=scores) @ ones)).reshape(-1, BLOCK)
-    chosen[targets == CLASSES] = 0
+    chosen = _class_chances(m, _hidden(m, inputs, seen), inputs.ravel(), targets.ravel()).reshape(targets.shape)
     blocks = -(-lengths // BLOCK)
     by_block = chosen.sum(1, dtype=float)
     total = np.add.reduceat(by_block, np.cumsum(blocks) - blocks) / np.log(10)

@@ -12,12 +12,12 @@ meet their counts in a join.
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -28,8 +28,8 @@ from rackwatch.llm.storage import saved
 # A word is common if it makes up at least one in so many tokens; there can't be more such words.
 COMMON_ONE_IN = 1 << 19
 
-# Words counted in one task before it passes its counts on.
-WORDS_HELD = 400_000
+# Bytes of words counted together in one task.
+WORDS_HELD = 32 << 20
 
 # Tasks train apart from one another, so they start from common weights, learned from one piece
 # of this many subwords from about so many documents.
@@ -49,31 +49,36 @@ _WORDS = "doc_id long, learn boolean, n_tokens long, common_known long, common_l
 _SCORED = "row long, doc_id long, n_tokens long, common_known long, common_log10 double, score double"
 
 
-def words_in(text: str | None) -> list[bytes]:
-    """Lower-cased words of a text."""
-    return (text or "").encode("utf-8", "surrogatepass").lower().split()
+def tokens_in(texts: pa.Array) -> pa.ListArray:
+    """Lower-cased words of each text, then an empty word for its end; null texts have only the end."""
+    text = pc.ascii_trim_whitespace(pc.fill_null(pc.ascii_lower(texts), ""))
+    ended = pc.binary_join_element_wise(text, "", " ")
+    return pc.ascii_split_whitespace(pc.if_else(pc.equal(text, ""), text, ended))
 
 
-def _subwords(words: list[bytes], codec) -> np.ndarray:
-    text = " " + b" ".join(words).decode("utf-8", "replace") if words else ""
-    return np.array(codec.encode_ordinary(text), np.int32)
+def _subwords(tokens: pa.ListArray, codec, kind: np.dtype) -> list[bytes]:
+    """Packed subword ids of the words of each text, joined by single spaces."""
+    texts = pc.binary_join(tokens, " ").to_pylist()
+    return [np.array(codec.encode_ordinary(" " + text[:-1]) if text else [], kind).tobytes() for text in texts]
 
 
 def word_counts(docs: DataFrame) -> DataFrame:
     """How often each word occurs; the empty word stands for the ends of texts."""
 
+    def counted(held: list[pa.Array]) -> pa.RecordBatch:
+        found = pa.chunked_array(held, pa.string()).value_counts()
+        return pa.RecordBatch.from_arrays([found.field("values").cast(pa.binary()), found.field("counts")], ["word", "n"])
+
     def count(batches):
-        held: Counter = Counter()
-        for rows in batches:
-            for text in rows.text:
-                held.update(words_in(text))
-                held[b""] += 1
-                if len(held) > WORDS_HELD:
-                    yield pd.DataFrame({"word": list(held), "n": list(held.values())})
-                    held = Counter()
-        yield pd.DataFrame({"word": list(held), "n": list(held.values())})
+        held: list[pa.Array] = []
+        for batch in batches:
+            held.append(tokens_in(batch.column("text")).flatten())
+            if sum(words.nbytes for words in held) > WORDS_HELD:
+                yield counted(held)
+                held = []
+        yield counted(held)
 
-    return docs.select("text").mapInPandas(count, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
+    return docs.select("text").mapInArrow(count, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
 def _id_type(codec) -> np.dtype:
@@ -163,43 +168,36 @@ def language_model_scores(docs: DataFrame, learn_from: Column, ranks_path: str)
     counts = saved(word_counts(docs.where(learn_from)), "word-counts")
     tokens, kinds = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     common = counts.where(F.col("n") * COMMON_ONE_IN >= tokens).toPandas()
-    known = dict(zip(map(bytes, common.word), common.n.tolist()))
+    known = pa.array(common.word, pa.binary()).cast(pa.string()), np.append(np.log10(common.n.to_numpy(float) + 0.5), 0.0)
     codec = encoding(ranks_path)
     end, kind = codec.n_vocab, _id_type(codec)
     shared = docs.sparkSession.sparkContext.broadcast(known)
 
     def split(batches):
         codec = encoding(ranks_path)
-        logs = {w: float(np.log10(n + 0.5)) for w, n in shared.value.items()}
+        common, logs = shared.value
         for batch in batches:
-            rare, times, ends, columns, ids = [], [], [0], [], []
-            for text in batch.column("text").to_pylist():
-                words = words_in(text)
-                seen = Counter(words)
-                seen[b""] = 1
-                total, hits = 0.0, 0
-                for word, n in seen.items():
-                    value = logs.get(word)
-                    if value is None:
-                        rare.append(word)
-                        times.append(n)
-                    else:
-                        total += n * value
-                        hits += n
-                ends.append(len(rare))
-                columns.append((len(words) + 1, hits, total))
-                ids.append(_subwords(words, codec).astype(kind).tobytes())
-            lengths, hits, totals = zip(*columns) if columns else ((), (), ())
+            if not len(batch):
+                continue
+            tokens = tokens_in(batch.column("text"))
+            words = tokens.flatten()
+            lengths = pc.list_value_length(tokens).to_numpy().astype(np.int64)
+            starts = np.cumsum(lengths) - lengths
+            place = pc.fill_null(pc.index_in(words, common), -1).to_numpy()
+            unmet = place < 0
+            rare = pa.table({"text": np.repeat(np.arange(len(batch)), lengths)[unmet], "word": words.filter(pa.array(unmet))})
+            rare = rare.group_by(["text", "word"], use_threads=False).aggregate([([], "count_all")]).sort_by("text")
+            ends = np.append(0, np.cumsum(np.bincount(rare["text"].to_numpy(), minlength=len(batch))))
             offsets = pa.array(ends, pa.int32())
             arrays = [
                 batch.column("doc_id"),
                 batch.column("learn"),
-                pa.array(lengths, pa.int64()),
-                pa.array(hits, pa.int64()),
-                pa.array(totals, pa.float64()),
-                pa.ListArray.from_arrays(offsets, pa.array(rare, pa.binary())),
-                pa.ListArray.from_arrays(offsets, pa.array(times, pa.int32())),
-                pa.array(ids, pa.binary()),
+                pa.array(lengths),
+                pa.array(np.add.reduceat(~unmet, starts, dtype=np.int64)),
+                pa.array(np.add.reduceat(logs[place], starts)),
+                pa.ListArray.from_arrays(offsets, rare["word"].combine_chunks().cast(pa.binary())),
+                pa.ListArray.from_arrays(offsets, rare["count_all"].combine_chunks().cast(pa.int32())),
+                pa.array(_subwords(tokens, codec, kind), pa.binary()),
             ]
             names = ["doc_id", "learn", "n_tokens", "common_known", "common_log10", "rare", "times", "ids"]
             yield pa.RecordBatch.from_arrays(arrays, names)

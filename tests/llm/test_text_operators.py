@@ -6,11 +6,13 @@ import hashlib
 import os
 import random
 import re
+import tracemalloc
 from collections import Counter
 from functools import partial
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -417,6 +419,35 @@ def test_attention_chances_add_up_to_one():
     assert 0 < (10 ** attention.log10_chances(model, short)).sum() <= 1 + 1e-6
 
 
+def test_words_are_runs_without_ascii_white_space():
+    texts = [None, "", " \t", "a", " A\x0bÄ\x0cB\r\nc ", "\x1cA\x1d b\x1f", "x\xa0y\x85 z", "İ K"]
+    plain = [[w.decode() for w in (t or "").encode().lower().split()] + [""] for t in texts]
+    assert language_model.tokens_in(pa.array(texts, pa.string())).to_pylist() == plain
+
+
+def test_slopes_tell_how_chances_change():
+    rng = np.random.default_rng(2)
+    texts = [rng.integers(0, 200, n) for n in (0, 1, 15, 16, 40, 900)]
+    model = attention.untrained(np.arange(201) % attention.CLASSES, np.ones(201), np.ones((attention.CLASSES + 1) * attention.CLASSES))
+    model = model._replace(output=model.output * 5, value=model.value * 5)
+    inputs, seen, targets, lengths = attention._blocks(texts, model.class_of)
+    for name, slope in zip(model._fields[2:-1], attention._slopes(model, inputs, seen, targets)):
+        size = np.sqrt((slope**2).sum())
+        step = 0.05 * slope / size
+        more, less = (attention.log10_chances(model._replace(**{name: getattr(model, name) + s}), texts).sum() for s in (step, -step))
+        assert (less - more) * np.log(10) / lengths.sum() / 0.1 == pytest.approx(size, rel=0.05, abs=1e-4), name
+
+
+def test_blocks_take_few_bytes_for_each_subword():
+    texts = [np.arange(1_000, dtype=np.uint16)] * 200
+    class_of = np.arange(1_001) % attention.CLASSES
+    tracemalloc.start()
+    attention._blocks(texts, class_of)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 10 * 200_000
+
+
 def test_held_out_accuracy(spark, sf01):
     found = jobs.languages(spark, sf01).join(jobs.table(spark, sf01, "documents").select("doc_id", "lang"), "doc_id")
     assert found.where("held_out").agg(F.avg((F.col("lang") == F.col("lang_pred")).cast("int"))).first()[0] > 0.97
